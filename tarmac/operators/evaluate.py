@@ -96,18 +96,19 @@ def classification_report(scored: DataFrame, threshold: float = 0.7, eps: float
         F.sum(F.when(pred, nneg).otherwise(0)).alias("fp"),
         F.sum(F.when(~pred, npos).otherwise(0)).alias("fn"),
         F.sum(F.when(~pred, nneg).otherwise(0)).alias("tn"),
-        F.sum(npos + nneg).alias("n"),
+        F.sum(npos + nneg).alias("rows"),
         F.sum(-(npos * F.log(pc) + nneg * F.log(1 - pc))).alias("ll"),
         F.sum(npos * (F.col("below") + 0.5 * nneg)).alias("num"),
-        F.sum(npos).alias("P"), F.sum(nneg).alias("N"))
+        F.sum(npos).alias("pos_total"), F.sum(nneg).alias("neg_total"))
     tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
     precision, recall = _share(tp, tp + fp), _share(tp, tp + fn)
     return agg.select(precision.alias("precision"), recall.alias("recall"),
-                      _share(tp + tn, F.col("n")).alias("accuracy"),
+                      _share(tp + tn, F.col("rows")).alias("accuracy"),
                       F.try_divide(2 * precision * recall, precision + recall).alias("f1_score"),
-                      _share(F.col("ll"), F.col("n")).alias("log_loss"),
-                      F.when((F.col("P") > 0) & (F.col("N") > 0),
-                             F.col("num") / (F.col("P") * F.col("N"))).alias("roc_auc"))
+                      _share(F.col("ll"), F.col("rows")).alias("log_loss"),
+                      F.when((F.col("pos_total") > 0) & (F.col("neg_total") > 0),
+                             F.col("num") / (F.col("pos_total") * F.col("neg_total")))
+                      .alias("roc_auc"))
 
 
 def prediction_marginals(scored: DataFrame, threshold: float = 0.7) -> DataFrame:
