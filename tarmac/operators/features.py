@@ -56,7 +56,7 @@ def full_examples(tzcorr: DataFrame, cuts=(60, 70)) -> DataFrame:
 
 
 def event_examples(windowed: DataFrame, for_training: bool = True, cuts=(60, 80),
-                   time_col: str = "wheels_off") -> DataFrame:
+                   time_col: str = "wheels_off", extra: tuple[str, ...] = ()) -> DataFrame:
     """Features of a take-off event with its window means, as used for training and serving.
 
     Distance is the great-circle distance between the airports.  Rows
@@ -73,8 +73,8 @@ def event_examples(windowed: DataFrame, for_training: bool = True, cuts=(60, 80)
              F.col("avg_dep_delay"), F.col("avg_taxi_out")]
     if for_training:
         return df.select(ontime_number().alias("ontime"), *feats,
-                         split_label(day_bucket("fl_date"), cuts).alias("data_split"))
-    return df.select(F.col(time_col).alias("event_time"), *feats)
+                         split_label(day_bucket("fl_date"), cuts).alias("data_split"), *extra)
+    return df.select(F.col(time_col).alias("event_time"), *feats, *extra)
 
 
 def clip_unit(c: F.Column) -> F.Column:
