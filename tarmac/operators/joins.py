@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` holds at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out to be large; a larger table is returned without
-    a hint and Spark joins it with a shuffle.
+    ``bound`` is an optional table known to have at least as many rows as
+    ``df`` (for instance the input of a lookup built one row per input
+    row); counting a plain table scan is answered from file footers.  The
+    check counts at most ``max_rows + 1`` rows, so it stays cheap even when
+    the table turns out to be large; a larger table is returned without a
+    hint and Spark joins it with a shuffle.
     """
-    n = df.limit(max_rows + 1).count()
+    n = (df if bound is None else bound).limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -67,7 +67,8 @@ def assign_timezone(points: DataFrame, polygons: DataFrame, key: str,
             .where(F.expr(_POINT_IN_POLYGON.format(lat=f"`{lat}`", lon=f"`{lon}`")))
             .groupBy(key)
             .agg(F.min_by("tz_name", "zone_id").alias("tz_name")))
-    return points.join(hits, key, "left")
+    # At most one row per point, so the point table bounds its size.
+    return points.join(broadcast_if_small(hits, bound=points), key, "left")
 
 
 def airport_timezones(airports: DataFrame, polygons: DataFrame) -> DataFrame:
@@ -104,17 +105,8 @@ def local_to_utc(date_col: str, clock_col: str, zone_col, dst: str = "midnight")
     return local_midnight_utc(date_col, zone) + clock_offset(clock_col)
 
 
-def _lookup(locations: DataFrame, prefix: str) -> DataFrame:
-    return locations.select(
-        F.col("airport_seq_id").alias(f"{prefix}_id"),
-        F.col("latitude").alias(f"{prefix}_lat"),
-        F.col("longitude").alias(f"{prefix}_lon"),
-        F.col("tz_name").alias(f"{prefix}_tz"),
-        F.lit(True).alias(f"{prefix}_known"))
-
-
 def correct_timezones(flights: DataFrame, locations: DataFrame, on_missing: str = "default",
-                      dst: str = "midnight") -> DataFrame:
+                      dst: str = "midnight", locations_bound: DataFrame | None = None) -> DataFrame:
     """Flights with UTC clocks, airport coordinates and zone offsets.
 
     ``locations`` holds ``airport_seq_id, latitude, longitude, tz_name`` (one
@@ -124,14 +116,26 @@ def correct_timezones(flights: DataFrame, locations: DataFrame, on_missing: str
     ``locations`` takes a fallback location (``on_missing='default'``), drops
     the flight (``'drop'``) or fails the job (``'error'``).  Offsets are those
     at local midnight, and 0 when the clock that sets them is missing.
+    ``locations_bound`` is a table with at least as many rows as
+    ``locations`` (the airport file), used for the broadcast size check.
+
+    Both ends look up the same broadcast table under two aliases, so Spark
+    builds and ships it once.
     """
-    lookup = broadcast_if_small(locations)
-    o, d = _lookup(lookup, "_o"), _lookup(lookup, "_d")
+    lookup = broadcast_if_small(
+        locations.select("airport_seq_id", "latitude", "longitude", "tz_name",
+                         F.lit(True).alias("known")),
+        bound=locations_bound)
+    o, d = lookup.alias("o"), lookup.alias("d")
     df = (flights
           .withColumn("_o_key", F.trim("origin_airport_seq_id").try_cast("bigint"))
           .withColumn("_d_key", F.trim("dest_airport_seq_id").try_cast("bigint"))
-          .join(o, F.col("_o_key") == F.col("_o_id"), "left")
-          .join(d, F.col("_d_key") == F.col("_d_id"), "left"))
+          .join(o, F.col("_o_key") == F.col("o.airport_seq_id"), "left")
+          .join(d, F.col("_d_key") == F.col("d.airport_seq_id"), "left")
+          .withColumns({"_o_lat": F.col("o.latitude"), "_o_lon": F.col("o.longitude"),
+                        "_o_tz": F.col("o.tz_name"), "_o_known": F.col("o.known"),
+                        "_d_lat": F.col("d.latitude"), "_d_lon": F.col("d.longitude"),
+                        "_d_tz": F.col("d.tz_name"), "_d_known": F.col("d.known")}))
     o_known, d_known = F.col("_o_known").isNotNull(), F.col("_d_known").isNotNull()
     if on_missing == "drop":
         df = df.where(o_known & d_known)

@@ -33,17 +33,22 @@ def range_window_means(df: DataFrame, keys: list[str], order: str, values: dict[
     names = list(values)
     vcols = {f"_v{i}": expr for i, expr in enumerate(values.values())}
     base = df.withColumns({"_o": F.col(order).cast("bigint"), **vcols})
-    own = base.withColumns({"_b": F.floor(F.col("_o") / F.lit(bucket)), "_own": F.lit(True)})
+    own_b = F.floor(F.col("_o") / F.lit(bucket))
     # A row at s is seen by rows at t with t + lo <= s <= t + hi, i.e. t in [s - hi, s - lo].
     first_b = F.floor((F.col("_o") - F.lit(hi)) / F.lit(bucket))
     last_b = F.floor((F.col("_o") - F.lit(lo)) / F.lit(bucket))
-    ctx = (base.where(F.col("_o").isNotNull())
-           .select(*keys, "_o", *vcols, F.explode(F.sequence(first_b, last_b)).alias("_b"))
-           .where(F.col("_b") != F.floor(F.col("_o") / F.lit(bucket)))
-           .withColumn("_own", F.lit(False)))
-    both = own.unionByName(ctx, allowMissingColumns=True)
+    buckets = F.when(F.col("_o").isNull(), F.array(F.lit(None).cast("bigint"))).otherwise(
+        F.array_union(F.array(own_b), F.sequence(first_b, last_b)))
+    # One pass: each row is expanded to its own bucket plus the buckets that can see it.
+    # Copies outside the own bucket carry only the keys, the order and the values.
+    expanded = base.withColumn("_b", F.explode(buckets))
+    is_own = F.col("_b").eqNullSafe(own_b)
+    carried = set(keys) | {"_o", "_b"} | set(vcols)
+    expanded = expanded.select(
+        *[F.col(c) if c in carried else F.when(is_own, F.col(c)).alias(c) for c in base.columns],
+        "_b", is_own.alias("_own"))
     w = Window.partitionBy(*keys, "_b").orderBy("_o").rangeBetween(lo, hi)
-    out = both.withColumns({
+    out = expanded.withColumns({
         n: F.when(F.col("_o").isNotNull(), F.avg(F.col(f"_v{i}")).over(w))
         for i, n in enumerate(names)})
     return out.where(F.col("_own")).drop("_o", "_b", "_own", *vcols)

@@ -45,7 +45,8 @@ def formatted_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utc_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with UTC clocks, coordinates and zone offsets."""
-    return correct_timezones(flights(spark, data_dir), airport_zones(spark, data_dir))
+    return correct_timezones(flights(spark, data_dir), airport_zones(spark, data_dir),
+                             locations_bound=airports(spark, data_dir))
 
 
 def busiest_origin(df: DataFrame) -> str | None:
