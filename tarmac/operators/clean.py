@@ -103,7 +103,7 @@ def null_profile(raw: DataFrame) -> DataFrame:
     for i, name in enumerate(raw.columns):
         before = F.col(name).isNull()
         if types[name] == "string":
-            before = before | (F.trim(F.col(name)) == "")
+            before = before | (F.col(name) == "")
         aggs.append(F.count_if(before).alias(f"b{i}"))
         aggs.append(F.count_if(formatted[name].isNull()).alias(f"a{i}"))
     stack = ", ".join(f"'{n}', b{i}, a{i}" for i, n in enumerate(raw.columns))

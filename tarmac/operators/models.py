@@ -75,8 +75,13 @@ def boosted_trees_pipeline(numeric: list[str], categorical: list[str] = (), max_
                            max_bins: int = 32, max_iter: int = 40, step_size: float = 0.1,
                            subsample: float = 1.0, seed: int = 13,
                            validation_col: str | None = None) -> Pipeline:
-    """Gradient-boosted trees; text features indexed as categories, missing numbers imputed."""
-    stages, cat_out = _categorical_stages(list(categorical), one_hot=False)
+    """Gradient-boosted trees; text features one-hot encoded, missing numbers imputed.
+
+    One indicator per airport lets a tree split off a single airport when it
+    matters; ordering hundreds of categories by their label rate at every
+    node instead overfits small categories.
+    """
+    stages, cat_out = _categorical_stages(list(categorical), one_hot=True)
     num_stages, num_out = _imputed(list(numeric))
     stages += num_stages
     stages.append(VectorAssembler(inputCols=num_out + cat_out, outputCol="features"))
@@ -152,34 +157,47 @@ def draw_trials(trials: int = 5, seed: int = 13) -> list[dict]:
     return out
 
 
+# Iteration budgets tried for the network; the one with the lowest validation
+# log loss is kept (early stopping on the validation split).
+NETWORK_BUDGETS = (10, 25, 50, 100)
+
+
 def wide_and_deep(train: DataFrame, validate: DataFrame, wide: list[str], deep: list[str],
-                  hidden=(64, 32), max_iter: int = 100, seed: int = 13) -> PipelineModel:
+                  hidden=(64, 32), budgets=NETWORK_BUDGETS, seed: int = 13) -> PipelineModel:
     """A linear model on sparse categorical cells stacked with a network on dense inputs.
 
-    Both parts are fitted on ``train``; a logistic combiner on their log-odds
-    is fitted on ``validate``.  The result is one ``PipelineModel`` holding
-    every stage, so scoring needs raw columns only.
+    Both parts are fitted on ``train``.  The network's training length is
+    chosen on ``validate`` (early stopping), and a logistic combiner of the
+    two parts' raw outputs (log-odds) is fitted on ``validate`` too.  The
+    result is one ``PipelineModel`` holding every stage, so scoring needs raw
+    columns only.
     """
-    w_stages, w_out = _categorical_stages(wide, prefix="w_")
-    w_stages.append(VectorAssembler(inputCols=w_out, outputCol="w_features"))
-    w_stages.append(LogisticRegression(featuresCol="w_features", labelCol="label", regParam=1e-4,
-                                       maxIter=max_iter, probabilityCol="w_prob",
-                                       rawPredictionCol="w_raw", predictionCol="w_pred"))
     d_stages, d_out = _imputed(deep, prefix="d_")
     d_stages.append(VectorAssembler(inputCols=d_out, outputCol="d_vec"))
     d_stages.append(StandardScaler(inputCol="d_vec", outputCol="d_features", withMean=True,
                                    withStd=True))
-    d_stages.append(MultilayerPerceptronClassifier(
-        featuresCol="d_features", labelCol="label", layers=[len(deep), *hidden, 2],
-        maxIter=max_iter, seed=seed, probabilityCol="d_prob", rawPredictionCol="d_raw",
-        predictionCol="d_pred"))
-    wide_model = Pipeline(stages=w_stages).fit(train)
-    deep_model = Pipeline(stages=d_stages).fit(train)
+    dense_model = Pipeline(stages=d_stages).fit(train)
+    prepared, checked = dense_model.transform(train), dense_model.transform(validate)
+    w_stages, w_out = _categorical_stages(wide, prefix="w_")
+    w_stages.append(VectorAssembler(inputCols=w_out, outputCol="w_features"))
+    w_stages.append(LogisticRegression(featuresCol="w_features", labelCol="label", regParam=1e-4,
+                                       maxIter=100, probabilityCol="w_prob",
+                                       rawPredictionCol="w_raw", predictionCol="w_pred"))
+    wide_model = Pipeline(stages=w_stages).fit(prepared)
+    best = None
+    for budget in budgets:
+        net = MultilayerPerceptronClassifier(
+            featuresCol="d_features", labelCol="label", layers=[len(deep), *hidden, 2],
+            maxIter=budget, seed=seed, probabilityCol="d_prob", rawPredictionCol="d_raw",
+            predictionCol="d_pred").fit(prepared)
+        loss = log_loss(on_time_probability(net.transform(checked), "d_prob"))
+        if best is None or loss < best[0]:
+            best = (loss, net)
+    base = PipelineModel(stages=dense_model.stages + wide_model.stages + [best[1]])
     # Raw outputs of both parts are their (paired) log-odds; the combiner weighs them.
     combiner = Pipeline(stages=[
         VectorAssembler(inputCols=["w_raw", "d_raw"], outputCol="c_features"),
         LogisticRegression(featuresCol="c_features", labelCol="label", regParam=1e-6, maxIter=100)])
-    base = PipelineModel(stages=wide_model.stages + deep_model.stages)
     comb_model = combiner.fit(base.transform(validate))
     return PipelineModel(stages=base.stages + comb_model.stages)
 

@@ -380,6 +380,12 @@ def bayes_thresholds(table: DataFrame, target: float = 0.7) -> DataFrame:
             .select("band", "dist_lo", "dist_hi", "delay_thresh", "frac_ontime", "score"))
 
 
+def _half_away(x: float) -> int:
+    """Whole number nearest x, halves away from zero."""
+    import math
+    return int(math.floor(abs(x) + 0.5)) * (1 if x >= 0 else -1)
+
+
 def evaluate_bayes(flights: DataFrame, thresholds: list[tuple], limit: float = 15,
                    open_end: int = 100000) -> DataFrame:
     """Per distance band, shares of right and wrong cancel decisions under the band's threshold.
@@ -398,7 +404,7 @@ def evaluate_bayes(flights: DataFrame, thresholds: list[tuple], limit: float = 1
         cut = F.when(inside, F.lit(float(c))).otherwise(cut)
     labels = F.create_map(*[x for b, lo, hi, c in thresholds for x in (
         F.lit(b).cast("bigint"),
-        F.lit(f"{int(round(lo))}-{open_end if hi is None else int(round(hi))} miles"))])
+        F.lit(f"{_half_away(lo)}-{open_end if hi is None else _half_away(hi)} miles"))])
     df = flights.withColumn("band", band).withColumn("_c", cut).where(F.col("band").isNotNull())
     dep, arr = F.col("dep_delay"), F.col("arr_delay")
     keep, on = dep < F.col("_c"), arr < F.lit(limit)

@@ -36,16 +36,21 @@ def _stored(df: DataFrame, spark: SparkSession, data_dir: str, name: str) -> Dat
     return replace_table(df, spark, f"model_inputs/{name}", data_dir)
 
 
-def _logistic_data(spark: SparkSession, data_dir: str, airports: bool):
+def _logistic_data(spark: SparkSession, data_dir: str, airports: bool, purpose: str):
     ex = ml.label_column(basic_examples_job(spark, data_dir, airports))
     ex = ex.dropna(subset=BASE_FEATURES + (["origin", "dest"] if airports else []))
-    ex = _stored(ex, spark, data_dir, f"basic_{'airports' if airports else 'plain'}")
+    ex = _stored(ex, spark, data_dir, f"{purpose}_{'airports' if airports else 'plain'}")
     return ex.where(~F.col("is_eval_day")), ex.where(F.col("is_eval_day"))
 
 
-def fit_logistic(spark: SparkSession, data_dir: str, airports: bool = False):
-    """Fit the logistic model on training days; returns (model, train rows, evaluation rows)."""
-    train, evaluation = _logistic_data(spark, data_dir, airports)
+def fit_logistic(spark: SparkSession, data_dir: str, airports: bool = False,
+                 purpose: str = "logistic"):
+    """Fit the logistic model on training days; returns (model, train rows, evaluation rows).
+
+    ``purpose`` names the stored input table, so jobs never overwrite a
+    table that another job's lazy result still reads.
+    """
+    train, evaluation = _logistic_data(spark, data_dir, airports, purpose)
     cats = ["origin", "dest"] if airports else []
     model = ml.logistic_pipeline(BASE_FEATURES, cats).fit(train)
     return model, train, evaluation
@@ -62,7 +67,7 @@ def train_logistic_job(spark: SparkSession, data_dir: str, airports: bool = Fals
 
 def model_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's weight per feature and its intercept (log-odds of on time)."""
-    model, _, _ = fit_logistic(spark, data_dir, False)
+    model, _, _ = fit_logistic(spark, data_dir, False, "weights")
     names, weights, intercept = ml.logistic_weights(model)
     rows = list(zip(names, weights)) + [("__intercept__", intercept)]
     return spark.createDataFrame(rows, "feature string, weight double")
@@ -70,7 +75,7 @@ def model_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training log loss after each optimiser iteration of the logistic model."""
-    model, _, _ = fit_logistic(spark, data_dir, False)
+    model, _, _ = fit_logistic(spark, data_dir, False, "history")
     hist = ml.training_history(model)
     return spark.createDataFrame([(i, v) for i, v in enumerate(hist)], "iteration bigint, loss double")
 
@@ -83,7 +88,7 @@ def response_curve_job(spark: SparkSession, data_dir: str, taxi_out: float | Non
                        distance: float | None = None, lo: int = -10, hi: int = 60) -> DataFrame:
     """Predicted on-time probability as departure delay varies, other inputs fixed at
     their training medians."""
-    model, train, _ = fit_logistic(spark, data_dir, False)
+    model, train, _ = fit_logistic(spark, data_dir, False, "response")
     taxi = _lower_median(train, "taxi_out") if taxi_out is None else taxi_out
     dist = _lower_median(train, "distance") if distance is None else distance
     grid = spark.range(lo, hi + 1).select(F.col("id").cast("double").alias("dep_delay"),
@@ -100,7 +105,7 @@ def explain_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     attributions of a row sum to the log-odds gap between the row and the
     baseline input.
     """
-    model, train, evaluation = fit_logistic(spark, data_dir, False)
+    model, train, evaluation = fit_logistic(spark, data_dir, False, "explain")
     names, weights, intercept = ml.logistic_weights(model)
     baseline = {n: _lower_median(train, n) for n in names}
     out = ml.linear_attributions(evaluation, names, weights, intercept, baseline)
@@ -120,8 +125,7 @@ def train_boosted_trees_job(spark: SparkSession, data_dir: str, windows: bool =
     ex = _stored(ml.label_column(ex), spark, data_dir, "trees_windows" if windows else "trees_basic")
     train = ex.where(~F.col("is_eval_day"))
     cats = ["origin", "dest"]
-    pipe = ml.boosted_trees_pipeline(numeric, cats, max_depth=max_depth,
-                                     max_bins=ml.category_bins(train, cats))
+    pipe = ml.boosted_trees_pipeline(numeric, cats, max_depth=max_depth)
     model = ml.save_and_load(pipe.fit(train), _model_path(spark, data_dir, "boosted_trees"))
     return ml.predict(model, ex.where(F.col("is_eval_day"))).select("ontime", "prob_ontime")
 
@@ -134,17 +138,16 @@ def tune_boosted_trees_job(spark: SparkSession, data_dir: str, trials: int = 5,
     ex = _stored(ex, spark, data_dir, "tuning")
     train, valid = ex.where(~F.col("is_eval_day")), ex.where(F.col("is_eval_day"))
     cats = ["origin", "dest"]
-    bins = ml.category_bins(ex, cats)
     rows = []
     for t in ml.draw_trials(trials, seed):
         pipe = ml.boosted_trees_pipeline(BASE_FEATURES, cats, max_depth=t["max_depth"],
-                                         max_bins=bins, max_iter=20, step_size=t["learn_rate"],
+                                         max_iter=20, step_size=t["learn_rate"],
                                          subsample=t["subsample"], seed=seed)
         loss = ml.log_loss(ml.predict(pipe.fit(train), valid))
         rows.append((t["trial"], t["max_depth"], t["learn_rate"], t["subsample"], loss))
     best = min(rows, key=lambda r: (r[4], r[0]))
-    final = ml.boosted_trees_pipeline(BASE_FEATURES, cats, max_depth=best[1], max_bins=bins,
-                                      max_iter=20, step_size=best[2], subsample=best[3], seed=seed)
+    final = ml.boosted_trees_pipeline(BASE_FEATURES, cats, max_depth=best[1], max_iter=20,
+                                      step_size=best[2], subsample=best[3], seed=seed)
     ml.save_and_load(final.fit(ex), _model_path(spark, data_dir, "boosted_trees_tuned"))
     out = [(r[0], r[1], r[2], r[3], r[4], r[0] == best[0]) for r in rows]
     return spark.createDataFrame(
@@ -159,13 +162,15 @@ def wide_inputs(df: DataFrame) -> DataFrame:
                               "is_weekday_text": F.col("is_weekday").cast("int").cast("string")})
 
 
-def _full_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_data(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
+    """Labelled full feature table with wide cells, stored under a per-job name."""
     ex = ml.label_column(full_examples_frame(spark, data_dir), "ontime", positive=1.0)
-    return _stored(wide_inputs(ex), spark, data_dir, "full")
+    return _stored(wide_inputs(ex), spark, data_dir, f"full_{purpose}")
 
 
-def fit_wide_and_deep(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
-    ex = _full_data(spark, data_dir)
+def fit_wide_and_deep(spark: SparkSession, data_dir: str,
+                      purpose: str = "wide_and_deep") -> tuple[PipelineModel, DataFrame]:
+    ex = full_data(spark, data_dir, purpose)
     model = ml.wide_and_deep(ex.where(F.col("data_split") == "TRAIN"),
                              ex.where(F.col("data_split") == "VALIDATE"),
                              WIDE_FEATURES, DENSE_FEATURES)
@@ -194,7 +199,7 @@ def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         model = PipelineModel.load(path)
     except Exception:
-        model, _ = fit_wide_and_deep(spark, data_dir)
+        model, _ = fit_wide_and_deep(spark, data_dir, "requests")
         model = ml.save_and_load(model, path)
     req = request_features(read_input(spark, data_dir, "prediction_requests"))
     return ml.predict(model, req).select("request_id", "prob_ontime", "keep_meeting")
@@ -236,7 +241,7 @@ def train_with_transform_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic, boosted-tree and wide-and-deep candidates compared by validation log loss;
     the best one scores the TEST rows, which are written as a table."""
-    ex = _full_data(spark, data_dir)
+    ex = full_data(spark, data_dir, "select")
     train = ex.where(F.col("data_split") == "TRAIN")
     valid = ex.where(F.col("data_split") == "VALIDATE")
     test = ex.where(F.col("data_split") == "TEST")
@@ -245,8 +250,7 @@ def select_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "logistic": ml.logistic_pipeline(DENSE_FEATURES + ["dep_hour", "is_weekday"], cats,
                                          impute=True).fit(train),
         "boosted_trees": ml.boosted_trees_pipeline(
-            DENSE_FEATURES + ["dep_hour", "is_weekday"], cats,
-            max_bins=ml.category_bins(train, cats)).fit(train),
+            DENSE_FEATURES + ["dep_hour", "is_weekday"], cats).fit(train),
         "wide_and_deep": ml.wide_and_deep(train, valid, WIDE_FEATURES, DENSE_FEATURES),
     }
     losses = {k: ml.log_loss(ml.predict(m, valid)) for k, m in candidates.items()}
