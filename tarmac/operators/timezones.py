@@ -159,21 +159,30 @@ def correct_timezones(flights: DataFrame, locations: DataFrame, on_missing: str
         "arr_airport_lon": pick(d_known, "_d_lon", FALLBACK_LON).cast("double"),
         "_d_zone": pick(d_known, "_d_tz", FALLBACK_ZONE),
     })
-    utc = {c: local_to_utc("fl_date", c, "_o_zone", dst) for c in DEPARTURE_CLOCKS}
-    utc.update({c: local_to_utc("fl_date", c, "_d_zone", dst) for c in ARRIVAL_CLOCKS})
-    df = df.withColumns(utc)
+    if dst == "wall":
+        utc = {c: local_to_utc("fl_date", c, "_o_zone", dst) for c in DEPARTURE_CLOCKS}
+        utc.update({c: local_to_utc("fl_date", c, "_d_zone", dst) for c in ARRIVAL_CLOCKS})
+        df = df.withColumns({"_o_mid": local_midnight_utc("fl_date", "_o_zone"),
+                             "_d_mid": local_midnight_utc("fl_date", "_d_zone")}).withColumns(utc)
+    else:
+        # One zone conversion per airport end; every clock is that midnight plus hh:mm.
+        df = df.withColumns({"_o_mid": local_midnight_utc("fl_date", "_o_zone"),
+                             "_d_mid": local_midnight_utc("fl_date", "_d_zone")})
+        utc = {c: F.col("_o_mid") + clock_offset(c) for c in DEPARTURE_CLOCKS}
+        utc.update({c: F.col("_d_mid") + clock_offset(c) for c in ARRIVAL_CLOCKS})
+        df = df.withColumns(utc)
     day = F.make_dt_interval(F.lit(1))
     df = df.withColumns({c: F.when(F.col(c) < F.col("dep_time"), F.col(c) + day)
                          .otherwise(F.col(c)) for c in ROLLED_CLOCKS})
     day_start = F.unix_seconds(F.col("fl_date").cast("timestamp"))
 
-    def offset(zone, clock):
-        secs = (day_start - F.unix_seconds(local_midnight_utc("fl_date", zone))).cast("double")
-        return F.when(F.col(clock).isNotNull() & F.col(zone).isNotNull(), secs).otherwise(F.lit(0.0))
+    def offset(mid, clock):
+        secs = (day_start - F.unix_seconds(F.col(mid))).cast("double")
+        return F.when(F.col(clock).isNotNull() & F.col(mid).isNotNull(), secs).otherwise(F.lit(0.0))
 
     df = df.withColumns({
-        "dep_airport_tzoffset": offset("_o_zone", "wheels_off"),
-        "arr_airport_tzoffset": offset("_d_zone", "arr_time"),
+        "dep_airport_tzoffset": offset("_o_mid", "wheels_off"),
+        "arr_airport_tzoffset": offset("_d_mid", "arr_time"),
     })
     return df.select(*TZCORR_COLUMNS)
 

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from tarmac.operators.clean import canonical_flights, format_airports
 from tarmac.operators.timezones import airport_timezones, correct_timezones
 from tarmac.session import prepare
-from tarmac.sources.tables import read_input
+from tarmac.sources.tables import read_input, spread_partitions
+
+# Columns whose hash spreads flight records evenly over partitions.
+SPREAD_KEYS = ["fl_date", "reporting_airline", "flight_number_reporting_airline", "origin"]
 
 
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw flight records, spread over the cluster's cores when the scan is coarse."""
     prepare(spark)
-    return read_input(spark, data_dir, "flight_records")
+    return spread_partitions(read_input(spark, data_dir, "flight_records"), SPREAD_KEYS)
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,8 +83,11 @@ def table_path(spark: SparkSession, name: str, data_dir: str | None = None) -> s
 
 
 def checkpoint_path(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
-    """Checkpoint location for a named streaming query or lineage cut."""
-    base = checkpoint_root(spark) + "/tarmac"
-    if data_dir is not None:
-        base += "/" + dataset_key(data_dir)
-    return f"{base}/{name}"
+    """Checkpoint location for a named streaming query or lineage cut.
+
+    The location is keyed by the table the query writes (its output folder
+    and input folder), so a checkpoint is only ever resumed against the
+    output it belongs to.
+    """
+    owner = table_path(spark, name, data_dir)
+    return f"{checkpoint_root(spark)}/tarmac/{dataset_key(owner)}/{name}"

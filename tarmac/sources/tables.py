@@ -12,6 +12,22 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_partitions(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread a scan over the cluster when it yields fewer partitions than cores.
+
+    A small input stored as one file with one row group is read by a single
+    task, which leaves the per-row work (time-zone conversion, JSON building)
+    on one core.  Large inputs split into many more partitions than cores and
+    pass through untouched, so this adds no shuffle at scale.  Hash
+    partitioning on ``keys`` keeps the row placement deterministic for
+    retried tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table read as a file stream.
 

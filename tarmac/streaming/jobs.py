@@ -41,7 +41,9 @@ def archive_event_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream messages in, parse them, drop bad ones, and append each message once to the
     events archive (a file sink, which commits each batch exactly once)."""
     prepare(spark)
-    events = deduplicate(parse_messages(stream_input(spark, data_dir, "event_messages")))
+    # Copies are dropped on the raw messages first; that shuffle spreads the
+    # JSON parsing over all partitions.  Unparsable messages are dropped after.
+    events = parse_messages(deduplicate(stream_input(spark, data_dir, "event_messages")))
     path = archive_path(spark, data_dir)
     writer = (events.writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint_path(spark, "events_archive", data_dir))
@@ -50,11 +52,14 @@ def archive_event_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*EVENT_COLUMNS)
 
 
-def archived_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events archive read back as a stream (after bringing it up to date)."""
-    archive_event_stream_job(spark, data_dir)
-    schema = spark.read.parquet(archive_path(spark, data_dir)).schema
-    return spark.readStream.schema(schema).parquet(archive_path(spark, data_dir))
+def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed events streamed from the message source (copies not yet removed).
+
+    Consumers remove copies under the same event-time watermark that bounds
+    their own windows, since one streaming query has a single watermark.
+    """
+    prepare(spark)
+    return parse_messages(stream_input(spark, data_dir, "event_messages"))
 
 
 def _batch_writer(path: str):
@@ -74,12 +79,12 @@ def newest_versions(spark: SparkSession, path: str, keys: list[str]) -> DataFram
 def airport_window_stats(events: DataFrame, size: str = "60 minutes", every: str = "5 minutes",
                          lateness: str = LATENESS) -> DataFrame:
     """Per airport and sliding window: mean delays of departures and arrivals, event count,
-    and first and last event time.  Works on batch and streaming frames alike."""
-    ev = events.where(F.col("event_type").isin("departed", "arrived"))
+    and first and last event time, one event per message id.  Works on batch
+    and streaming frames alike."""
+    ev = deduplicate(events.where(F.col("event_type").isin("departed", "arrived")),
+                     "event_time", lateness)
     ev = ev.withColumn("airport", F.when(F.col("event_type") == "departed", F.col("origin"))
                        .otherwise(F.col("dest")))
-    if ev.isStreaming:
-        ev = ev.withWatermark("event_time", lateness)
     g = ev.groupBy("airport", F.window("event_time", size, every).alias("w")).agg(
         F.avg(F.when(F.col("event_type") == "arrived", F.col("arr_delay"))).alias("avg_arr_delay"),
         F.avg(F.when(F.col("event_type") == "departed", F.col("dep_delay"))).alias("avg_dep_delay"),
@@ -91,7 +96,7 @@ def airport_window_stats(events: DataFrame, size: str = "60 minutes", every: str
 
 def streaming_airport_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live airport statistics over sliding hours, appended to the streaming delays table."""
-    stats = airport_window_stats(archived_stream(spark, data_dir))
+    stats = airport_window_stats(event_stream(spark, data_dir))
     path = table_path(spark, "streaming_delays", data_dir)
     writer = (stats.writeStream.outputMode("update").foreachBatch(_batch_writer(path))
               .option("checkpointLocation", checkpoint_path(spark, "streaming_delays", data_dir)))
@@ -143,9 +148,7 @@ def takeoff_window_means(takeoffs: DataFrame, lateness: str = LATENESS) -> DataF
     take-off is emitted from that window only.  The collected list holds one
     slot of one airport, so it stays small whatever the airport.
     """
-    ev = takeoffs
-    if ev.isStreaming:
-        ev = ev.withWatermark("wheels_off", lateness)
+    ev = deduplicate(takeoffs, "wheels_off", lateness)
     slot = F.floor(epoch_seconds("wheels_off") / 300)
     start_slot = F.floor(F.unix_seconds(F.col("window.start")) / 300)
     g = ev.groupBy("origin", F.window("wheels_off", "60 minutes", "5 minutes")).agg(
@@ -181,7 +184,7 @@ def fit_event_model(spark: SparkSession, data_dir: str):
 def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score take-offs as they stream in with live window means; append predictions to a table."""
     model, _ = fit_event_model(spark, data_dir)
-    takeoffs = (archived_stream(spark, data_dir)
+    takeoffs = (event_stream(spark, data_dir)
                 .where((F.col("event_type") == "wheelsoff")
                        & ~F.coalesce(F.col("cancelled"), F.lit(False))
                        & ~F.coalesce(F.col("diverted"), F.lit(False))

@@ -55,14 +55,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     return parsed.where(F.col("event_time").isNotNull()).select(*EVENT_COLUMNS)
 
 
-def deduplicate(events: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Keep one row per ``msg_id``.
+def deduplicate(events: DataFrame, time_col: str = "publish_time", delay: str = "1 hour") -> DataFrame:
+    """Keep one row per ``msg_id`` (raw messages or parsed events).
 
-    A redelivered message repeats the whole row, publish time included, so
-    a watermark on the publish time bounds the state: ids are forgotten once
-    the stream has moved ``delay`` past them.  On a batch frame this is a
-    plain ``dropDuplicates``.
+    A redelivered message repeats the whole row, times included, so a
+    watermark on ``time_col`` bounds the state: ids are forgotten once the
+    stream has moved ``delay`` past them, and a copy arriving later than that
+    is dropped as late.  On a batch frame this is a plain ``dropDuplicates``.
     """
     if events.isStreaming:
-        return events.withWatermark("publish_time", delay).dropDuplicatesWithinWatermark(["msg_id"])
+        return events.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["msg_id"])
     return events.dropDuplicates(["msg_id"])

@@ -18,7 +18,7 @@ def same_rows(a, b) -> bool:
 
 
 def _batch_events(spark, data_dir):
-    return deduplicate(parse_messages(read_input(spark, data_dir, "event_messages")))
+    return parse_messages(deduplicate(read_input(spark, data_dir, "event_messages")))
 
 
 def test_archive_is_exactly_once_and_restartable(spark, small_dir):
