@@ -240,22 +240,24 @@ def evaluate_rule(flights: DataFrame, thresh: float = 16, limit: float = 15) ->
     """Right and wrong cancel decisions of 'cancel when departure delay >= thresh'.
 
     'all' counts every row with both delays; 'marginal' only departure delays
-    of exactly thresh - 1 (kept) and thresh (cancelled).
+    of exactly thresh - 1 (kept) and thresh (cancelled).  Both modes come
+    from one pass over the rows.
     """
     dep, arr = F.col("dep_delay"), F.col("arr_delay")
     known = dep.isNotNull() & arr.isNotNull()
     on = arr < F.lit(limit)
-    rows = []
-    for mode, keep_cond, cancel_cond in (
-            ("all", dep < F.lit(thresh), dep >= F.lit(thresh)),
-            ("marginal", dep == F.lit(thresh - 1), dep == F.lit(thresh))):
-        rows.append(flights.agg(
-            F.count_if(known & keep_cond & on).alias("correct_nocancel"),
-            F.count_if(known & keep_cond & ~on).alias("wrong_nocancel"),
-            F.count_if(known & cancel_cond & on).alias("wrong_cancel"),
-            F.count_if(known & cancel_cond & ~on).alias("correct_cancel"),
-        ).select(F.lit(mode).alias("mode"), "*"))
-    both = rows[0].unionByName(rows[1])
+    modes = (("all", dep < F.lit(thresh), dep >= F.lit(thresh)),
+             ("marginal", dep == F.lit(thresh - 1), dep == F.lit(thresh)))
+    aggs = []
+    for i, (_, keep_cond, cancel_cond) in enumerate(modes):
+        aggs += [F.count_if(known & keep_cond & on).alias(f"cn{i}"),
+                 F.count_if(known & keep_cond & ~on).alias(f"wn{i}"),
+                 F.count_if(known & cancel_cond & on).alias(f"wc{i}"),
+                 F.count_if(known & cancel_cond & ~on).alias(f"cc{i}")]
+    stack = ", ".join(f"'{m}', cn{i}, wn{i}, wc{i}, cc{i}" for i, (m, _, _) in enumerate(modes))
+    both = flights.agg(*aggs).selectExpr(
+        f"stack({len(modes)}, {stack}) as (mode, correct_nocancel, wrong_nocancel, wrong_cancel, "
+        "correct_cancel)")
     cn, wn = F.col("correct_nocancel"), F.col("wrong_nocancel")
     cc, wc = F.col("correct_cancel"), F.col("wrong_cancel")
     return both.select("mode", cn.cast("bigint").alias("correct_nocancel"),

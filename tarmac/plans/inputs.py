@@ -14,14 +14,13 @@ from tarmac.operators.timezones import airport_timezones, correct_timezones
 from tarmac.session import prepare
 from tarmac.sources.tables import read_input, spread_partitions
 
-# Columns whose hash spreads flight records evenly over partitions.
-SPREAD_KEYS = ["fl_date", "reporting_airline", "flight_number_reporting_airline", "origin"]
+# Columns whose hash spreads flights evenly over partitions.
+SPREAD_KEYS = ["fl_date", "unique_carrier", "origin", "dest", "crs_dep_time"]
 
 
 def raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw flight records, spread over the cluster's cores when the scan is coarse."""
     prepare(spark)
-    return spread_partitions(read_input(spark, data_dir, "flight_records"), SPREAD_KEYS)
+    return read_input(spark, data_dir, "flight_records")
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,9 @@ def formatted_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def utc_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights with UTC clocks, coordinates and zone offsets."""
-    return correct_timezones(flights(spark, data_dir), airport_zones(spark, data_dir),
+    # The per-row zone conversions are the CPU-heavy part; spread a coarse scan first.
+    spread = spread_partitions(flights(spark, data_dir), SPREAD_KEYS)
+    return correct_timezones(spread, airport_zones(spark, data_dir),
                              locations_bound=airports(spark, data_dir))
 
 

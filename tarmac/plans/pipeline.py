@@ -102,8 +102,15 @@ def airport_timezones_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_flights_job(spark: SparkSession, data_dir: str, fraction: float = 0.001,
                        seed: int = 13) -> DataFrame:
-    """A repeatable Bernoulli sample of typed flights."""
-    return clean.sample_rows(flights(spark, data_dir), fraction, seed)
+    """A repeatable Bernoulli sample of typed flights.
+
+    The sample is drawn on the file scan itself, whose splits depend only on
+    the files, so the same seed on the same files gives the same rows on any
+    cluster size.
+    """
+    prepare(spark)
+    raw = read_input(spark, data_dir, "flight_records")
+    return clean.canonical_flights(clean.sample_rows(raw, fraction, seed))
 
 
 def correct_timezones_job(spark: SparkSession, data_dir: str) -> DataFrame:
