@@ -18,8 +18,15 @@ def ontime_text(limit: float = 15) -> F.Column:
     return F.when(F.col("arr_delay") < F.lit(limit), F.lit("ontime")).otherwise(F.lit("late"))
 
 
-def ontime_number(limit: float = 15) -> F.Column:
-    """1.0 when the arrival delay is under ``limit``, else 0.0 (NULL counts late)."""
+def ontime_number(limit: float = 15, null_on_time: bool = False) -> F.Column:
+    """1.0 when the arrival delay is under ``limit``, else 0.0.
+
+    A NULL delay counts late by default; the event-based training set counts
+    it on time (``null_on_time``), as its serving code does.
+    """
+    late = F.col("arr_delay") >= F.lit(limit)
+    if null_on_time:
+        return F.when(late, F.lit(0.0)).otherwise(F.lit(1.0))
     return F.when(F.col("arr_delay") < F.lit(limit), F.lit(1.0)).otherwise(F.lit(0.0))
 
 
@@ -61,7 +68,8 @@ def event_examples(windowed: DataFrame, for_training: bool = True, cuts=(60, 80)
 
     Distance is the great-circle distance between the airports.  Rows
     lacking the departure time or a coordinate are dropped.  Training adds
-    the label and the split; serving keeps the event time instead.
+    the label (a missing arrival delay counts on time) and the split;
+    serving keeps the event time instead.
     """
     df = windowed.where(F.col("dep_time").isNotNull()
                         & F.col("dep_airport_lat").isNotNull() & F.col("dep_airport_lon").isNotNull()
@@ -72,7 +80,7 @@ def event_examples(windowed: DataFrame, for_training: bool = True, cuts=(60, 80)
              F.col("unique_carrier").alias("carrier"), *[F.col(c) for c in COORDS],
              F.col("avg_dep_delay"), F.col("avg_taxi_out")]
     if for_training:
-        return df.select(ontime_number().alias("ontime"), *feats,
+        return df.select(ontime_number(null_on_time=True).alias("ontime"), *feats,
                          split_label(day_bucket("fl_date"), cuts).alias("data_split"), *extra)
     return df.select(F.col(time_col).alias("event_time"), *feats, *extra)
 

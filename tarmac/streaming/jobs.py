@@ -94,16 +94,43 @@ def airport_window_stats(events: DataFrame, size: str = "60 minutes", every: str
                     "avg_arr_delay", "avg_dep_delay", "num_flights", "start_time", "end_time")
 
 
-def streaming_airport_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+STATS_COLUMNS = ["airport", "window_start", "window_end", "avg_arr_delay", "avg_dep_delay",
+                 "num_flights", "start_time", "end_time"]
+
+
+def write_window_stats(stats: DataFrame, path: str, checkpoint: str, mode: str = "update",
+                       name: str = "streaming_delays") -> None:
+    """Run a windowed statistics stream into ``path``.
+
+    ``update`` writes every changed window in each micro-batch (one folder per
+    batch; read with ``newest_versions``), so open windows are visible too.
+    ``append`` writes each window once, after the watermark has closed it,
+    through an exactly-once file sink; rows arriving behind the watermark are
+    dropped and never change an emitted window.
+    """
+    if mode == "update":
+        writer = stats.writeStream.outputMode("update").foreachBatch(_batch_writer(path))
+    elif mode == "append":
+        writer = stats.writeStream.outputMode("append").format("parquet").option("path", path)
+    else:
+        raise ValueError("mode must be 'update' or 'append'")
+    run_available(writer.option("checkpointLocation", checkpoint), name)
+
+
+def read_window_stats(spark: SparkSession, path: str, mode: str = "update") -> DataFrame:
+    if mode == "append":
+        return spark.read.parquet(path).select(*STATS_COLUMNS)
+    return newest_versions(spark, path, ["airport", "window_start"]).select(*STATS_COLUMNS)
+
+
+def streaming_airport_delays_job(spark: SparkSession, data_dir: str,
+                                 mode: str = "update") -> DataFrame:
     """Live airport statistics over sliding hours, appended to the streaming delays table."""
     stats = airport_window_stats(event_stream(spark, data_dir))
-    path = table_path(spark, "streaming_delays", data_dir)
-    writer = (stats.writeStream.outputMode("update").foreachBatch(_batch_writer(path))
-              .option("checkpointLocation", checkpoint_path(spark, "streaming_delays", data_dir)))
-    run_available(writer, "streaming_delays")
-    return newest_versions(spark, path, ["airport", "window_start"]).select(
-        "airport", "window_start", "window_end", "avg_arr_delay", "avg_dep_delay", "num_flights",
-        "start_time", "end_time")
+    name = "streaming_delays" if mode == "update" else "streaming_delays_closed"
+    path = table_path(spark, name, data_dir)
+    write_window_stats(stats, path, checkpoint_path(spark, name, data_dir), mode, name)
+    return read_window_stats(spark, path, mode)
 
 
 def latest_airport_delays(stats: DataFrame, airports: DataFrame) -> DataFrame:

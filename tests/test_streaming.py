@@ -74,3 +74,44 @@ def test_streamed_takeoff_means_equal_batch(spark, small_dir):
                                    ).select("msg_id", "avg_dep_delay", "avg_taxi_out")
     assert via_windows.count() == events.count()
     assert same_rows(via_windows, via_frames)
+
+
+def test_closed_windows_ignore_late_rows(spark):
+    import datetime as dt
+    import tempfile
+
+    from tarmac.streaming.messages import EVENT_COLUMNS
+    src = tempfile.mkdtemp(prefix="events-")
+    out = tempfile.mkdtemp(prefix="closed-")
+    ckpt = tempfile.mkdtemp(prefix="ckpt-")
+    schema = parse_messages(spark.createDataFrame(
+        [], "msg_id long, topic string, event_timestamp string, publish_time timestamp, body string")).schema
+
+    def write_batch(name, rows):
+        full = [dict(zip(EVENT_COLUMNS, [None] * len(EVENT_COLUMNS)), **r) for r in rows]
+        spark.createDataFrame([tuple(r[c] for c in EVENT_COLUMNS) for r in full], schema) \
+            .write.mode("overwrite").parquet(f"{src}/{name}")
+
+    def run():
+        stream = spark.readStream.schema(schema).parquet(f"{src}/*")
+        stats = jobs.airport_window_stats(stream, lateness="10 minutes")
+        jobs.write_window_stats(stats, out, ckpt, mode="append", name="closed_test")
+        return jobs.read_window_stats(spark, out, "append")
+
+    t = dt.datetime(2018, 1, 1, 10, 2)
+    write_batch("b1", [{"msg_id": 1, "event_type": "departed", "origin": "AAA", "dest": "BBB",
+                        "event_time": t, "dep_delay": 10.0, "publish_time": t}])
+    write_batch("b2", [{"msg_id": 2, "event_type": "departed", "origin": "CCC", "dest": "BBB",
+                        "event_time": t + dt.timedelta(hours=5), "dep_delay": 1.0,
+                        "publish_time": t + dt.timedelta(hours=5)}])
+    first = run()
+    closed = {(r["airport"], r["window_start"]): r["num_flights"] for r in first.collect()}
+    assert len([k for k in closed if k[0] == "AAA"]) == 12
+    # A row for the closed hour arrives late: the emitted windows stay as they were.
+    write_batch("b3", [{"msg_id": 3, "event_type": "departed", "origin": "AAA", "dest": "BBB",
+                        "event_time": t, "dep_delay": 50.0, "publish_time": t + dt.timedelta(hours=6)}])
+    second = run()
+    again = {(r["airport"], r["window_start"]): r["num_flights"] for r in second.collect()}
+    assert {k: v for k, v in again.items() if k[0] == "AAA"} == \
+        {k: v for k, v in closed.items() if k[0] == "AAA"}
+    assert run().count() == second.count()
