@@ -51,12 +51,19 @@ def busiest_airports_job(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     return stats.busiest_airports(flights(spark, data_dir), k)
 
 
-def airport_delay_ranking_job(spark: SparkSession, data_dir: str, min_flights: int = 3650,
+def airport_delay_ranking_job(spark: SparkSession, data_dir: str, min_flights: int | None = None,
                               year: int | None = None, month: int | None = None) -> DataFrame:
-    """Origins with enough arrivals ranked by mean departure delay, optionally for one month."""
+    """Origins with enough arrivals ranked by mean departure delay, optionally for one month.
+
+    The default cut is 3650 known arrivals over the whole span and 310 for a
+    single month.
+    """
     df = flights(spark, data_dir)
-    if year is not None and month is not None:
+    one_month = year is not None and month is not None
+    if one_month:
         df = df.where((F.year("fl_date") == year) & (F.month("fl_date") == month))
+    if min_flights is None:
+        min_flights = 310 if one_month else 3650
     return stats.airport_delay_ranking(df, min_flights)
 
 
