@@ -36,19 +36,18 @@ def on_time_probability(df: DataFrame, prob_col: str = "probability",
 
 
 def _categorical_stages(cols: list[str], one_hot: bool = True, prefix: str = "") -> tuple[list, list[str]]:
-    """Index (and optionally one-hot encode) text columns; unseen and NULL share one slot."""
-    stages, outputs = [], []
-    for c in cols:
-        idx = f"{prefix}{c}_idx"
-        stages.append(StringIndexer(inputCol=c, outputCol=idx, handleInvalid="keep",
-                                    stringOrderType="frequencyDesc"))
-        if one_hot:
-            vec = f"{prefix}{c}_vec"
-            stages.append(OneHotEncoder(inputCols=[idx], outputCols=[vec], dropLast=True))
-            outputs.append(vec)
-        else:
-            outputs.append(idx)
-    return stages, outputs
+    """Index (and optionally one-hot encode) text columns in one pass each; unseen and
+    NULL values share one extra slot."""
+    if not cols:
+        return [], []
+    idx = [f"{prefix}{c}_idx" for c in cols]
+    stages = [StringIndexer(inputCols=list(cols), outputCols=idx, handleInvalid="keep",
+                            stringOrderType="frequencyDesc")]
+    if not one_hot:
+        return stages, idx
+    vec = [f"{prefix}{c}_vec" for c in cols]
+    stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True))
+    return stages, vec
 
 
 def _imputed(cols: list[str], prefix: str = "") -> tuple[list, list[str]]:
@@ -157,6 +156,10 @@ def draw_trials(trials: int = 5, seed: int = 13) -> list[dict]:
     return out
 
 
+# Optimiser iterations of the linear part on sparse cells (it converges slowly
+# and carries little signal of its own, so a short run suffices).
+WIDE_ROUNDS = 25
+
 # Iteration budgets tried for the network; the one with the lowest validation
 # log loss is kept (early stopping on the validation split).
 NETWORK_BUDGETS = (10, 25, 50, 100)
@@ -167,7 +170,7 @@ def wide_and_deep(train: DataFrame, validate: DataFrame, wide: list[str], deep:
     """A linear model on sparse categorical cells stacked with a network on dense inputs.
 
     Both parts are fitted on ``train``.  The network's training length is
-    chosen on ``validate`` (early stopping), and a logistic combiner of the
+    chosen on ``validate`` (early stopping over cumulative iteration budgets), and a logistic combiner of the
     two parts' raw outputs (log-odds) is fitted on ``validate`` too.  The
     result is one ``PipelineModel`` holding every stage, so scoring needs raw
     columns only.
@@ -181,15 +184,21 @@ def wide_and_deep(train: DataFrame, validate: DataFrame, wide: list[str], deep:
     w_stages, w_out = _categorical_stages(wide, prefix="w_")
     w_stages.append(VectorAssembler(inputCols=w_out, outputCol="w_features"))
     w_stages.append(LogisticRegression(featuresCol="w_features", labelCol="label", regParam=1e-4,
-                                       maxIter=100, probabilityCol="w_prob",
+                                       maxIter=WIDE_ROUNDS, probabilityCol="w_prob",
                                        rawPredictionCol="w_raw", predictionCol="w_pred"))
     wide_model = Pipeline(stages=w_stages).fit(prepared)
-    best = None
+    # Early stopping: train in stages up to each budget, continuing from the
+    # previous stage's weights, and keep the stage with the lowest validation loss.
+    best, weights, done = None, None, 0
     for budget in budgets:
         net = MultilayerPerceptronClassifier(
             featuresCol="d_features", labelCol="label", layers=[len(deep), *hidden, 2],
-            maxIter=budget, seed=seed, probabilityCol="d_prob", rawPredictionCol="d_raw",
-            predictionCol="d_pred").fit(prepared)
+            maxIter=budget - done, seed=seed, probabilityCol="d_prob", rawPredictionCol="d_raw",
+            predictionCol="d_pred")
+        if weights is not None:
+            net = net.setInitialWeights(weights)
+        net = net.fit(prepared)
+        weights, done = net.weights, budget
         loss = log_loss(on_time_probability(net.transform(checked), "d_prob"))
         if best is None or loss < best[0]:
             best = (loss, net)

@@ -23,6 +23,9 @@ from tarmac.session import table_path
 from tarmac.sources.tables import read_input, replace_table
 
 BASE_FEATURES = ["dep_delay", "taxi_out", "distance"]
+# Boosting rounds of a tuning trial and of the refitted best setting.
+TRIAL_ROUNDS = 10
+FULL_ROUNDS = 30
 DENSE_FEATURES = ["dep_delay", "taxi_out", "distance", "dep_airport_lat", "dep_airport_lon",
                   "arr_airport_lat", "arr_airport_lon"]
 WIDE_FEATURES = ["hour_bucket_text", "is_weekday_text", "carrier", "dep_cell", "arr_cell", "route"]
@@ -140,13 +143,14 @@ def tune_boosted_trees_job(spark: SparkSession, data_dir: str, trials: int = 5,
     cats = ["origin", "dest"]
     rows = []
     for t in ml.draw_trials(trials, seed):
+        # Trials compare settings with short boosting runs; the chosen one is refitted in full.
         pipe = ml.boosted_trees_pipeline(BASE_FEATURES, cats, max_depth=t["max_depth"],
-                                         max_iter=20, step_size=t["learn_rate"],
+                                         max_iter=TRIAL_ROUNDS, step_size=t["learn_rate"],
                                          subsample=t["subsample"], seed=seed)
         loss = ml.log_loss(ml.predict(pipe.fit(train), valid))
         rows.append((t["trial"], t["max_depth"], t["learn_rate"], t["subsample"], loss))
     best = min(rows, key=lambda r: (r[4], r[0]))
-    final = ml.boosted_trees_pipeline(BASE_FEATURES, cats, max_depth=best[1], max_iter=20,
+    final = ml.boosted_trees_pipeline(BASE_FEATURES, cats, max_depth=best[1], max_iter=FULL_ROUNDS,
                                       step_size=best[2], subsample=best[3], seed=seed)
     ml.save_and_load(final.fit(ex), _model_path(spark, data_dir, "boosted_trees_tuned"))
     out = [(r[0], r[1], r[2], r[3], r[4], r[0] == best[0]) for r in rows]
@@ -250,7 +254,7 @@ def select_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "logistic": ml.logistic_pipeline(DENSE_FEATURES + ["dep_hour", "is_weekday"], cats,
                                          impute=True).fit(train),
         "boosted_trees": ml.boosted_trees_pipeline(
-            DENSE_FEATURES + ["dep_hour", "is_weekday"], cats).fit(train),
+            DENSE_FEATURES + ["dep_hour", "is_weekday"], cats, max_iter=FULL_ROUNDS).fit(train),
         "wide_and_deep": ml.wide_and_deep(train, valid, WIDE_FEATURES, DENSE_FEATURES),
     }
     losses = {k: ml.log_loss(ml.predict(m, valid)) for k, m in candidates.items()}
