@@ -133,6 +133,11 @@ def streaming_airport_delays_job(spark: SparkSession, data_dir: str,
     return read_window_stats(spark, path, mode)
 
 
+def closed_airport_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport statistics of windows the watermark has closed, each emitted once (append mode)."""
+    return streaming_airport_delays_job(spark, data_dir, mode="append")
+
+
 def latest_airport_delays(stats: DataFrame, airports: DataFrame) -> DataFrame:
     """Per airport: 'lat,lon' location of its current version and its newest window statistics."""
     current = (airports.where(F.col("airport_is_latest") == 1)

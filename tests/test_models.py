@@ -63,3 +63,31 @@ def test_trials_are_seeded():
     for t in ml.draw_trials(5, 13):
         assert 2 <= t["max_depth"] <= 10 and 0.01 <= t["learn_rate"] <= 0.5
         assert 0.5 <= t["subsample"] <= 1.0
+
+
+def _auc(df, label):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import array_to_vector
+    scored = df.select(label.alias("label"),
+                       array_to_vector(F.array(1 - F.col("prob_ontime"), F.col("prob_ontime"))).alias("raw"))
+    return BinaryClassificationEvaluator(rawPredictionCol="raw", labelCol="label").evaluate(scored)
+
+
+def test_boosted_trees_close_to_logistic_auc(spark, mid_dir):
+    y = F.when(F.col("ontime") == "ontime", 1.0).otherwise(0.0)
+    trees = modeling.train_boosted_trees_job(spark, mid_dir)
+    logistic = modeling.train_logistic_job(spark, mid_dir)
+    assert _auc(trees, y) >= _auc(logistic, y) - 0.02
+
+
+def test_wide_and_deep_close_to_logistic_rmse(spark, mid_dir):
+    wd = modeling.train_wide_and_deep_job(spark, mid_dir)
+    full = modeling.full_data(spark, mid_dir, "bound_check")
+    rate = full.where(F.col("data_split") == "TRAIN").agg(F.avg("label")).first()[0]
+    model, _, _ = modeling.fit_logistic(spark, mid_dir, purpose="bound_check")
+    test_rows = full.where(F.col("data_split") == "TEST")
+    logistic = ml.predict(model, test_rows.dropna(subset=modeling.BASE_FEATURES))
+    wd_rmse = _rmse(wd, F.col("ontime"))
+    assert wd_rmse <= _rmse(logistic, F.col("label")) + 0.01
+    const = test_rows.agg(F.sqrt(F.avg(F.pow(F.col("label") - F.lit(rate), 2)))).first()[0]
+    assert wd_rmse < const
