@@ -141,6 +141,25 @@ def fraction_delayed(flights: DataFrame, limit: float = 15) -> DataFrame:
         _ratio(F.col("num_late"), F.col("num_known")).alias("fraction"))
 
 
+def ontime_by_hour(flights: DataFrame, limit: float = 15) -> DataFrame:
+    """Share of on-time arrivals per carrier and scheduled local departure hour.
+
+    The hour is the first two digits of the scheduled local departure clock,
+    with 2400 folded onto hour 0; a clock that is not a number gives a NULL
+    hour, kept as its own group like a NULL carrier.  Only flights with a
+    known arrival delay count.  Partial counts are combined map-side, so a
+    carrier holding most of the rows adds no shuffle weight.
+    """
+    hour = F.pmod(F.substring(F.col("crs_dep_time"), 1, 2).try_cast("int"), F.lit(24))
+    return (flights.where(F.col("arr_delay").isNotNull())
+            .groupBy("unique_carrier", hour.cast("bigint").alias("dep_hour"))
+            .agg(F.count(F.lit(1)).alias("num_flights"),
+                 F.count_if(F.col("arr_delay") < F.lit(limit)).alias("num_ontime"))
+            .select("unique_carrier", "dep_hour", F.col("num_flights").cast("bigint"),
+                    F.col("num_ontime").cast("bigint"),
+                    _ratio(F.col("num_ontime"), F.col("num_flights")).alias("frac_ontime")))
+
+
 def describe_columns(df: DataFrame, columns=("dep_delay", "taxi_out", "taxi_in", "arr_delay",
                                              "distance")) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of numeric columns.

@@ -72,6 +72,11 @@ def fraction_delayed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.fraction_delayed(flights(spark, data_dir))
 
 
+def ontime_by_hour_job(spark: SparkSession, data_dir: str, limit: float = 15) -> DataFrame:
+    """On-time arrival share per carrier and scheduled local departure hour (dashboard view)."""
+    return stats.ontime_by_hour(flights(spark, data_dir), limit)
+
+
 def describe_delays_job(spark: SparkSession, data_dir: str,
                         columns=("dep_delay", "taxi_out", "taxi_in", "arr_delay", "distance")) -> DataFrame:
     """Summary statistics of the main numeric flight columns."""

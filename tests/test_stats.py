@@ -56,3 +56,16 @@ def test_contingency_cells_sum_to_total(spark, mid_dir):
     for r in exploration.contingency_sweep_job(spark, mid_dir).collect():
         assert r["true_positives"] + r["false_positives"] + r["false_negatives"] \
             + r["true_negatives"] == r["total"]
+
+
+def test_ontime_by_hour_odd_clocks(spark):
+    # Made-up flights: a 2400 clock, a clock that is not a number, a NULL
+    # carrier, a NULL arrival and an arrival exactly at the 15-minute limit.
+    rows = [("AA", "2400", 3.0), ("AA", "0015", 20.0), ("AA", "0905", 15.0),
+            ("AA", "0959", -4.0), ("AA", "xx05", 1.0), (None, "0905", 0.0),
+            ("DL", "0905", None), ("DL", "1730", 14.9)]
+    df = spark.createDataFrame(rows, "unique_carrier string, crs_dep_time string, arr_delay double")
+    got = {(r["unique_carrier"], r["dep_hour"]): (r["num_flights"], r["num_ontime"], r["frac_ontime"])
+           for r in stats.ontime_by_hour(df).collect()}
+    assert got == {("AA", 0): (2, 1, 0.5), ("AA", 9): (2, 1, 0.5), ("AA", None): (1, 1, 1.0),
+                   (None, 9): (1, 1, 1.0), ("DL", 17): (1, 1, 1.0)}
