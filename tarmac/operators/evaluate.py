@@ -9,6 +9,9 @@ probability, then cross that small table with the thresholds.
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,18 +79,55 @@ def probability_rmse(scored: DataFrame) -> DataFrame:
                       F.sqrt(F.avg(F.pow(F.col("y") - F.col("p"), 2))).alias("rmse"))
 
 
+def running_sum_below(df: DataFrame, order: str, value: str, out: str,
+                      ranges: int = 256) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over rows whose ``order`` is strictly smaller.
+
+    ``order`` must be unique per row (NULL at most once; it sorts first).  A
+    window ordered over the whole table would run in a single task, so the
+    rows are cut into about ``ranges`` equal-count ranges of ``order`` at
+    approximate quantile edges (only those edges reach the driver).  The sum
+    runs inside each range, and each range adds the total of all ranges
+    before it, taken from a table of at most ``ranges + 1`` rows.
+    """
+    probs = [i / ranges for i in range(1, ranges)]
+    found = df.approxQuantile(order, probs, 1.0 / (4 * ranges)) if probs else []
+    edges = sorted({e for e in found if math.isfinite(e)})
+    # The range index counts the edges at or below the value (a binary search
+    # in the JVM); NULL gets -1 so it sorts first.
+    if edges:
+        splits = [-math.inf, *edges, math.inf]
+        df = Bucketizer(splits=splits, inputCol=order, outputCol="_bucket",
+                        handleInvalid="keep").transform(df)
+        idx = F.col("_bucket").cast("int")
+    else:
+        idx = F.lit(0)
+    ranged = (df.withColumn("_range", F.when(F.col(order).isNull(), F.lit(-1)).otherwise(idx))
+              .drop("_bucket"))
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0))
+                            .alias("_offset"))
+    inside = (Window.partitionBy("_range").orderBy(F.asc_nulls_first(order))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    return (ranged.withColumn("_local", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+            .join(F.broadcast(offsets), "_range")
+            .withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop("_range", "_offset", "_local"))
+
+
 def classification_report(scored: DataFrame, threshold: float = 0.7, eps: float = 1e-15) -> DataFrame:
     """Precision, recall, accuracy, F1, log loss and ROC AUC, positive class on time.
 
     Rows are reduced to positive and negative counts per distinct
-    probability; every metric, the AUC included, is computed from that table
-    (at most one row per distinct probability, so its single running sum is
-    small).
+    probability; every metric, the AUC included, is computed from that table.
+    A model's probabilities are close to unique per row, so that table can
+    be as large as the input; the count of negatives below each probability
+    is a distributed running sum (see ``running_sum_below``).
     """
     pos = F.col("y") == 1
     per_p = scored.groupBy("p").agg(F.count_if(pos).alias("np"), F.count_if(~pos).alias("nn"))
-    w = Window.orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    per_p = per_p.withColumn("below", F.coalesce(F.sum("nn").over(w), F.lit(0)))
+    per_p = running_sum_below(per_p, "p", "nn", "below")
     pred = F.col("p") >= F.lit(threshold)
     pc = F.least(F.greatest(F.col("p"), F.lit(eps)), F.lit(1 - eps))
     npos, nneg = F.col("np"), F.col("nn")

@@ -88,3 +88,16 @@ def test_stand_in_score_on_tables(spark, small_dir):
     want = round(1 / (1 + math.exp(-(5.5 - 0.25 * r["dep_delay"] - 0.15 * r["taxi_out"]))), 6)
     assert math.isclose(r["p"], want, abs_tol=1e-12)
     assert s.where("data_split != 'TEST' or p is null").count() == 0
+
+
+def test_running_sum_below_matches_brute_force(spark):
+    rng = random.Random(11)
+    keys = rng.sample(range(100_000), 600)
+    rows = [(k / 1000.0, rng.randint(0, 5)) for k in keys] + [(None, 3)]
+    df = spark.createDataFrame(rows, "p double, nn bigint")
+    for ranges in (1, 3, 256):
+        got = {r["p"]: r["below"] for r in ev.running_sum_below(df, "p", "nn", "below", ranges).collect()}
+        assert len(got) == len(rows)
+        assert got[None] == 0
+        for p, _ in rows[:-1]:
+            assert got[p] == 3 + sum(n for q, n in rows[:-1] if q < p)
