@@ -116,7 +116,11 @@ def late_share(flights: DataFrame, cohorts=(None, 10, 15, 20), limit: float = 15
 
 
 def busiest_airports(flights: DataFrame, k: int = 5) -> DataFrame:
-    """The k origins with the most flights, ties to the smaller code; rank 1 is busiest."""
+    """The k origins with the most flights, ties to the smaller code; rank 1 is busiest.
+
+    Counts are combined map-side per origin; the ordered rank window then
+    sees only the k kept rows.
+    """
     top = (flights.groupBy("origin").agg(F.count(F.lit(1)).alias("num_flights"))
            .orderBy(F.desc("num_flights"), F.asc("origin")).limit(k))
     w = Window.orderBy(F.desc("num_flights"), F.asc("origin"))
@@ -124,7 +128,11 @@ def busiest_airports(flights: DataFrame, k: int = 5) -> DataFrame:
 
 
 def airport_delay_ranking(flights: DataFrame, min_flights: int = 3650) -> DataFrame:
-    """Origins with more than ``min_flights`` known arrivals, worst mean departure delay first."""
+    """Origins with more than ``min_flights`` known arrivals, worst mean departure delay first.
+
+    The single ordered rank window runs over one row per origin (airports
+    number in the hundreds), after the per-origin partial aggregation.
+    """
     per = (flights.groupBy("origin")
            .agg(F.avg("dep_delay").alias("dep_delay"), F.avg("arr_delay").alias("arr_delay"),
                 F.count("arr_delay").alias("num_flights"))
