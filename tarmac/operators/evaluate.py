@@ -80,7 +80,8 @@ def probability_rmse(scored: DataFrame) -> DataFrame:
 
 
 def running_sum_below(df: DataFrame, order: str, value: str, out: str,
-                      ranges: int = 256) -> DataFrame:
+                      ranges: int | None = None, rows_per_range: int = 2_000_000,
+                      max_ranges: int = 16_384) -> DataFrame:
     """Add ``out``: the sum of ``value`` over rows whose ``order`` is strictly smaller.
 
     ``order`` must be unique per row (NULL at most once; it sorts first).  A
@@ -89,7 +90,13 @@ def running_sum_below(df: DataFrame, order: str, value: str, out: str,
     approximate quantile edges (only those edges reach the driver).  The sum
     runs inside each range, and each range adds the total of all ranges
     before it, taken from a table of at most ``ranges + 1`` rows.
+
+    Without ``ranges`` the table is counted and cut so that a range holds
+    about ``rows_per_range`` rows (at most ``max_ranges`` ranges), so the
+    work of one window task stays bounded as the input grows.
     """
+    if ranges is None:
+        ranges = min(max_ranges, max(1, math.ceil(df.count() / rows_per_range)))
     probs = [i / ranges for i in range(1, ranges)]
     found = df.approxQuantile(order, probs, 1.0 / (4 * ranges)) if probs else []
     edges = sorted({e for e in found if math.isfinite(e)})

@@ -95,8 +95,10 @@ def test_running_sum_below_matches_brute_force(spark):
     keys = rng.sample(range(100_000), 600)
     rows = [(k / 1000.0, rng.randint(0, 5)) for k in keys] + [(None, 3)]
     df = spark.createDataFrame(rows, "p double, nn bigint")
-    for ranges in (1, 3, 256):
-        got = {r["p"]: r["below"] for r in ev.running_sum_below(df, "p", "nn", "below", ranges).collect()}
+    for ranges, per_range in ((1, None), (3, None), (256, None), (None, 50), (None, 2_000_000)):
+        kw = {} if per_range is None else {"rows_per_range": per_range}
+        got = {r["p"]: r["below"]
+               for r in ev.running_sum_below(df, "p", "nn", "below", ranges, **kw).collect()}
         assert len(got) == len(rows)
         assert got[None] == 0
         for p, _ in rows[:-1]:
