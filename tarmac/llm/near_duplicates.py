@@ -12,17 +12,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import stage, stage_rows
+from tarmac.llm.storage import ROW_BITS, stage, stage_rows
 
 #: Two sets with similarity 0.8 share a band in all but one of 14,000 cases.
 BANDS, BAND_HASHES = 24, 5
+#: A signature keeps 4 bits of each hash function's minimum, 16 to a number.
+SIGNATURE = BANDS * BAND_HASHES // 16 + 1
 #: Pairs whose estimated similarity is so far below the wanted one aren't compared in full.
 MARGIN = 0.16
 BLOCK = 4096
-FILTER_BITS = 23
+#: The filter of wanted rows has ``1 << FILTER_BITS`` places; slices of the table start so far apart.
+FILTER_BITS, SLICE_STEP = 23, 1_000_003
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 1 << 32, BANDS * BAND_HASHES, np.uint32)[:, None] | np.uint32(1)
@@ -69,10 +72,28 @@ def band_codes(least: np.ndarray) -> np.ndarray:
     return codes.view(np.int64)
 
 
+def signature(least: np.ndarray) -> np.ndarray:
+    """The lowest 4 bits of each minimum, packed into 64-bit numbers."""
+    parts = np.zeros((SIGNATURE, 16), np.uint64)
+    parts.reshape(-1)[:len(least)] = least & np.uint32(15)
+    return np.bitwise_or.reduce(parts << np.arange(0, 64, 4, dtype=np.uint64), axis=1).view(np.int64)
+
+
+def signatures_agree(a: str, b: str, similarity: float) -> Column:
+    """Whether two signature columns differ in few enough places for similar sets."""
+    differ = F.lit(0)
+    for k in range(SIGNATURE):
+        bits = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
+        differ = differ + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+    return differ <= (1 - similarity + MARGIN) * 15 / 16 * BANDS * BAND_HASHES
+
+
 def fingerprint(docs: DataFrame, length: int) -> DataFrame:
     """Stage ``docs`` with columns _runs (set size), _set, _signature and _bands, and row."""
     schema = (", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-              + ", _runs long, _set binary, _signature binary, _bands array<long>")
+              + ", _runs long, _set binary, _signature array<long>, _bands array<long>")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +103,11 @@ def fingerprint(docs: DataFrame, length: int) -> DataFrame:
                 least = minima(runs)
                 sizes.append(len(runs))
                 sets.append(xxhash.xxh3_128_digest(runs.tobytes()) if len(runs) else None)
-                signatures.append(least.astype(np.uint8).tobytes())
+                signatures.append(signature(least))
                 bands.append(band_codes(least))
             yield pa.RecordBatch.from_arrays([
                 *batch.columns, pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-                pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                pa.array(signatures, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
                 [*batch.schema.names, "_runs", "_set", "_signature", "_bands"])
 
     return stage_rows(docs.mapInArrow(run, schema))
@@ -120,25 +141,31 @@ def confirmed_links(marked: DataFrame, members: DataFrame, length: int, similari
     nodes = members.where("row = node").select("row")
     banded = marked.where("_set is not null").select("row", "_bands").join(nodes, "row", "left_semi")
     places = banded.select("row", F.explode("_bands").alias("band"))
-    ends = places.groupBy("band").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
-    shared = stage(places.join(ends, "band"))
-
-    # Every node is compared with both ends of its bands, never all with all.
-    pairs = shared.select("row", F.explode(F.array("low", "high")).alias("end")).where("row != end")
-    near = similar_pairs(pairs.select(F.least("row", "end").alias("a"), F.greatest("row", "end").alias("b")),
-                         marked, length, similarity)
+    sizes = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stage(places.join(sizes, "band"))
+
+    # An original shares its bands with most of its copies. Every node is compared with the
+    # node of that kind in each of its bands, and with the lowest one: never all with all.
+    weights = shared.groupBy("row").agg(F.sum("n").alias("weight"))
+    ends = shared.join(weights, "row").groupBy("band").agg(
+        F.max(F.struct("weight", "row"))["row"].alias("centre"), F.min("row").alias("low"))
+    shared = stage(shared.select("row", "band").join(ends, "band"))
+    signatures = marked.select("row", "_signature")
+    pairs = shared.select(F.col("row").alias("a"), F.explode(F.array("centre", "low")).alias("b")).where("a != b")
+    near = similar_pairs(pairs.distinct().join(signatures.toDF("a", "of_a"), "a").join(
+        signatures.toDF("b", "of_b"), "b"), marked, length, similarity)
     groups = components(near)
 
-    # What a band holds beside the group of its lowest node is compared with the rest of the band.
+    # What a band holds beside the group of its centre is compared with the rest of the band.
     part = groups.select(F.col("a").alias("row"), F.col("b").alias("part"))
-    low = groups.select(F.col("a").alias("low"), F.col("b").alias("low_part"))
-    within = shared.join(part, "row", "left").join(low, "low", "left").select(
-        "band", "row", "low", "high", F.coalesce("part", "row").alias("part"),
-        F.coalesce("low_part", "low").alias("low_part"))
-    inner = within.where("row != low and row != high")
-    apart = inner.where("part != low_part").select("band", F.col("row").alias("other"), F.col("part").alias("other_part"))
-    rest = inner.join(apart, "band").where("part != other_part").select(
-        F.least("row", "other").alias("a"), F.greatest("row", "other").alias("b"))
+    centre = groups.select(F.col("a").alias("centre"), F.col("b").alias("centre_part"))
+    within = shared.where("row != centre and row != low").join(part, "row", "left").join(
+        centre, "centre", "left").join(signatures, "row").select(
+            "band", F.col("row").alias("a"), F.col("_signature").alias("of_a"), F.coalesce("part", "row").alias("part"),
+            F.coalesce("centre_part", "centre").alias("centre_part"))
+    apart = within.where("part != centre_part").select(
+        "band", F.col("a").alias("b"), F.col("of_a").alias("of_b"), F.col("part").alias("other_part"))
+    rest = within.join(apart, "band").where("part != other_part")
     more = similar_pairs(rest, marked, length, similarity)
     if more.isEmpty():
         return groups
@@ -146,28 +173,9 @@ def confirmed_links(marked: DataFrame, members: DataFrame, length: int, similari
 
 
 def similar_pairs(pairs: DataFrame, marked: DataFrame, length: int, similarity: float) -> DataFrame:
-    """Pairs (a, b) whose signatures agree well enough and whose full sets are similar."""
-    signatures = marked.select("row", "_signature")
-    signed = pairs.distinct().join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
-
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sides = [np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, len(FACTORS))
-                     for c in ("of_a", "of_b")]
-            equal = ((sides[0] == sides[1]).mean(1) - 1 / 256) / (1 - 1 / 256)
-            yield batch.select(["a", "b"]).filter(pa.array(equal >= similarity - MARGIN))
-
-    candidates = stage(signed.mapInArrow(likely, "a long, b long"))
-    wanted = row_filter(candidates.select("a").union(candidates.select("b")))
-
-    def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch["row"].to_numpy()
-            batch = batch.filter(pa.array(wanted[rows_place(rows)]))
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(
-                [shingles(t.as_py(), length).tobytes() for t in batch["text"]], pa.binary())], ["row", "runs"])
-
-    sets = stage(marked.select("row", "text").mapInArrow(full, "row long, runs binary"))
+    """Pairs (a, b) whose signatures (of_a, of_b) agree well enough and whose full sets are similar."""
+    candidates = stage(pairs.where(signatures_agree("of_a", "of_b", similarity)).select("a", "b").distinct())
+    sets = stage(run_sets(candidates.select("a").union(candidates.select("b")), marked, length))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,15 +192,29 @@ def similar_pairs(pairs: DataFrame, marked: DataFrame, length: int, similarity:
                  .mapInArrow(confirm, "a long, b long"))
 
 
+def run_sets(rows: DataFrame, marked: DataFrame, length: int) -> DataFrame:
+    """The sorted runs of the given rows as bytes, and of few others that pass the filter."""
+    wanted = row_filter(rows)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(wanted[rows_place(batch["row"].to_numpy())]))
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(
+                [shingles(t.as_py(), length).tobytes() for t in batch["text"]], pa.binary())], ["row", "runs"])
+
+    return marked.select("row", "text").mapInArrow(build, "row long, runs binary")
+
+
 def rows_place(rows: np.ndarray) -> np.ndarray:
     """Where the filter of wanted rows keeps the flag of each row."""
-    return (rows.astype(np.int64) ^ rows.astype(np.int64) >> 33) & ((1 << FILTER_BITS) - 1)
+    return ((rows >> ROW_BITS) * SLICE_STEP + (rows & (1 << ROW_BITS) - 1)) % (1 << FILTER_BITS)
 
 
 def row_filter(rows: DataFrame) -> np.ndarray:
     """Flags of the rows that occur, as a filter of fixed size that may also pass others."""
     column = F.col(rows.columns[0])
-    place = column.bitwiseXOR(F.shiftright(column, 33)).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    place = (F.shiftright(column, ROW_BITS) * SLICE_STEP
+             + column.bitwiseAND(F.lit((1 << ROW_BITS) - 1))) % (1 << FILTER_BITS)
     words = rows.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits"))
     flags = np.zeros((1 << FILTER_BITS) // 32, "<u4")
