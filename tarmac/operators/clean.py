@@ -137,12 +137,13 @@ def current_airports(airports: DataFrame, country: str = "United States",
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.001, seed: int = 13) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
+    """Bernoulli sample of a file scan: each row kept with probability ``fraction``.
 
-    Spark's sampler is seeded per partition, so the same seed on the same
-    input (same files, same split) gives the same sample.
+    A hash of the seed, the file's name and the row's place in it decides, so
+    repeated rows are drawn on their own and the way files are split is no matter.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(draw, F.lit(10 ** 9)) < fraction * 10 ** 9)
 
 
 def monthly_counts(raw: DataFrame) -> DataFrame:

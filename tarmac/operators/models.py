@@ -8,7 +8,9 @@ the executors; only fitted parameters reach the driver.
 
 from __future__ import annotations
 
+import math
 import random
+from itertools import combinations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
@@ -156,9 +158,8 @@ def draw_trials(trials: int = 5, seed: int = 13) -> list[dict]:
     return out
 
 
-# Optimiser iterations of the linear part on sparse cells (it converges slowly
-# and carries little signal of its own, so a short run suffices).
-WIDE_ROUNDS = 25
+# Most optimiser iterations of the linear part on sparse cells.
+WIDE_ROUNDS = 100
 
 # Iteration budgets tried for the network; the one with the lowest validation
 # log loss is kept (early stopping on the validation split).
@@ -213,19 +214,29 @@ def wide_and_deep(train: DataFrame, validate: DataFrame, wide: list[str], deep:
 
 def linear_attributions(df: DataFrame, names: list[str], weights: list[float], intercept: float,
                         baseline: dict[str, float]) -> DataFrame:
-    """Exact Shapley attributions of a linear margin: weight times the gap to the baseline.
+    """Exact Shapley attributions of a logistic model's probability.
 
-    For a logistic model the attributions sum to the log-odds difference
-    between the row and the baseline input.
+    For each subset of the inputs, the probability with those inputs from the row
+    and the others from the baseline. An input's attribution is its mean effect
+    over all orders of adding inputs, so they sum to the gap between the row's
+    probability and the baseline's. Meant for a few inputs: ``2 ** n`` columns.
     """
-    margin = F.lit(intercept)
-    base_margin = intercept
-    attrs = {}
-    for n, w in zip(names, weights):
-        margin = margin + F.lit(w) * F.col(n)
-        base_margin += w * baseline[n]
-        attrs[f"attr_{n}"] = F.lit(w) * (F.col(n) - F.lit(baseline[n]))
-    import math
-    base_prob = 1.0 / (1.0 + math.exp(-base_margin))
-    return df.withColumns({"prob_ontime": F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)),
-                           "baseline_prob": F.lit(base_prob), **attrs})
+    every = range(len(names))
+
+    def probability(known: frozenset[int]):
+        margin = F.lit(float(intercept))
+        for i in every:
+            margin = margin + F.lit(weights[i]) * (F.col(names[i]) if i in known else F.lit(baseline[names[i]]))
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+    def attribution(i: int):
+        total = F.lit(0.0)
+        for size in range(len(names)):
+            share = math.factorial(size) * math.factorial(len(names) - size - 1) / math.factorial(len(names))
+            for others in combinations([k for k in every if k != i], size):
+                gain = probability(frozenset((*others, i))) - probability(frozenset(others))
+                total = total + F.lit(share) * gain
+        return total
+
+    return df.withColumns({"prob_ontime": probability(frozenset(every)), "baseline_prob": probability(frozenset()),
+                           **{f"attr_{n}": attribution(i) for i, n in enumerate(names)}})

@@ -20,12 +20,11 @@ from tarmac.operators.splits import holdout_flag, join_train_days
 from tarmac.plans.inputs import utc_flights
 from tarmac.plans.training import (basic_examples_job, full_examples_frame, window_examples_job)
 from tarmac.session import table_path
-from tarmac.sources.tables import read_input, replace_table
+from tarmac.sources.tables import path_exists, read_input, replace_table
 
 BASE_FEATURES = ["dep_delay", "taxi_out", "distance"]
-# Boosting rounds of a tuning trial and of the refitted best setting.
-TRIAL_ROUNDS = 10
-FULL_ROUNDS = 30
+# Boosting rounds of every tuning trial, of the refitted best setting and of the candidate model.
+FULL_ROUNDS = 40
 DENSE_FEATURES = ["dep_delay", "taxi_out", "distance", "dep_airport_lat", "dep_airport_lon",
                   "arr_airport_lat", "arr_airport_lon"]
 WIDE_FEATURES = ["hour_bucket_text", "is_weekday_text", "carrier", "dep_cell", "arr_cell", "route"]
@@ -101,12 +100,10 @@ def response_curve_job(spark: SparkSession, data_dir: str, taxi_out: float | Non
 
 
 def explain_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-row attributions of the logistic model's log-odds relative to the training medians.
+    """Per-row attributions of the on-time probability relative to the training medians.
 
-    For a linear margin the Shapley value of a feature is exactly its weight
-    times its gap to the baseline, so no sampling is needed; the
-    attributions of a row sum to the log-odds gap between the row and the
-    baseline input.
+    The attributions of a row sum to the gap between its probability and the
+    baseline's. With three features they are exact, not sampled.
     """
     model, train, evaluation = fit_logistic(spark, data_dir, False, "explain")
     names, weights, intercept = ml.logistic_weights(model)
@@ -143,9 +140,8 @@ def tune_boosted_trees_job(spark: SparkSession, data_dir: str, trials: int = 5,
     cats = ["origin", "dest"]
     rows = []
     for t in ml.draw_trials(trials, seed):
-        # Trials compare settings with short boosting runs; the chosen one is refitted in full.
         pipe = ml.boosted_trees_pipeline(BASE_FEATURES, cats, max_depth=t["max_depth"],
-                                         max_iter=TRIAL_ROUNDS, step_size=t["learn_rate"],
+                                         max_iter=FULL_ROUNDS, step_size=t["learn_rate"],
                                          subsample=t["subsample"], seed=seed)
         loss = ml.log_loss(ml.predict(pipe.fit(train), valid))
         rows.append((t["trial"], t["max_depth"], t["learn_rate"], t["subsample"], loss))
@@ -200,9 +196,9 @@ def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted and saved first.
     """
     path = _model_path(spark, data_dir, "wide_and_deep")
-    try:
+    if path_exists(spark, path):
         model = PipelineModel.load(path)
-    except Exception:
+    else:
         model, _ = fit_wide_and_deep(spark, data_dir, "requests")
         model = ml.save_and_load(model, path)
     req = request_features(read_input(spark, data_dir, "prediction_requests"))
@@ -212,10 +208,10 @@ def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Preprocessing stored inside the model: UTC calendar features, hour bucket and crosses.
 CALENDAR_TRANSFORM = """
 SELECT *,
-  CASE WHEN dow IS NULL THEN NULL WHEN dow BETWEEN 2 AND 6 THEN 'weekday' ELSE 'weekend' END AS day_type,
-  concat(hour_bucket, '_', CASE WHEN dow BETWEEN 2 AND 6 THEN 'weekday' ELSE 'weekend' END) AS hour_day,
+  CASE WHEN dow BETWEEN 2 AND 6 THEN 'weekday' WHEN dow IS NOT NULL THEN 'weekend' END AS day_type,
+  concat(hour_bucket, '_', CASE WHEN dow BETWEEN 2 AND 6 THEN 'weekday' WHEN dow IS NOT NULL THEN 'weekend' END) AS hour_day,
   concat(hour_bucket, '_', origin) AS hour_origin,
-  concat(CASE WHEN dow BETWEEN 2 AND 6 THEN 'weekday' ELSE 'weekend' END, '_', origin) AS day_origin
+  concat(CASE WHEN dow BETWEEN 2 AND 6 THEN 'weekday' WHEN dow IS NOT NULL THEN 'weekend' END, '_', origin) AS day_origin
 FROM (
   SELECT *, hour(dep_time) AS dep_hour, dayofweek(dep_time) AS dow,
     cast((CASE WHEN hour(dep_time) IS NULL THEN NULL ELSE
@@ -250,12 +246,14 @@ def select_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = ex.where(F.col("data_split") == "VALIDATE")
     test = ex.where(F.col("data_split") == "TEST")
     cats = ["carrier", "origin", "dest"]
+    # The network needs rows to stop by; VALIDATE must stay unseen by every candidate.
+    stop = F.pmod(F.xxhash64(*DENSE_FEATURES, "origin", "dest", "dep_hour"), F.lit(5)) == 0
     candidates = {
         "logistic": ml.logistic_pipeline(DENSE_FEATURES + ["dep_hour", "is_weekday"], cats,
                                          impute=True).fit(train),
         "boosted_trees": ml.boosted_trees_pipeline(
             DENSE_FEATURES + ["dep_hour", "is_weekday"], cats, max_iter=FULL_ROUNDS).fit(train),
-        "wide_and_deep": ml.wide_and_deep(train, valid, WIDE_FEATURES, DENSE_FEATURES),
+        "wide_and_deep": ml.wide_and_deep(train.where(~stop), train.where(stop), WIDE_FEATURES, DENSE_FEATURES),
     }
     losses = {k: ml.log_loss(ml.predict(m, valid)) for k, m in candidates.items()}
     best = min(losses, key=lambda k: (losses[k], k))

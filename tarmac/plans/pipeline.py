@@ -104,9 +104,8 @@ def sample_flights_job(spark: SparkSession, data_dir: str, fraction: float = 0.0
                        seed: int = 13) -> DataFrame:
     """A repeatable Bernoulli sample of typed flights.
 
-    The sample is drawn on the file scan itself, whose splits depend only on
-    the files, so the same seed on the same files gives the same rows on any
-    cluster size.
+    Each row is drawn by a hash of its file and its place there, so the same
+    seed on the same files gives the same rows however the files are split.
     """
     prepare(spark)
     raw = read_input(spark, data_dir, "flight_records")
@@ -159,5 +158,5 @@ def route_events_job(spark: SparkSession, data_dir: str, jitter: str = "none") -
                         F.date_format("event_time", ev.JSON_TIME_FORMAT).alias("event_timestamp"),
                         F.col("event_data").alias("payload"), "notify_time")
     path = table_path(spark, "channels", data_dir)
-    msgs.write.mode("overwrite").partitionBy("channel").parquet(path)
+    msgs.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("channel").parquet(path)
     return spark.read.parquet(path).select("channel", "event_timestamp", "payload", "notify_time")

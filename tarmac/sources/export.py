@@ -57,6 +57,6 @@ def write_splits(df: DataFrame, path: str, split_col: str = "data_split",
     all_path = f"{path}/ALL"
     df.write.mode("overwrite").option("header", "true").csv(all_path)
     stored = spark.read.schema(df.schema).option("header", "true").csv(all_path)
-    (stored.write.mode("overwrite").option("header", "true").partitionBy(split_col)
-     .csv(f"{path}/splits"))
+    (stored.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("header", "true").partitionBy(split_col).csv(f"{path}/splits"))
     return stored

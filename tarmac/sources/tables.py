@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.session import table_path
@@ -48,13 +49,24 @@ def replace_table(df: DataFrame, spark: SparkSession, name: str,
     stored data rather than recomputing the plan.
     """
     path = table_path(spark, name, data_dir)
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     return spark.read.format(fmt).load(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists; any other fault of the storage is an error."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as fault:
+        if fault.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 def append_table(df: DataFrame, spark: SparkSession, name: str,
                  data_dir: str | None = None) -> DataFrame:
     """Append ``df`` to the named table, creating it when needed."""

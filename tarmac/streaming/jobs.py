@@ -38,18 +38,41 @@ def archive_path(spark: SparkSession, data_dir: str) -> str:
 
 
 def archive_event_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream messages in, parse them, drop bad ones, and append each message once to the
-    events archive (a file sink, which commits each batch exactly once)."""
+    """Stream messages in, parse them, drop bad ones, and add each message once to the
+    events archive, however late its file lands."""
     prepare(spark)
-    # Copies are dropped on the raw messages first; that shuffle spreads the
-    # JSON parsing over all partitions.  Unparsable messages are dropped after.
-    events = parse_messages(deduplicate(stream_input(spark, data_dir, "event_messages")))
     path = archive_path(spark, data_dir)
-    writer = (events.writeStream.format("parquet").option("path", path)
-              .option("checkpointLocation", checkpoint_path(spark, "events_archive", data_dir))
-              .outputMode("append"))
+    messages = stream_input(spark, data_dir, "event_messages")
+    writer = (messages.writeStream.foreachBatch(_archive_writer(path))
+              .option("checkpointLocation", checkpoint_path(spark, "events_archive", data_dir)))
     run_available(writer, "events_archive")
-    return spark.read.parquet(path).select(*EVENT_COLUMNS)
+    return read_archive(spark, path).select(*EVENT_COLUMNS)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """All archived events, with the batch that added them and their publish date."""
+    columns = parse_messages(spark.createDataFrame(
+        [], "msg_id long, publish_time timestamp, body string")).schema
+    return spark.read.schema(columns.add("batch_id", "long").add("publish_date", "date")).parquet(path)
+
+
+def _archive_writer(path: str):
+    """Write a batch's new messages to a folder of its own, which a repeated batch replaces.
+
+    A copy of a message repeats its publish time, so only the archive's
+    partitions of the same dates can hold it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        events = parse_messages(batch.dropDuplicates(["msg_id"])).withColumn(
+            "publish_date", F.to_date("publish_time"))
+        if batch_id:
+            dates = [r[0] for r in batch.select(F.to_date("publish_time")).distinct().collect()]
+            held = read_archive(batch.sparkSession, path).where(
+                F.col("publish_date").isin(dates) & (F.col("batch_id") < batch_id))
+            events = events.join(held.select("msg_id"), "msg_id", "left_anti")
+        (events.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("publish_date").parquet(f"{path}/batch_id={batch_id}"))
+    return write
 
 
 def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,11 +36,10 @@ def test_logistic_beats_constant_and_reloads(spark, mid_dir):
     assert abs(1 / (1 + math.exp(-margin)) - r["prob_ontime"]) < 1e-6
 
 
-def test_attributions_sum_to_log_odds_gap(spark, small_dir):
+def test_attributions_sum_to_probability_gap(spark, small_dir):
     out = modeling.explain_predictions_job(spark, small_dir).limit(20).collect()
     for r in out:
-        gap = math.log(r["prob_ontime"] / (1 - r["prob_ontime"])) - math.log(
-            r["baseline_prob"] / (1 - r["baseline_prob"]))
+        gap = r["prob_ontime"] - r["baseline_prob"]
         total = r["attr_dep_delay"] + r["attr_taxi_out"] + r["attr_distance"]
         assert abs(gap - total) < 1e-6
 
