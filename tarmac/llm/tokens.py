@@ -4,21 +4,23 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
-
 SPACE = r"\t-\r \x85\xa0  -     　"
 LETTER = r"A-Za-zÀ-ÖØ-öø-ſ"
 SIGN = r"!-&(-/:-@\[-`{-~"
 #: Pieces that a byte-level tokenizer with the usual word pattern never merges across.
 PIECE = re.compile(f" ?[{LETTER}]+(?=[{SPACE}{SIGN}]|$)|[{SIGN}]+(?=[{SPACE}{LETTER}]|$)"
                    f"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+WORD = re.compile(f" ?[{LETTER}]+")
 WORD_END = re.compile(f"[^{SPACE}](?=[{SPACE}])")
 SECTION_CHARS = 1_000_000
 KEPT_WORDS = 700_000
 KEPT_CHARS = 60
+#: Byte-level vocabularies write bytes without a visible sign as the letters from U+0100 on.
+BYTE_SIGNS = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def default_tokenizer() -> str:
@@ -26,6 +28,31 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class WordIds(dict):
+    """The ids of each word as little-endian unsigned 32-bit integers, found when first needed."""
+
+    def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        if WORD.fullmatch(word):  # one word for the tokenizer too: only its merges are needed
+            ids = [t.id for t in self.merge(word.encode().decode("latin-1").translate(BYTE_SIGNS))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        found = array("I", ids).tobytes()
+        if len(word) <= KEPT_CHARS:
+            if len(self) >= KEPT_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class TextEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct word once.
 
@@ -36,32 +63,12 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.words = WordIds(path)
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for a null text."""
-        return b"".join(self._section(s) for s in sections(text or ""))
-
-    def _section(self, text: str) -> bytes:
-        words = PIECE.findall(text)
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > KEPT_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(
-                    new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        ids = b"".join(map(self.known.__getitem__, words))
-        for word in new:
-            if len(word) > KEPT_CHARS:
-                del self.known[word]
-        return ids
+        found = self.words.__getitem__
+        return b"".join(b"".join(map(found, PIECE.findall(s))) for s in sections(text or ""))
 
 
 def sections(text: str) -> Iterator[str]:
