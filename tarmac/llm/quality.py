@@ -8,27 +8,31 @@ text, which also judges texts on which the labellers are silent.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stage
 
-#: The scorer learns from about so many documents, dealt by a hash of their ids.
-SAMPLE_DOCUMENTS = 12_000
+#: The driver fits the scorer to about so many documents, dealt by a hash of their ids.
+SAMPLE_DOCUMENTS = 4_000
 FEATURES = 512
-ROUNDS = 200
+ROUNDS, STEPS = 200, 12
 KEPT_WORDS = 500_000
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = bytes(range(65, 91))
 NOT_LETTERS = bytes(b for b in range(128) if not chr(b).isalpha())
+#: Letters become a or A, digits 0; bytes beyond ASCII are mostly lower-case letters.
+KINDS = bytes(ord("a") if b > 127 or 97 <= b < 123 else ord("A") if 65 <= b < 91 else
+              ord("0") if 48 <= b < 58 else b for b in range(256))
+CHARACTERS, REPEAT = frozenset(b"aA0"), re.compile(rb"(.)\1+", re.DOTALL)
 BAD, SILENT, GOOD = 0, 1, 2
 
 #: Each labeller judges one share: bad above the first bound, good below the second.
@@ -46,25 +50,26 @@ VOTES = np.array([3 ** k for k in range(len(LABELLERS))])
 
 
 class ShapeCodes(dict):
-    """The feature of each word's shape (runs of letters, digits and signs), and two flags."""
+    """The feature of each word's shape (runs of letters, digits and signs) and two flags, below a code of the word."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) > KEPT_WORDS:
             self.clear()
-        shape, last = [], ""
-        for c in word.decode("utf-8", "replace"):
-            kind = "0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c
-            if kind != last:
-                shape.append(kind)
-            last = kind
-        text = "".join(shape[:12])
-        spoken = any(k in "0Aa" for k in text)
+        text = REPEAT.sub(rb"\1", word.translate(KINDS))[:12]
+        spoken = not CHARACTERS.isdisjoint(text)
         mixed = spoken and len(word.translate(None, SYMBOLS)) < len(word)
-        feature = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) % (FEATURES - 24)
-        code = self[word] = 4 * feature + 2 * mixed + (not spoken)
+        feature = xxhash.xxh3_64_intdigest(text) % (FEATURES - 24)
+        own = xxhash.xxh3_64_intdigest(word) >> 12
+        code = self[word] = own << 11 | feature << 2 | mixed << 1 | (not spoken)
         return code
 
 
+@lru_cache(maxsize=1)
+def shape_codes() -> ShapeCodes:
+    """One table for all tasks of a Python worker."""
+    return ShapeCodes()
+
+
 def traits(text: str | None, codes: ShapeCodes) -> tuple[int, np.ndarray]:
     """The labellers' votes as one number, and the features of a text.
 
@@ -76,11 +81,11 @@ def traits(text: str | None, codes: ShapeCodes) -> tuple[int, np.ndarray]:
     if not words:
         return int(VOTES.sum() * SILENT), features
     shapes = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-    features[:FEATURES - 24] = np.sqrt(np.bincount(shapes >> 2, minlength=FEATURES - 24) / len(words))
+    features[:FEATURES - 24] = np.sqrt(np.bincount(shapes >> 2 & 511, minlength=FEATURES - 24) / len(words))
     letters = len(data.translate(None, NOT_LETTERS))
     capitals = len(data) - len(data.translate(None, CAPITALS))
-    again = 1 - len(set(words)) / len(words)
-    same = sum(map(bytes.__eq__, words, words[1:])) / len(words)
+    again = 1 - len(np.unique(shapes)) / len(words)
+    same = np.count_nonzero(shapes[1:] == shapes[:-1]) / len(words)
     shares = np.array([
         (len(data) - len(data.translate(None, SYMBOLS))) / len(words), data.count(b"!") / len(words),
         capitals / max(1, letters), again if len(words) >= 30 else 0.6, same, (shapes & 1).mean(),
@@ -117,23 +122,19 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def learn_quality(docs: DataFrame) -> np.ndarray:
     """Weights of the scorer, the last being its constant, from doc_id and text alone.
 
-    The votes of all documents are counted by set, at most ``3 ** len(LABELLERS)``
-    rows. An empty table gives a scorer that finds every text good.
+    Labellers and scorer are fitted to about ``SAMPLE_DOCUMENTS`` documents. An
+    empty table, or one of equally good texts, gives a scorer that accepts all.
     """
-    kinds = "votes long, features array<double>"
-
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = ShapeCodes()
         for batch in batches:
-            found = [traits(t.as_py(), codes) for t in batch["text"]]
+            found = [traits(t.as_py(), shape_codes()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([
                 pa.array([v for v, _ in found], pa.int64()),
-                pa.array([list(f) if s else None for (_, f), s in zip(found, batch["taught"].to_pylist())],
-                         pa.list_(pa.float64()))], ["votes", "features"])
+                pa.array([list(f) for _, f in found], pa.list_(pa.float64()))], ["votes", "features"])
 
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    taught = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
-    found = stage(docs.select("text", taught.alias("taught")).mapInArrow(vote, kinds))
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    found = stage(sample.select("text").mapInArrow(vote, "votes long, features array<double>"))
     counts = found.groupBy("votes").count().orderBy("votes").collect()
     if not counts:
         return np.append(np.zeros(FEATURES), 10.0)
@@ -141,13 +142,20 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
     good = estimate_labels(sets[:, None] // VOTES % 3, np.array([r["count"] for r in counts], float))
     if good.min() > 0.5 or good.max() < 0.5:
         return np.append(np.zeros(FEATURES), 10.0)  # no two kinds of texts to tell apart
-    labels = docs.sparkSession.createDataFrame(
-        [(int(v), k, float(p)) for v, g in zip(sets, good) for k, p in ((1.0, g), (0.0, 1 - g))],
-        "votes long, label double, weight double")
-    rows = found.where("features is not null").join(F.broadcast(labels), "votes").select(
-        array_to_vector("features").alias("features"), "label", "weight")
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=60).fit(rows)
-    return np.append(model.coefficients.toArray(), model.intercept)
+    sample = found.toPandas()
+    return fit_scorer(np.array(sample["features"].tolist(), float).reshape(-1, FEATURES),
+                      good[np.searchsorted(sets, sample["votes"])])
+
+
+def fit_scorer(features: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Logistic regression on likelihoods instead of labels, by Newton steps."""
+    rows = np.hstack([features, np.ones((len(features), 1))])
+    weights, keep = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 0.01)
+    for _ in range(STEPS):
+        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -50, 50)))
+        slope = rows.T @ (chance - good) + keep * weights
+        weights -= np.linalg.solve((rows.T * (chance * (1 - chance) + 1e-6)) @ rows + np.diag(keep), slope)
+    return weights
 
 
 def quality_of(spark, weights: np.ndarray) -> Callable[[str], Column]:
@@ -156,8 +164,7 @@ def quality_of(spark, weights: np.ndarray) -> Callable[[str], Column]:
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        codes = ShapeCodes()
-        found = np.array([traits(t, codes)[1] @ shared.value[:-1] for t in texts], float)
+        found = np.array([traits(t, shape_codes())[1] @ shared.value[:-1] for t in texts], float)
         return pd.Series(1 / (1 + np.exp(-np.clip(found + shared.value[-1], -50, 50))))
 
     return score
