@@ -21,6 +21,8 @@ from tarmac.llm.storage import ROW_BITS, stage, stage_rows
 BANDS, BAND_HASHES = 24, 5
 #: A signature keeps 4 bits of each hash function's minimum, 16 to a number.
 SIGNATURE = BANDS * BAND_HASHES // 16 + 1
+#: After the minima come so many numbers of parity bits, then the size of the set.
+PARITY = 16
 #: Pairs whose estimated similarity is so far below the wanted one aren't compared in full.
 MARGIN = 0.16
 BLOCK = 4096
@@ -72,22 +74,36 @@ def band_codes(least: np.ndarray) -> np.ndarray:
     return codes.view(np.int64)
 
 
-def signature(least: np.ndarray) -> np.ndarray:
-    """The lowest 4 bits of each minimum, packed into 64-bit numbers."""
+def signature(least: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The lowest 4 bits of each minimum, the parity bits and the size of a set, as 64-bit numbers.
+
+    Each run flips one parity bit. Runs that two sets share flip the same bits, so
+    the sets differ in at least as many runs as their parity bits do.
+    """
     parts = np.zeros((SIGNATURE, 16), np.uint64)
     parts.reshape(-1)[:len(least)] = least & np.uint32(15)
-    return np.bitwise_or.reduce(parts << np.arange(0, 64, 4, dtype=np.uint64), axis=1).view(np.int64)
+    odd = np.bincount((runs & np.uint64(PARITY * 64 - 1)).astype(np.int64), minlength=PARITY * 64) & 1
+    return np.concatenate([
+        np.bitwise_or.reduce(parts << np.arange(0, 64, 4, dtype=np.uint64), axis=1).view(np.int64),
+        np.packbits(odd.astype(np.uint8)).view(np.int64), [len(runs)]])
 
 
 def signatures_agree(a: str, b: str, similarity: float) -> Column:
-    """Whether two signature columns differ in few enough places for similar sets."""
+    """Whether two signature columns differ in few enough places for similar sets.
+
+    The minima estimate the similarity. The parity bits bound it, and so part the
+    many copies of one text that differ from each other a little too much.
+    """
     differ = F.lit(0)
     for k in range(SIGNATURE):
         bits = F.col(a)[k].bitwiseXOR(F.col(b)[k])
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
         bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
         differ = differ + F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-    return differ <= (1 - similarity + MARGIN) * 15 / 16 * BANDS * BAND_HASHES
+    odd = sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SIGNATURE, SIGNATURE + PARITY)), F.lit(0))
+    both = F.col(a)[SIGNATURE + PARITY] + F.col(b)[SIGNATURE + PARITY]
+    return ((differ <= (1 - similarity + MARGIN) * 15 / 16 * BANDS * BAND_HASHES)
+            & (odd <= both * ((1 - similarity) / (1 + similarity)) + 1e-6))
 
 
 def fingerprint(docs: DataFrame, length: int) -> DataFrame:
@@ -103,7 +119,7 @@ def fingerprint(docs: DataFrame, length: int) -> DataFrame:
                 least = minima(runs)
                 sizes.append(len(runs))
                 sets.append(xxhash.xxh3_128_digest(runs.tobytes()) if len(runs) else None)
-                signatures.append(signature(least))
+                signatures.append(signature(least, runs))
                 bands.append(band_codes(least))
             yield pa.RecordBatch.from_arrays([
                 *batch.columns, pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
@@ -159,10 +175,13 @@ def confirmed_links(marked: DataFrame, members: DataFrame, length: int, similari
     # What a band holds beside the group of its centre is compared with the rest of the band.
     part = groups.select(F.col("a").alias("row"), F.col("b").alias("part"))
     centre = groups.select(F.col("a").alias("centre"), F.col("b").alias("centre_part"))
-    within = shared.where("row != centre and row != low").join(part, "row", "left").join(
-        centre, "centre", "left").join(signatures, "row").select(
-            "band", F.col("row").alias("a"), F.col("_signature").alias("of_a"), F.coalesce("part", "row").alias("part"),
-            F.coalesce("centre_part", "centre").alias("centre_part"))
+    placed = stage(shared.where("row != centre and row != low").join(part, "row", "left").join(
+        centre, "centre", "left").select(
+            "band", "row", F.coalesce("part", "row").alias("part"),
+            F.coalesce("centre_part", "centre").alias("centre_part")))
+    mixed_bands = placed.where("part != centre_part").select("band").distinct()
+    within = placed.join(mixed_bands, "band").join(signatures, "row").select(
+        "band", F.col("row").alias("a"), F.col("_signature").alias("of_a"), "part", "centre_part")
     apart = within.where("part != centre_part").select(
         "band", F.col("a").alias("b"), F.col("of_a").alias("of_b"), F.col("part").alias("other_part"))
     rest = within.join(apart, "band").where("part != other_part")

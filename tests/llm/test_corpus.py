@@ -110,6 +110,22 @@ def test_near_duplicates_match_brute_force(docs):
         assert found[k] == min(near, default=k)
 
 
+def test_copies_with_ever_more_changes_match_brute_force(spark):
+    draw, texts = np.random.default_rng(7), []
+    for k in range(120):  # copies of one text, some of them copied again with further changes
+        words = (texts[draw.integers(len(texts))] if k % 3 == 2 else sentence(2, 150)).split()
+        for at in draw.integers(0, 150, draw.integers(0, 9)):
+            words[at] = f"new{draw.integers(1000)}"
+        texts.append(" ".join(words))
+    sets = [set(near_duplicates.shingles(t, 4).tolist()) for t in texts]
+    first = list(range(len(texts)))
+    for _ in texts:
+        first = [min(first[j] for j, s in enumerate(sets) if 100 * len(own & s) >= 80 * len(own | s)) for own in sets]
+    found = near_duplicates.find_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4)
+    assert {r.doc_id: r["first"]["doc_id"] for r in found.collect()} == dict(enumerate(first))
+    assert len(set(first)) > 5
+
+
 def test_archives_return_payloads_and_revisits(spark):
     page = "<p>é" + "x" * 2000
     rows = [(1, "http://a.org/x y", page), (2, "http://a.org/", page), (3, None, "short"), (4, "u", "short"),
