@@ -180,12 +180,17 @@ def sweep_thresholds(fine: bool = False) -> tuple:
 
 
 def confusion_sweep(scored: DataFrame, thresholds=SWEEP_DEFAULT) -> DataFrame:
-    """Confusion counts (strict p > t) and row fractions, one row per threshold."""
-    per_p = scored.groupBy("p").agg(F.count_if(F.col("y") > 0.5).alias("n1"),
-                                    F.count_if(F.col("y") <= 0.5).alias("n0"))
-    t = F.explode(F.array(*[F.lit(float(x)) for x in thresholds])).alias("thresh")
-    above = F.col("p") > F.col("thresh")
-    s = (per_p.select("*", t).groupBy("thresh")
+    """Confusion counts (strict p > t) and row fractions, one row per threshold.
+
+    Rows are first counted by how many thresholds they exceed, so only one row
+    per interval between thresholds is compared with each of them.
+    """
+    cuts = F.array(*[F.lit(x) for x in sorted({float(x) for x in thresholds})])
+    exceeded = F.when(F.col("p").isNotNull(), F.size(F.filter(cuts, lambda t: F.col("p") > t)))
+    intervals = scored.groupBy(exceeded.alias("exceeded")).agg(
+        F.count_if(F.col("y") > 0.5).alias("n1"), F.count_if(F.col("y") <= 0.5).alias("n0"))
+    above = F.col("exceeded") > F.col("at")
+    s = (intervals.select("*", F.posexplode(cuts).alias("at", "thresh")).groupBy("thresh")
          .agg(F.sum(F.when(above, F.col("n1")).otherwise(0)).alias("a"),
               F.sum(F.when(~above, F.col("n1")).otherwise(0)).alias("b"),
               F.sum(F.when(above, F.col("n0")).otherwise(0)).alias("c"),

@@ -38,14 +38,14 @@ aggregate(
 
 
 def polygon_cells(polygons: DataFrame, cell_deg: float = 1.0) -> DataFrame:
-    """Each zone polygon repeated once per grid cell its bounding box touches."""
+    """The grid cells that each zone polygon's bounding box touches, by zone id."""
     c = F.lit(cell_deg)
     return (polygons
             .withColumn("_cy", F.explode(F.sequence(
                 F.floor(F.array_min("vertex_lats") / c), F.floor(F.array_max("vertex_lats") / c))))
             .withColumn("_cx", F.explode(F.sequence(
                 F.floor(F.array_min("vertex_lons") / c), F.floor(F.array_max("vertex_lons") / c))))
-            .select("_cy", "_cx", "zone_id", "tz_name", "vertex_lats", "vertex_lons"))
+            .select("_cy", "_cx", "zone_id"))
 
 
 def assign_timezone(points: DataFrame, polygons: DataFrame, key: str,
@@ -62,8 +62,10 @@ def assign_timezone(points: DataFrame, polygons: DataFrame, key: str,
                .where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
                .withColumn("_cy", F.floor(F.col(lat) / c))
                .withColumn("_cx", F.floor(F.col(lon) / c)))
+    # Only ids repeat per cell; each shape, with all its vertices, is sent once.
     cells = broadcast_if_small(polygon_cells(polygons, cell_deg))
-    hits = (located.join(cells, ["_cy", "_cx"])
+    shapes = broadcast_if_small(polygons.select("zone_id", "tz_name", "vertex_lats", "vertex_lons"))
+    hits = (located.join(cells, ["_cy", "_cx"]).join(shapes, "zone_id")
             .where(F.expr(_POINT_IN_POLYGON.format(lat=f"`{lat}`", lon=f"`{lon}`")))
             .groupBy(key)
             .agg(F.min_by("tz_name", "zone_id").alias("tz_name")))

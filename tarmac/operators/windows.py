@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.columns import epoch_seconds
 
+#: Over how many buckets of its key a row without an order may fall.
+UNORDERED_BUCKETS = 4096
+
 
 def range_window_means(df: DataFrame, keys: list[str], order: str, values: dict[str, F.Column],
                        lo: int, hi: int, bucket: int) -> DataFrame:
@@ -33,11 +36,13 @@ def range_window_means(df: DataFrame, keys: list[str], order: str, values: dict[
     names = list(values)
     vcols = {f"_v{i}": expr for i, expr in enumerate(values.values())}
     base = df.withColumns({"_o": F.col(order).cast("bigint"), **vcols})
-    own_b = F.floor(F.col("_o") / F.lit(bucket))
+    # Rows without an order see nothing, so any bucket will do: a hash spreads them.
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(UNORDERED_BUCKETS))
+    own_b = F.coalesce(F.floor(F.col("_o") / F.lit(bucket)), spread)
     # A row at s is seen by rows at t with t + lo <= s <= t + hi, i.e. t in [s - hi, s - lo].
     first_b = F.floor((F.col("_o") - F.lit(hi)) / F.lit(bucket))
     last_b = F.floor((F.col("_o") - F.lit(lo)) / F.lit(bucket))
-    buckets = F.when(F.col("_o").isNull(), F.array(F.lit(None).cast("bigint"))).otherwise(
+    buckets = F.when(F.col("_o").isNull(), F.array(own_b)).otherwise(
         F.array_union(F.array(own_b), F.sequence(first_b, last_b)))
     # One pass: each row is expanded to its own bucket plus the buckets that can see it.
     # Copies outside the own bucket carry only the keys, the order and the values.
