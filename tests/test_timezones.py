@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,14 @@ def test_zone_lookup_on_real_tables(spark, small_dir):
     zones = airport_zones(spark, small_dir)
     assert zones.count() == airports(spark, small_dir).count()
     assert zones.where(F.col("latitude").isNull() & F.col("tz_name").isNotNull()).count() == 0
+
+
+def test_zone_shape_with_many_corners_over_many_cells(spark):
+    turns = [2 * math.pi * k / 5000 for k in range(5000)]
+    ring = (1, "Etc/UTC", [20 * math.sin(a) for a in turns], [20 * math.cos(a) for a in turns])
+    zones = spark.createDataFrame([ring], "zone_id long, tz_name string, vertex_lats array<double>, "
+                                           "vertex_lons array<double>")
+    points = spark.createDataFrame([(1, 0.5, 0.5), (2, 13.0, 14.0), (3, 15.0, 15.0), (4, None, 1.0)],
+                                   "id long, latitude double, longitude double")
+    found = {r.id: r.tz_name for r in assign_timezone(points, zones, "id").collect()}
+    assert found == {1: "Etc/UTC", 2: "Etc/UTC", 3: None, 4: None}

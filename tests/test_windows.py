@@ -69,3 +69,11 @@ def test_leading_slot_window_skips_zero(spark):
 
 def test_trailing_slot_window(spark):
     assert _slot_case(spark, "trailing") == [10.0, 10.0, 15.0, 40.0]
+
+
+def test_rows_without_a_time_are_kept_and_see_nothing(spark):
+    rows = [("A", None, 5.0)] * 3 + [("A", 10, 1.0), ("A", 12, 3.0), ("B", None, None)]
+    df = spark.createDataFrame(rows, "k string, t long, v double")
+    out = range_window_means(df, ["k"], "t", {"m": F.col("v")}, -5, -1, 5)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(
+        [(*r, 1.0 if r[1] == 12 else None) for r in rows], key=str)
