@@ -75,3 +75,10 @@ def test_attributions_of_one_input_are_its_whole_effect(spark):
     rows = spark.createDataFrame([(2.0, 1.0)], "a double, b double")
     found = linear_attributions(rows, ["a", "b"], [1.0, 3.0], 0.0, {"a": 0.0, "b": 1.0}).first()
     assert found.attr_b == 0 and abs(found.attr_a - (found.prob_ontime - found.baseline_prob)) < 1e-12
+
+
+def test_month_load_writes_few_files(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 16).select(F.lit("2018").alias("year"), (F.col("id") % 3 + 1).cast("string").alias("month"))
+    write_months(rows, f"{tmp_path}/raw")
+    assert month_counts(spark, f"{tmp_path}/raw", [201801]).first().num_rows == 1334
+    assert len(list((tmp_path / "raw" / "ym=201801").glob("*.parquet"))) == 1
