@@ -25,12 +25,12 @@ def flag_true(c) -> F.Column:
     return F.coalesce(F.trim(F.col(c)) == "1.00", F.lit(False))
 
 
-def canonical_flights(raw: DataFrame) -> DataFrame:
+def canonical_flights(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The 19-column typed flights table from raw records.
 
     Picks and renames columns, pads clocks to four digits, reads numbers from
     trimmed text and sets the two flags true only for '1.00'.  Blank text
-    becomes NULL everywhere.  Repeated rows are kept.
+    becomes NULL everywhere.  Repeated rows are kept, as are ``extra`` columns.
     """
     cols = {
         "fl_date": F.col("fl_date"),
@@ -47,7 +47,7 @@ def canonical_flights(raw: DataFrame) -> DataFrame:
     cols["cancelled"] = flag_true("cancelled")
     cols["diverted"] = flag_true("diverted")
     cols["distance"] = text_to_double("distance")
-    return raw.select(*[v.alias(k) for k, v in cols.items()])
+    return raw.select(*[v.alias(k) for k, v in cols.items()], *extra)
 
 
 def normal_operations(df: DataFrame) -> DataFrame:
@@ -89,6 +89,33 @@ def format_airports(airports: DataFrame) -> DataFrame:
     return airports.select(*out)
 
 
+def airport_versions_by_date(raw: DataFrame, airports: DataFrame) -> DataFrame:
+    """Raw flights with the version of both airports in force on their date.
+
+    ``airports`` has real dates. Of several versions in force the latest started wins, then the
+    largest id; where none is, the version and its coordinates are NULL. Versions are
+    gathered per airport first, so the join neither loses nor repeats a flight.
+    """
+    versions = airports.where(F.col("airport_start_date").isNotNull()).groupBy("airport_id").agg(
+        F.collect_list(F.struct("airport_start_date", "airport_seq_id", "airport_thru_date",
+                                "latitude", "longitude")).alias("versions"))
+
+    def in_force(versions: F.Column) -> F.Column:
+        return F.array_max(F.filter(versions, lambda v: (v["airport_start_date"] <= F.col("fl_date")) & (
+            v["airport_thru_date"].isNull() | (v["airport_thru_date"] >= F.col("fl_date")))))
+
+    for end in ("origin", "dest"):
+        ids = versions.select(F.col("airport_id").alias(f"_{end}_id"), F.col("versions").alias(f"_{end}_versions"))
+        raw = raw.join(ids, F.trim(f"{end}_airport_id").try_cast("bigint") == F.col(f"_{end}_id"), "left")
+    found = raw.withColumns({"_dep": in_force(F.col("_origin_versions")), "_arr": in_force(F.col("_dest_versions"))})
+    return found.select(
+        "fl_date", "reporting_airline", "flight_number_reporting_airline", "origin", "dest",
+        "origin_airport_seq_id", "dest_airport_seq_id",
+        F.col("_dep.airport_seq_id").alias("origin_version"), F.col("_arr.airport_seq_id").alias("dest_version"),
+        F.col("_dep.latitude").alias("dep_airport_lat"), F.col("_dep.longitude").alias("dep_airport_lon"),
+        F.col("_arr.latitude").alias("arr_airport_lat"), F.col("_arr.longitude").alias("arr_airport_lon"))
+
+
 def null_profile(raw: DataFrame) -> DataFrame:
     """Missing values per column of the airport file before and after formatting.
 

@@ -10,6 +10,7 @@ probability, then cross that small table with the thresholds.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -123,18 +124,20 @@ def running_sum_below(df: DataFrame, order: str, value: str, out: str,
             .drop("_range", "_offset", "_local"))
 
 
-def classification_report(scored: DataFrame, threshold: float = 0.7, eps: float = 1e-15) -> DataFrame:
+def classification_report(scored: DataFrame, threshold: float = 0.7, eps: float = 1e-15,
+                          store: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> DataFrame:
     """Precision, recall, accuracy, F1, log loss and ROC AUC, positive class on time.
 
     Rows are reduced to positive and negative counts per distinct
     probability; every metric, the AUC included, is computed from that table.
     A model's probabilities are close to unique per row, so that table can
     be as large as the input; the count of negatives below each probability
-    is a distributed running sum (see ``running_sum_below``).
+    is a distributed running sum (see ``running_sum_below``). ``store`` may write
+    the counts and read them back, so that the rows are scored only once.
     """
     pos = F.col("y") == 1
     per_p = scored.groupBy("p").agg(F.count_if(pos).alias("np"), F.count_if(~pos).alias("nn"))
-    per_p = running_sum_below(per_p, "p", "nn", "below")
+    per_p = running_sum_below(store(per_p), "p", "nn", "below")
     pred = F.col("p") >= F.lit(threshold)
     pc = F.least(F.greatest(F.col("p"), F.lit(eps)), F.lit(1 - eps))
     npos, nneg = F.col("np"), F.col("nn")

@@ -62,13 +62,14 @@ def full_examples(tzcorr: DataFrame, cuts=(60, 70)) -> DataFrame:
                      split_label(day_bucket("fl_date"), cuts).alias("data_split"))
 
 
-def event_examples(windowed: DataFrame, for_training: bool = True, cuts=(60, 80),
+def event_examples(windowed: DataFrame, for_training: bool = True, split: F.Column | None = None,
                    time_col: str = "wheels_off", extra: tuple[str, ...] = ()) -> DataFrame:
     """Features of a take-off event with its window means, as used for training and serving.
 
     Distance is the great-circle distance between the airports.  Rows
     lacking the departure time or a coordinate are dropped.  Training adds
-    the label (a missing arrival delay counts on time) and the split;
+    the label (a missing arrival delay counts on time) and the split, by a hash
+    of the date unless ``split`` gives another;
     serving keeps the event time instead.
     """
     df = windowed.where(F.col("dep_time").isNotNull()
@@ -81,12 +82,14 @@ def event_examples(windowed: DataFrame, for_training: bool = True, cuts=(60, 80)
              F.col("avg_dep_delay"), F.col("avg_taxi_out")]
     if for_training:
         return df.select(ontime_number(null_on_time=True).alias("ontime"), *feats,
-                         split_label(day_bucket("fl_date"), cuts).alias("data_split"), *extra)
+                         (split_label(day_bucket("fl_date")) if split is None else split).alias("data_split"),
+                         *extra)
     return df.select(F.col(time_col).alias("event_time"), *feats, *extra)
 
 
 def clip_unit(c: F.Column) -> F.Column:
-    return F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0))
+    """The value clipped to [-1, 1]; NULL stays NULL, which ``least`` alone would skip."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(-1.0)), F.lit(1.0)))
 
 
 def scale_and_clip(df: DataFrame) -> DataFrame:
@@ -169,10 +172,7 @@ def feature_crosses(df: DataFrame) -> DataFrame:
 
 def hash_codes(df: DataFrame, cols=("origin", "dest"), buckets: int = 1000) -> DataFrame:
     """Each distinct code of the given columns with its hash bucket."""
-    codes = None
-    for c in cols:
-        part = df.select(F.col(c).alias("code"))
-        codes = part if codes is None else codes.unionByName(part)
+    codes = df.select(F.explode(F.array(*cols)).alias("code"))
     return (codes.where(F.col("code").isNotNull()).distinct()
             .withColumn("bucket", md5_bucket(F.col("code"), buckets)))
 

@@ -60,13 +60,16 @@ def _imputed(cols: list[str], prefix: str = "") -> tuple[list, list[str]]:
 
 
 def logistic_pipeline(numeric: list[str], categorical: list[str] = (), impute: bool = False,
-                      max_iter: int = 100) -> Pipeline:
-    """Unregularised binary logistic regression with intercept; text features one-hot encoded."""
+                      max_iter: int = 100, penalty: float = 0.0) -> Pipeline:
+    """Binary logistic regression with intercept; text features one-hot encoded.
+
+    ``penalty`` holds back the weights of rare categories.
+    """
     stages, cat_out = _categorical_stages(list(categorical))
     num_stages, num_out = _imputed(list(numeric)) if impute else ([], list(numeric))
     stages += num_stages
     stages.append(VectorAssembler(inputCols=num_out + cat_out, outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.0,
+    stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=penalty,
                                      elasticNetParam=0.0, maxIter=max_iter, fitIntercept=True,
                                      family="binomial"))
     return Pipeline(stages=stages)

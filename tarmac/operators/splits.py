@@ -64,13 +64,17 @@ def split_by_day(flights: DataFrame, cuts=(60, 80)) -> DataFrame:
     return days.select("fl_date", b.alias("bucket"), split_label(b, cuts).alias("data_split"))
 
 
+def time_split(test_from: str = "2019-01-01", train: int = 95, col: str = "fl_date") -> F.Column:
+    """TEST for dates from ``test_from`` on, else TRAIN or VALIDATE by hash; NULL for NULL."""
+    return (F.when(F.col(col) >= F.lit(test_from).cast("date"), F.lit("TEST"))
+            .when(day_bucket(col) < F.lit(train), F.lit("TRAIN"))
+            .when(F.col(col).isNotNull(), F.lit("VALIDATE")))
+
+
 def split_by_time(flights: DataFrame, test_from: str = "2019-01-01", train: int = 95) -> DataFrame:
     """Dates from ``test_from`` on are TEST; earlier dates are TRAIN or VALIDATE by hash."""
     days = flights.select("fl_date").where(F.col("fl_date").isNotNull()).distinct()
-    split = (F.when(F.col("fl_date") >= F.lit(test_from).cast("date"), F.lit("TEST"))
-             .when(day_bucket("fl_date") < F.lit(train), F.lit("TRAIN"))
-             .otherwise(F.lit("VALIDATE")))
-    return days.select("fl_date", split.alias("data_split"))
+    return days.select("fl_date", time_split(test_from, train).alias("data_split"))
 
 
 def holdout_flag(col: str = "fl_date", fraction: float = 0.2, seed: int = 13) -> F.Column:

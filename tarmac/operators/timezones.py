@@ -108,7 +108,8 @@ def local_to_utc(date_col: str, clock_col: str, zone_col, dst: str = "midnight")
 
 
 def correct_timezones(flights: DataFrame, locations: DataFrame, on_missing: str = "default",
-                      dst: str = "midnight", locations_bound: DataFrame | None = None) -> DataFrame:
+                      dst: str = "midnight", locations_bound: DataFrame | None = None,
+                      extra: tuple[str, ...] = ()) -> DataFrame:
     """Flights with UTC clocks, airport coordinates and zone offsets.
 
     ``locations`` holds ``airport_seq_id, latitude, longitude, tz_name`` (one
@@ -120,6 +121,7 @@ def correct_timezones(flights: DataFrame, locations: DataFrame, on_missing: str
     at local midnight, and 0 when the clock that sets them is missing.
     ``locations_bound`` is a table with at least as many rows as
     ``locations`` (the airport file), used for the broadcast size check.
+    Columns named in ``extra`` are kept.
 
     Both ends look up the same broadcast table under two aliases, so Spark
     builds and ships it once.
@@ -186,7 +188,7 @@ def correct_timezones(flights: DataFrame, locations: DataFrame, on_missing: str
         "dep_airport_tzoffset": offset("_o_mid", "wheels_off"),
         "arr_airport_tzoffset": offset("_d_mid", "arr_time"),
     })
-    return df.select(*TZCORR_COLUMNS)
+    return df.select(*TZCORR_COLUMNS, *extra)
 
 
 TZCORR_COLUMNS = ["fl_date", "unique_carrier", "origin_airport_seq_id", "origin",

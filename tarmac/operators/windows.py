@@ -11,6 +11,8 @@ airport plus a margin, whatever the skew, and the result is exact.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,15 +97,15 @@ def slot_window_means(df: DataFrame, key: str, ts: str, values: dict[str, str],
     return range_window_means(slotted, keys, "_slot", exprs, lo, hi, bucket_slots).drop("_slot")
 
 
-def attach_group_mean(df: DataFrame, key: str, col: str, out: str,
+def attach_group_mean(df: DataFrame, key: str, col: str, out: str, store: Callable[[DataFrame], DataFrame],
                       fit_on: DataFrame | None = None) -> DataFrame:
     """Join the mean of ``col`` per ``key`` (over ``fit_on``, default ``df``) onto each row.
 
     The per-key table has one row per key (airports here), partial
-    aggregation absorbs any hot key before the shuffle, and the table is
-    broadcast after a size check.
+    aggregation absorbs any hot key before the shuffle. ``store`` writes that
+    table and reads it back: Spark then knows its size and broadcasts it if small,
+    without a second pass over the rows.
     """
-    from tarmac.operators.joins import join_small
     source = df if fit_on is None else fit_on
     means = source.groupBy(key).agg(F.avg(col).alias(out))
-    return join_small(df, means, key, "left")
+    return df.join(store(means), key, "left")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tarmac.operators import evaluate as ev
 from tarmac.plans.training import full_examples_frame
+from tarmac.sources.tables import replace_table
 
 
 def scored_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,9 @@ def probability_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_report_job(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
     """Precision, recall, accuracy, F1, log loss and ROC AUC at the threshold."""
-    return ev.classification_report(scored_test_rows(spark, data_dir), threshold)
+    return ev.classification_report(
+        scored_test_rows(spark, data_dir), threshold,
+        store=lambda counts: replace_table(counts, spark, "score_counts", data_dir))
 
 
 def prediction_marginals_job(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:

@@ -16,10 +16,12 @@ from tarmac.operators import features as fx
 from tarmac.operators import models as ml
 from tarmac.operators.clean import normal_operations
 from tarmac.operators.evaluate import decision_metrics
-from tarmac.operators.splits import holdout_flag, join_train_days
+from tarmac.operators.splits import holdout_flag, join_train_days, time_split
 from tarmac.plans.inputs import utc_flights
-from tarmac.plans.training import (basic_examples_job, full_examples_frame, window_examples_job)
+from tarmac.plans.training import (basic_examples_job, full_examples_frame, window_examples_job,
+                                   window_stats_frame)
 from tarmac.session import table_path
+from tarmac.sources.export import write_splits
 from tarmac.sources.tables import path_exists, read_input, replace_table
 
 BASE_FEATURES = ["dep_delay", "taxi_out", "distance"]
@@ -29,6 +31,11 @@ DENSE_FEATURES = ["dep_delay", "taxi_out", "distance", "dep_airport_lat", "dep_a
                   "arr_airport_lat", "arr_airport_lon"]
 WIDE_FEATURES = ["hour_bucket_text", "is_weekday_text", "carrier", "dep_cell", "arr_cell", "route"]
 
+# Numeric and text inputs of the models that score take-off events.
+EVENT_NUMERIC = ["dep_delay", "taxi_out", "distance", "dep_hour", "is_weekday", "dep_airport_lat",
+                 "dep_airport_lon", "arr_airport_lat", "arr_airport_lon", "avg_dep_delay", "avg_taxi_out"]
+EVENT_TEXT = ["carrier", "origin", "dest"]
+
 
 def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return table_path(spark, f"models/{name}", data_dir)
@@ -112,6 +119,47 @@ def explain_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*names, "ontime", "prob_ontime", "baseline_prob", *[f"attr_{n}" for n in names])
 
 
+def event_rows(spark: SparkSession, data_dir: str, purpose: str, split: F.Column | None = None) -> DataFrame:
+    """The windowed training set with labels and dates, stored under a per-job name."""
+    ex = fx.event_examples(window_stats_frame(spark, data_dir), split=split, extra=("fl_date",))
+    ex = ml.label_column(ex.withColumn("dep_hour", F.col("dep_hour").cast("double")), "ontime", 1.0)
+    return _stored(ex, spark, data_dir, purpose)
+
+
+def fit_event_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """Fit the model of take-off events on the TRAIN rows of the windowed training set, and save it."""
+    train = event_rows(spark, data_dir, "event_examples").where(F.col("data_split") == "TRAIN")
+    model = ml.logistic_pipeline(EVENT_NUMERIC, EVENT_TEXT, impute=True, penalty=0.01).fit(train)
+    return ml.save_and_load(model, _model_path(spark, data_dir, "events"))
+
+
+def event_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved model of take-off events, fitted first if there is none.
+
+    Call ``fit_event_model`` to replace it when flights were added.
+    """
+    path = _model_path(spark, data_dir, "events")
+    return PipelineModel.load(path) if path_exists(spark, path) else fit_event_model(spark, data_dir)
+
+
+def train_on_past_years_job(spark: SparkSession, data_dir: str, test_from: str = "2019-01-01",
+                            train: int = 95) -> DataFrame:
+    """Does a model of past years hold up later? Flights from ``test_from`` on, scored by a model
+    that was fitted to earlier ones.
+
+    The time-split training set is written as CSV, the model and the scored rows are saved.
+    """
+    ex = event_rows(spark, data_dir, "past_years", time_split(test_from, train))
+    write_splits(ex.drop("label"), table_path(spark, "past_years_examples", data_dir), spark=spark)
+    model = ml.logistic_pipeline(EVENT_NUMERIC, EVENT_TEXT, impute=True, penalty=0.01).fit(ex.where("data_split = 'TRAIN'"))
+    model = ml.save_and_load(model, _model_path(spark, data_dir, "past_years"))
+    scored = ml.predict(model, ex.where("data_split = 'TEST'")).withColumn(
+        "dep_hour", F.col("dep_hour").cast("bigint"))
+    return replace_table(scored.select(
+        "fl_date", "ontime", "dep_delay", "taxi_out", "distance", "origin", "dest", "dep_hour", "is_weekday",
+        "carrier", *fx.COORDS, "avg_dep_delay", "avg_taxi_out", "prob_ontime"), spark, "past_years_scored", data_dir)
+
+
 def train_boosted_trees_job(spark: SparkSession, data_dir: str, windows: bool = True,
                             max_depth: int = 6) -> DataFrame:
     """Gradient-boosted trees on window features (or basic features with airports), scored

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators import clean, events as ev
+from tarmac.operators.timezones import correct_timezones
 from tarmac.plans.inputs import (airport_zones, airports, busiest_origin, flights,
                                  formatted_airports, raw_flights, utc_flights)
 from tarmac.session import prepare, table_path
 from tarmac.sources import export, ingest
-from tarmac.sources.landed import load_landed_csv
+from tarmac.sources.landed import RAW_COLUMNS, load_landed_csv
 from tarmac.sources.tables import read_input, replace_table
 
 
@@ -60,16 +61,55 @@ def backfill_months_job(spark: SparkSession, data_dir: str, start: str | None =
     return ingest.backfill_months(spark, raw, raw_table_path(spark, data_dir), start, end)
 
 
-def load_landed_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse landed CSV lines; quarantine bad lines and write good ones into month partitions."""
+def load_landed_csv_job(spark: SparkSession, data_dir: str, feed_raw: bool = False) -> DataFrame:
+    """Parse landed CSV lines; quarantine bad lines and write good ones into month partitions.
+
+    With ``feed_raw`` they also replace their months in the raw table of the monthly loads.
+    """
     prepare(spark)
     good, bad = load_landed_csv(read_input(spark, data_dir, "landed_lines"))
     replace_table(bad, spark, "landed_quarantine", data_dir)
     stored = replace_table(good.withColumn("ym", ingest.file_period(good)), spark,
                            "landed_raw", data_dir, partition_by=["ym"])
+    if feed_raw:
+        ingest.write_months(stored.select(*RAW_COLUMNS), raw_table_path(spark, data_dir))
     return stored.drop("ym")
 
 
+def refresh_from_landed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take landed files all the way: raw months, typed flights, UTC flights and events.
+
+    The landed months are replaced in a raw table of the job's own, so landing files
+    again changes nothing. Bad lines, and those without a month, go to quarantine.
+    Returns the rows and events of each landed month.
+    """
+    prepare(spark)
+    good, bad = load_landed_csv(read_input(spark, data_dir, "landed_lines"), dated=True)
+    replace_table(bad, spark, "landed_months/quarantine", data_dir)
+    landed = replace_table(good.select(*RAW_COLUMNS), spark, "landed_months/good", data_dir)
+    months = [row.ym for row in landed.select(ingest.file_period(landed).alias("ym")).distinct().collect()]
+    path = table_path(spark, "landed_months/raw", data_dir)
+    if not months:
+        return ingest.month_counts(spark, path, []).selectExpr(
+            "ym", "num_rows", "0L as num_departed", "0L as num_wheelsoff", "0L as num_arrived")
+    ingest.write_months(landed, path)
+    raw = spark.read.parquet(path).where(F.col("ym").isin(months)).withColumn("ym", F.col("ym").cast("bigint"))
+    typed = replace_table(clean.canonical_flights(raw, extra=("ym",)), spark, "landed_months/flights", data_dir)
+    utc = replace_table(correct_timezones(typed, airport_zones(spark, data_dir), extra=("ym",),
+                                          locations_bound=airports(spark, data_dir)),
+                        spark, "landed_months/flights_utc", data_dir)
+    events = replace_table(ev.flight_events(utc, extra=("ym",)), spark, "landed_months/events", data_dir)
+    made = events.groupBy("ym").agg(*[F.count_if(F.col("event_type") == kind).alias(f"num_{kind}")
+                                      for kind, _ in ev.EVENT_CLOCKS])
+    return ingest.month_counts(spark, path, months).join(made, "ym", "left").fillna(0)
+
+
+def airport_versions_by_date_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight with the versions of its airports in force on its date, whatever sequence ids it names."""
+    found = clean.airport_versions_by_date(raw_flights(spark, data_dir), formatted_airports(spark, data_dir))
+    return replace_table(found, spark, "airport_versions_by_date", data_dir)
+
+
 def format_airports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed airport rows with ISO validity dates, written as the airports dimension table."""
     out = replace_table(formatted_airports(spark, data_dir), spark, "airports", data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tarmac.operators import features as fx
 from tarmac.operators.clean import normal_operations
 from tarmac.operators.splits import (holdout_days, join_train_days, split_by_day, split_by_time,
-                                     train_days)
+                                     time_split, train_days)
 from tarmac.operators.windows import attach_group_mean, rolling_mean, slot_window_means
 from tarmac.plans.inputs import busiest_origin, flights, utc_flights
 from tarmac.session import table_path
@@ -148,19 +148,24 @@ def rolling_delay_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame
         "origin", "dep_time", "dep_delay", "avg_dep_delay")
 
 
+def attach_taxi_out(spark: SparkSession, data_dir: str, rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows with their origin's mean taxi-out over all flights, kept in a table of ``purpose``'s own."""
+    return attach_group_mean(
+        rows, "origin", "taxi_out", "avg_taxi_out", fit_on=flights(spark, data_dir),
+        store=lambda means: replace_table(means, spark, f"taxi_out_means/{purpose}", data_dir))
+
+
 def taxi_out_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flight with its origin's mean taxi-out over all flights."""
     tz = utc_flights(spark, data_dir)
-    out = attach_group_mean(normal_operations(tz), "origin", "taxi_out", "avg_taxi_out", fit_on=tz)
+    out = attach_taxi_out(spark, data_dir, normal_operations(tz), "taxi_out_by_origin")
     return out.select("origin", "dep_time", "taxi_out", "avg_taxi_out")
 
 
 def window_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with the previous-hour departure delay and mean taxi-out of the origin."""
-    tz = utc_flights(spark, data_dir)
     rolled = rolling_delay_by_origin_frame(spark, data_dir)
-    rows = attach_group_mean(rolled, "origin", "taxi_out", "avg_taxi_out", fit_on=tz)
-    rows = join_train_days(rows)
+    rows = join_train_days(attach_taxi_out(spark, data_dir, rolled, "window_examples"))
     return rows.select(fx.ontime_text().alias("ontime"), "dep_delay", "avg_dep_delay", "taxi_out",
                        "avg_taxi_out", "distance", "origin", "dest",
                        (~F.col("is_train_day")).alias("is_eval_day"))
@@ -180,9 +185,11 @@ def window_stats_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_stats_frame(spark, data_dir)
 
 
-def event_training_examples_job(spark: SparkSession, data_dir: str, seed: int = 13) -> DataFrame:
+def event_training_examples_job(spark: SparkSession, data_dir: str, seed: int = 13,
+                                test_from: str | None = None) -> DataFrame:
     """Windowed training set from the serving feature code, shuffled and written as CSV
-    under ALL and each split."""
-    ex = fx.event_examples(window_stats_frame(spark, data_dir), for_training=True)
+    under ALL and each split: by a hash of the date, or with all dates from ``test_from`` on as TEST."""
+    ex = fx.event_examples(window_stats_frame(spark, data_dir), for_training=True,
+                           split=time_split(test_from) if test_from else None)
     return write_splits(shuffle_rows(ex, seed), table_path(spark, "event_examples", data_dir),
                         spark=spark)

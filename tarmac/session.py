@@ -14,6 +14,8 @@ import hashlib
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "spark.tarmac.outputDir"
+#: How many bytes of new files one micro-batch of a stream takes.
+BATCH_BYTES_KEY = "spark.tarmac.batchBytes"
 
 
 def build_session(app: str = "tarmac", master: str | None = None,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.session import table_path
+from tarmac.session import BATCH_BYTES_KEY, table_path
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,11 +33,13 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table read as a file stream.
 
     File streams need a folder or a glob, so the file name is given as a glob
-    that matches exactly that file.
+    that matches exactly that file. A large backlog is read in several
+    batches, so that watermarks advance and drop old state on the way.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parque[t]"
     schema = read_input(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).parquet(path)
+    batch_bytes = spark.conf.get(BATCH_BYTES_KEY, str(16 << 30))
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def replace_table(df: DataFrame, spark: SparkSession, name: str,

@@ -20,6 +20,7 @@ from tarmac.functions.columns import epoch_seconds
 from tarmac.operators import features as fx
 from tarmac.operators import models as ml
 from tarmac.operators.joins import join_small
+from tarmac.plans.modeling import event_model
 from tarmac.session import checkpoint_path, prepare, table_path
 from tarmac.sources.tables import read_input, stream_input
 from tarmac.streaming.messages import EVENT_COLUMNS, deduplicate, parse_messages
@@ -220,25 +221,14 @@ def takeoff_window_means(takeoffs: DataFrame, lateness: str = LATENESS) -> DataF
 SERVING_COLUMNS = ["event_time", "dep_delay", "taxi_out", "distance", "origin", "dest", "dep_hour",
                    "is_weekday", "carrier", "dep_airport_lat", "dep_airport_lon", "arr_airport_lat",
                    "arr_airport_lon", "avg_dep_delay", "avg_taxi_out"]
-MODEL_NUMERIC = ["dep_delay", "taxi_out", "distance", "dep_hour", "is_weekday", "dep_airport_lat",
-                 "dep_airport_lon", "arr_airport_lat", "arr_airport_lon", "avg_dep_delay",
-                 "avg_taxi_out"]
-
-
-def fit_event_model(spark: SparkSession, data_dir: str):
-    """Logistic model on the TRAIN rows of the windowed training set (serving features)."""
-    from tarmac.plans.training import window_stats_frame
-    from tarmac.sources.tables import replace_table
-    ex = fx.event_examples(window_stats_frame(spark, data_dir), for_training=True)
-    ex = ml.label_column(ex.withColumn("dep_hour", F.col("dep_hour").cast("double")), "ontime", 1.0)
-    ex = replace_table(ex, spark, "model_inputs/event_examples", data_dir)
-    train = ex.where(F.col("data_split") == "TRAIN")
-    return ml.logistic_pipeline(MODEL_NUMERIC, ["carrier"], impute=True).fit(train), train
 
 
 def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score take-offs as they stream in with live window means; append predictions to a table."""
-    model, _ = fit_event_model(spark, data_dir)
+    """Score take-offs as they stream in with live window means; append predictions to a table.
+
+    The saved model of take-off events is used; only the first start fits it.
+    """
+    model = event_model(spark, data_dir)
     takeoffs = (event_stream(spark, data_dir)
                 .where((F.col("event_type") == "wheelsoff")
                        & ~F.coalesce(F.col("cancelled"), F.lit(False))
