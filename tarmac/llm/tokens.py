@@ -20,7 +20,9 @@ SECTION_CHARS = 1_000_000
 KEPT_WORDS = 700_000
 KEPT_CHARS = 60
 #: Byte-level vocabularies write bytes without a visible sign as the letters from U+0100 on.
-BYTE_SIGNS = {byte: 256 + k for k, byte in enumerate([*range(33), *range(127, 161), 173])}
+UNSEEN = [*range(33), *range(127, 161), 173]
+BYTE_SIGNS = "".join(chr(256 + UNSEEN.index(byte) if byte in UNSEEN else byte) for byte in range(256))
+SPACE_SIGN = BYTE_SIGNS[32]
 
 
 def default_tokenizer() -> str:
@@ -41,7 +43,10 @@ class WordIds(dict):
         self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
-        if WORD.fullmatch(word):  # one word for the tokenizer too: only its merges are needed
+        # What is one word for the tokenizer too needs only its merges.
+        if word.isascii() and word.removeprefix(" ").isalpha():
+            ids = [t.id for t in self.merge(word.replace(" ", SPACE_SIGN))]
+        elif WORD.fullmatch(word):
             ids = [t.id for t in self.merge(word.encode().decode("latin-1").translate(BYTE_SIGNS))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
