@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stage
 
-#: The driver fits the scorer to about so many documents, dealt by a hash of their ids.
+#: The driver fits the scorer to about so many documents of the whole table, and at most as many of rare votes.
 SAMPLE_DOCUMENTS = 4_000
+#: Into so many parts a hash deals the documents, of which the sample takes some.
+PARTS = 1 << 40
 FEATURES = 512
 ROUNDS, STEPS = 200, 12
 KEPT_WORDS = 500_000
@@ -101,9 +103,11 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
     ``votes`` has a row for each set and a column for each labeller. At first, any bad
     vote makes a text unlikely to be good. It then alternates between how often each labeller votes what on good
-    and on bad texts, and how likely each set of votes then is good.
+    and on bad texts, and how likely each set of votes then is good. A text without a bad vote stays likely
+    good: where bad texts are rare, they would otherwise be joined by those on which a labeller is silent.
     """
-    good = np.where((votes == BAD).any(1), 0.1, 0.9)
+    accused = (votes == BAD).any(1)
+    good = np.where(accused, 0.1, 0.9)
     for _ in range(ROUNDS):
         chance = []
         for belief in (good, 1 - good):
@@ -113,6 +117,7 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
             chance.append(np.log((weight.sum() + 1) / (counts.sum() + 2))
                           + sum(np.log(of[k, votes[:, k]]) for k in range(votes.shape[1])))
         new = 1 / (1 + np.exp(np.clip(chance[1] - chance[0], -50, 50)))
+        new = np.where(accused, new, np.maximum(new, 0.9))
         if np.abs(new - good).max() < 1e-6:
             break
         good = new
@@ -122,27 +127,38 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def learn_quality(docs: DataFrame) -> np.ndarray:
     """Weights of the scorer, the last being its constant, from doc_id and text alone.
 
-    Labellers and scorer are fitted to about ``SAMPLE_DOCUMENTS`` documents. An
-    empty table, or one of equally good texts, gives a scorer that accepts all.
+    The votes of all documents tell how reliable the labellers are. The scorer is
+    fitted to a bounded sample that holds documents of every set of votes, so that
+    it also learns rare faults. Repeated rows teach it once. An empty table, or one
+    of equally good texts, gives a scorer that accepts all.
     """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            votes = [traits(t.as_py(), shape_codes())[0] for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(votes, pa.int64())], ["key", "votes"])
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [traits(t.as_py(), shape_codes()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([
                 pa.array([v for v, _ in found], pa.int64()),
                 pa.array([list(f) for _, f in found], pa.list_(pa.float64()))], ["votes", "features"])
 
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
-    found = stage(sample.select("text").mapInArrow(vote, "votes long, features array<double>"))
-    counts = found.groupBy("votes").count().orderBy("votes").collect()
-    if not counts:
+    texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
+    voted = stage(texts.mapInArrow(vote, "key long, votes long"))
+    found = voted.groupBy("votes").count().orderBy("votes").collect()  # at most 3 ** 7 rows
+    if not found:
         return np.append(np.zeros(FEATURES), 10.0)
-    sets = np.array([r.votes for r in counts])
-    good = estimate_labels(sets[:, None] // VOTES % 3, np.array([r["count"] for r in counts], float))
+    sets, counts = np.array([r.votes for r in found]), np.array([r["count"] for r in found], float)
+    good = estimate_labels(sets[:, None] // VOTES % 3, counts)
     if good.min() > 0.5 or good.max() < 0.5:
         return np.append(np.zeros(FEATURES), 10.0)  # no two kinds of texts to tell apart
-    sample = found.toPandas()
+    share = np.minimum(1, np.maximum(SAMPLE_DOCUMENTS / counts.sum(), SAMPLE_DOCUMENTS / len(sets) / counts))
+    shares = docs.sparkSession.createDataFrame(
+        [(int(v), int(s * PARTS)) for v, s in zip(sets, share)], "votes long, parts long")
+    drawn = voted.join(F.broadcast(shares), "votes").where(F.pmod("key", F.lit(PARTS)) < F.col("parts"))
+    sample = texts.join(F.broadcast(drawn.select("key").distinct()), "key", "left_semi").dropDuplicates(["key"])
+    sample = sample.select("text").mapInArrow(describe, "votes long, features array<double>").toPandas()
     return fit_scorer(np.array(sample["features"].tolist(), float).reshape(-1, FEATURES),
                       good[np.searchsorted(sets, sample["votes"])])
 

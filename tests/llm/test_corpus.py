@@ -191,6 +191,24 @@ def test_quality_agrees_with_labels_it_never_saw(spark, mid_dir):
     assert found.where("quality != kept").count() <= 0.03 * found.count()
 
 
+def test_quality_finds_faults_that_few_documents_have(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_DOCUMENTS", 200)
+    shout = " ".join(f"{w.upper()}!!!" for w in WORDS * 3)  # deliberately bad text, made up for the test
+    texts = [sentence(k, 40) for k in range(4000)] + [f"{shout} {k}" for k in range(4)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score = quality.quality_of(spark, quality.learn_quality(docs))
+    assert {r.doc_id for r in docs.where(score("text") < 0.5).collect()} == set(range(4000, 4004))
+
+
+def test_silent_labellers_do_not_make_texts_bad():
+    counts = {
+        "2222222": 14000000, "2221222": 550000, "2222122": 290000, "2221122": 23000, "2211222": 6500,
+        "2221212": 4400, "2222212": 1700, "0222220": 370, "2220022": 360, "2212222": 340, "0222202": 330,
+        "2000222": 290, "2000122": 70, "0221202": 38}
+    good = quality.estimate_labels(np.array([list(map(int, v)) for v in counts]), np.array(list(counts.values()), float))
+    assert (good > 0.5).tolist() == ["0" not in v for v in counts]
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert near_duplicates.find_groups(none).count() == 0
