@@ -22,7 +22,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove documents in no language that the labelled documents teach."""
-    predict = language.language_of(spark, language.learn_languages(docs))
+    predict = language.language_of(spark, language.learn_languages(docs), language.LEAST_KNOWN)
     return docs.where(predict("text")["lang"] != language.UNKNOWN)
 
 

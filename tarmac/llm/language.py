@@ -24,6 +24,9 @@ MOST_NGRAMS = 60_000
 TABLE_BITS = 20
 FACTORS = tuple(np.uint64(f) for f in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 UNKNOWN = "und"
+#: A text in a language that was learned has at least this share of its n-grams in that language's filter.
+#: Held-out documents had 0.65 or more, almost all in languages left out of learning less than 0.5.
+LEAST_KNOWN = 0.5
 
 
 @lru_cache(maxsize=1)
@@ -63,10 +66,11 @@ class LanguageModel:
         """Where the table holds the codes."""
         return [codes * f >> np.uint64(64 - TABLE_BITS) for f in FACTORS]
 
-    def predict(self, text: str | None) -> tuple[str, float]:
+    def predict(self, text: str | None, least_known: float = 0.0) -> tuple[str, float]:
         """The language whose filter holds most n-grams, and its share among all languages.
 
-        Counts are corrected for the false positives expected of each filter.
+        Counts are corrected for the false positives expected of each filter. If that
+        filter holds less than ``least_known`` of the n-grams, the language is unknown.
         """
         codes = ngrams(text or "")
         if not len(codes) or not self.languages:
@@ -75,6 +79,8 @@ class LanguageModel:
         counts = np.array([np.count_nonzero(masks & np.uint64(1 << k)) for k in range(len(self.languages))])
         counts = np.maximum((counts - len(codes) * self.errors) / (1 - self.errors), 0)
         best = int(np.argmax(counts))
+        if counts[best] < least_known * len(codes):
+            return UNKNOWN, 0.0
         return self.languages[best], float(counts[best] / total) if (total := counts.sum()) else 0.0
 
 
@@ -116,15 +122,16 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     return model
 
 
-def language_of(spark, model: LanguageModel) -> Callable[[str], Column]:
+def language_of(spark, model: LanguageModel, least_known: float = 0.0) -> Callable[[str], Column]:
     """A function that turns a text column into a struct of ``lang`` and ``score``.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, as is one of whose
+    n-grams the best language holds less than ``least_known``.
     """
     shared = spark.sparkContext.broadcast(model)  # bounded: 8 MB of masks
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        return pd.DataFrame([shared.value.predict(t, least_known) for t in texts], columns=["lang", "score"])
 
     return predict

@@ -11,7 +11,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import archives, extraction, language, near_duplicates, packing, quality, rules
 from tarmac.llm import sharding, templates, token_files
 from tarmac.llm.tokens import default_tokenizer
@@ -183,6 +185,15 @@ def test_language_of_held_out_documents(spark, mid_dir):
     assert {tuple(r.f) for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_pipeline_removes_languages_that_no_document_teaches(spark, mid_dir):
+    docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).where("lang is not null and text is not null")
+    docs = docs.withColumn("own", F.col("lang")).withColumn("lang", F.expr("if(lang = 'es' or doc_id % 4 = 2, null, lang)"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, mid_dir)
+    counts = [{r.own: r["count"] for r in d.where("lang is null").groupBy("own").count().collect()} for d in (docs, kept)]
+    assert counts[1].pop("es", 0) <= 0.02 * counts[0].pop("es")
+    assert sum(counts[1].values()) >= 0.99 * sum(counts[0].values())
+
+
 def test_quality_agrees_with_labels_it_never_saw(spark, mid_dir):
     docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet"))
     score = quality.quality_of(spark, quality.learn_quality(docs))
