@@ -1,19 +1,20 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Words become a template: numbers, names and units turn into typed placeholders.
-Runs of words with equal templates are candidates, and the values that filled
-the placeholders must correspond one to one before a question counts as found.
+Runs of words with equal templates are candidates. A question counts as found if
+its names and units mostly stand for the same words, or if most of it is verbatim.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stage
@@ -72,7 +73,7 @@ def window_codes(words: list[str], codes: TemplateCodes) -> tuple[np.ndarray, np
 
 
 def template_windows(texts: DataFrame, name: str, seen: np.ndarray | None = None) -> DataFrame:
-    """Windows of each text: its id, position ``at``, code and the placeholders' words.
+    """Windows of each text: its id, position ``at``, code and the placeholders' words, with null for plain words.
 
     With ``seen``, a table of flags by code, only windows whose flag is set.
     """
@@ -88,7 +89,7 @@ def template_windows(texts: DataFrame, name: str, seen: np.ndarray | None = None
                     enough &= seen[found >> shift]
                 places = np.flatnonzero(enough)
                 if len(places):
-                    slots = [[w.strip(EDGES).lower() for w in words[k:k + WINDOW] if template(w)[1]]
+                    slots = [[w.strip(EDGES).lower() if template(w)[1] else None for w in words[k:k + WINDOW]]
                              for k in places]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([key] * len(places), pa.int64()), pa.array(places, pa.int64()),
@@ -110,13 +111,31 @@ def code_filter(windows: DataFrame) -> np.ndarray:
     return np.unpackbits(flags.view(np.uint8), bitorder="little").astype(bool)
 
 
+def same_question(windows: list[Row]) -> bool:
+    """Whether a passage asks an item's question, from its windows with the words in the placeholders of both.
+
+    Each name or unit of the item must stand for one word at more than half of its
+    places. Numbers may change freely, as equal ones can count different things.
+    A passage that is verbatim in most placeholders or windows is found in any case.
+    """
+    places = {(w["item_at"] + k, s["item"], s["doc"])
+              for w in windows for k, s in enumerate(w["slots"]) if s["item"] is not None}
+    words: defaultdict = defaultdict(Counter)
+    for _, item, doc in places:
+        if not NUMBER.fullmatch(item):
+            words[item][doc] += 1
+    return (all(2 * max(found.values()) > found.total() for found in words.values())
+            or 2 * sum(item == doc for _, item, doc in places) > len(places)
+            or 2 * sum(all(s["item"] == s["doc"] for s in w["slots"]) for w in windows) > len(windows))
+
+
 def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that documents hold: one row for each doc_id and item_id.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A document holds
     an item if it has at least ``LEAST_SHARE`` of the item's windows, counting
-    only passages in which each of the item's numbers, names and units always
-    stands for the same word. ``reworded`` tells that some of them differ.
+    only passages that ask the ``same_question``. ``reworded`` tells that some
+    numbers, names or units differ.
     Null and empty texts, and items of fewer than ``WINDOW`` words, match
     nothing. Rows with the same doc_id count as one document.
     """
@@ -129,11 +148,10 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc")).alias("slots"))
     # A passage is a run of windows at one distance; its size is bounded by the item's.
     passages = pairs.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("item_at").alias("places"),
-        F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
-    one_to_one = [F.size("slots") == F.size(F.array_distinct(F.col(f"slots.{side}"))) for side in ("item", "doc")]
-    held = passages.where(one_to_one[0] & one_to_one[1]).groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("windows"),
-        F.min(F.exists("slots", lambda s: s["item"] != s["doc"])).alias("reworded"))
+        F.collect_set(F.struct("item_at", "slots")).alias("windows"))
+    slots = F.flatten("windows.slots")
+    held = passages.where(F.udf(same_question, "boolean", useArrow=False)("windows")).groupBy("doc_id", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("windows.item_at")))).alias("windows"),
+        F.min(F.exists(slots, lambda s: ~s["item"].eqNullSafe(s["doc"]))).alias("reworded"))
     return held.join(sizes, "item_id").where(F.col("windows") >= LEAST_SHARE * F.col("item_windows")).select(
         "doc_id", "item_id", "windows", "item_windows", "reworded")

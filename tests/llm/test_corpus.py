@@ -176,6 +176,17 @@ def test_questions_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(1, 7, False), (2, 7, True)}
 
 
+def test_questions_with_a_changed_name_or_numbers_that_merge_or_part(spark):
+    items = ["Tom picks 5 red apples and then 3 green apples so how many apples does he have now",
+             "Each of 4 boys eats 4 small plums while Anna waits so how many plums did they all eat",
+             "Then Anna walks to school with Ben and on the way back home Anna buys bread for her mother"]
+    texts = [items[0].replace("5", "4").replace("3", "4"), items[1].replace("4 small", "6 small"),
+             items[2].replace("home Anna", "home Maria")]
+    found = templates.find_questions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(k, k, True) for k in range(3)}
+
+
 def test_language_of_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet"))
     predict = language.language_of(spark, language.learn_languages(docs.where("doc_id % 4 != 2")))
