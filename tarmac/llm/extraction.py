@@ -135,10 +135,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of each page: page_id, url and text.
 
     Elements that are no article text by their kind or class go first. The lines
-    that are left are aligned with those of the pages before and after in URL
-    order within the host, and shared lines go as part of the site's template.
-    The element that holds most of a page's text keeps its lines: pages may be
-    copies of each other, and articles may share sentences.
+    that are left are aligned with those of the nearest pages before and after in
+    URL order within the host that are no copies, and shared lines go as part of
+    the site's template. In the element that holds most of a page's text, a line
+    must be shared with both, as two articles may have a sentence in common.
+    Pages with the same longest line are copies, and so are those that share more
+    than half of their text.
 
     ``pages`` has page_id, url and html. A null or empty html gives an empty text,
     and a page with no host, or alone on it, has no neighbours. Repeated rows are
@@ -153,30 +155,34 @@ def extract_text(pages: DataFrame) -> DataFrame:
                 xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace")) >> 1 for line in lines]
                 for lines, _ in found], pa.list_(pa.int64())), pa.array([[
                     k for k, own in enumerate(main) if not own] for _, main in found],
-                    pa.list_(pa.int64()))], ["page", "url", "lines", "outside"])
+                    pa.list_(pa.int64())), pa.array([[len(line) for line in lines] for lines, _ in found],
+                                                    pa.list_(pa.int64()))], ["page", "url", "lines", "outside", "sizes"])
 
     parsed = stage(pages.select("page", "url", "html").mapInArrow(
-        parse, "page long, url string, lines array<long>, outside array<long>")).dropDuplicates(["page"])
+        parse, "page long, url string, lines array<long>, outside array<long>, sizes array<long>")).dropDuplicates(["page"])
     place = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)([^?#]*)"
     placed = parsed.select(
-        "page", "lines", "outside", F.lower(F.regexp_extract("url", place, 1)).alias("host"),
+        "page", "lines", "outside", "sizes", F.lower(F.regexp_extract("url", place, 1)).alias("host"),
         F.regexp_extract("url", place, 2).alias("path")).where("host != ''")
     order = ["host", "path", "page"]
     ordered = stage_rows(placed.repartitionByRange(*order).sortWithinPartitions(*order))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("page", "lines", "outside", "previous", "next"))
+            columns = (batch[c].to_pylist() for c in ("page", "lines", "outside", "sizes", "previous", "next"))
             found = []
-            for page, lines, outside, previous, after in zip(*columns):
-                shared = shared_lines(lines, previous or []) | shared_lines(lines, after or [])
-                if drop := sorted(shared.intersection(outside)):
+            for page, lines, outside, sizes, *others in zip(*columns):
+                shared = [shared_lines(lines, other) for other in others if other is not None]
+                everywhere = set.intersection(*shared) if shared else set()
+                if any(2 * sum(sizes[k] for k in places) > sum(sizes) for places in shared):
+                    everywhere = set()
+                if drop := sorted(everywhere | set().union(*shared).intersection(outside)):
                     found.append({"page": page, "template": drop})
             yield pa.RecordBatch.from_pylist(found, schema=pa.schema([
                 ("page", pa.int64()), ("template", pa.list_(pa.int64()))]))
 
-    template = stage(neighbours(ordered).where(F.size("outside") > 0).select(
-        "page", "lines", "outside", "previous", "next").mapInArrow(
+    template = stage(neighbours(ordered).select(
+        "page", "lines", "outside", "sizes", "previous", "next").mapInArrow(
             compare, "page long, template array<long>"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,18 +201,35 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 
 def neighbours(ordered: DataFrame) -> DataFrame:
-    """Add the lines of the pages before and after, if they are of the same host.
+    """Add the lines of the nearest pages before and after of the same host that have another longest line.
 
     ``ordered`` is a staged table in URL order. Each slice of it is a window of its
-    own; the first and last page of the slices next to it complete the ends.
+    own. Where a slice begins or ends with copies, the page beyond them is found
+    among the first and last pages of all slices.
     """
-    page = F.struct("host", "lines")
-    ordered = ordered.withColumn("slice", F.shiftright("row", ROW_BITS))
-    ends = ordered.groupBy("slice").agg(F.min_by(page, "row").alias("first"), F.max_by(page, "row").alias("last"))
-    slices = Window.orderBy("slice")
-    ends = ends.select("slice", F.lag("last").over(slices).alias("left"), F.lead("first").over(slices).alias("right"))
-    rows = Window.partitionBy("slice").orderBy("row")
-    found = ordered.withColumns({"a": F.lag(page).over(rows), "b": F.lead(page).over(rows)}).join(ends, "slice")
-    same = {name: F.coalesce(*sides) for name, sides in {"previous": ("a", "left"), "next": ("b", "right")}.items()}
-    return found.withColumns(same).withColumns({
-        name: F.when(F.col(f"{name}.host") == F.col("host"), F.col(f"{name}.lines")) for name in same})
+    longest = F.element_at("lines", F.array_position("sizes", F.array_max("sizes")).cast("int"))
+    ordered = ordered.withColumns({
+        "slice": F.shiftright("row", ROW_BITS),
+        "own": F.struct("host", F.when(F.size("lines") > 0, longest).alias("longest"), "lines")})
+    found = beyond_copies(ordered, "row", "slice")
+    first, last = (f(F.struct("own", "previous", "next"), "row") for f in (F.min_by, F.max_by))
+    ends = found.groupBy("slice").agg(first.alias("first"), last.alias("last"))
+    ends = ends.select("slice", F.posexplode(F.array(
+        "first.own", "first.next", "last.previous", "last.own")).alias("at", "own")).where("own is not null")
+    ends = beyond_copies(ends.withColumn("place", F.col("slice") * 4 + F.col("at")), "place")
+    ends = ends.groupBy("slice").agg(F.min_by(F.struct("previous"), "place").alias("left"),
+                                     F.max_by(F.struct("next"), "place").alias("right"))
+    found = found.join(ends, "slice").withColumns({
+        "previous": F.coalesce("previous", "left.previous"), "next": F.coalesce("next", "right.next")})
+    return found.withColumns({
+        name: F.when(F.col(f"{name}.host") == F.col("host"), F.col(f"{name}.lines")) for name in ("previous", "next")})
+
+
+def beyond_copies(pages: DataFrame, order: str, *by: str) -> DataFrame:
+    """Add ``previous`` and ``next``: the nearest ``own`` on each side with another host or longest line."""
+    for name, way in (("previous", F.asc(order)), ("next", F.desc(order))):
+        rows = Window.partitionBy(*by).orderBy(way)
+        other = F.lag("own").over(rows)
+        same = other["host"].eqNullSafe(F.col("own.host")) & other["longest"].eqNullSafe(F.col("own.longest"))
+        pages = pages.withColumn(name, F.when(~same, other)).withColumn(name, F.last(name, ignorenulls=True).over(rows))
+    return pages

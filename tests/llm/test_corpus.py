@@ -166,6 +166,19 @@ def test_main_text_without_template(spark):
     assert found == {9: ""} | {k: f"Title {k}\n\nBody & text {k} of some length goes on" for k in range(5)}
 
 
+def test_main_text_loses_shared_lines_inside_the_article_and_copies_keep_theirs(spark):
+    own = {k: f"Story {min(k, 6)} {sentence(min(k, 6), 30)}" for k in range(12)}  # pages 6 to 11 are copies
+    rows = [(k, f"http://a.org/{k:02}", f"<article><p>Read our new terms</p><p>{own[k]}</p><p>Call us</p></article>")
+            for k in own]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # copies go on over several slices
+    for parts in (1, 5, 12):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        found = extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+        assert {r.page_id: r.text for r in found.collect()} == own
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_questions_with_other_numbers_and_names(spark):
     item = "If Anna has 12 apples and gives 5 of them to Ben how many apples does Anna have then"
     other = item.replace("12", "30").replace("Anna", "Maria")
