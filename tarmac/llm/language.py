@@ -1,7 +1,7 @@
 """Language of a text, by which languages' filters hold its character n-grams.
 
-One table of bit masks serves all languages: bit ``k`` of an entry belongs to the
-Bloom filter of language ``k``. Looking up an n-gram at a few places and joining
+One table of bit masks serves 64 languages: bit ``k`` of an entry belongs to the
+Bloom filter of language ``k``. Further languages have further tables. Looking up an n-gram at a few places and joining
 the masks with AND gives all languages that hold it at once.
 """
 
@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.storage import stage
+
 #: Learning reads about so many documents, dealt by a hash of their ids.
 SAMPLE_DOCUMENTS = 20_000
 #: N-grams kept for each language, the most frequent first.
@@ -56,14 +58,14 @@ def ngrams(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in order of their bits, the table of masks, and each filter's false positives."""
+    """Languages in order of their bits, a table of masks for each 64 of them, and each filter's false positives."""
 
     languages: list[str]
-    table: np.ndarray
+    tables: np.ndarray
     errors: np.ndarray
 
     def places(self, codes: np.ndarray) -> list[np.ndarray]:
-        """Where the table holds the codes."""
+        """Where the tables hold the codes."""
         return [codes * f >> np.uint64(64 - TABLE_BITS) for f in FACTORS]
 
     def predict(self, text: str | None, least_known: float = 0.0) -> tuple[str, float]:
@@ -75,8 +77,9 @@ class LanguageModel:
         codes = ngrams(text or "")
         if not len(codes) or not self.languages:
             return UNKNOWN, 0.0
-        masks = np.bitwise_and.reduce([self.table[p] for p in self.places(codes)])
-        counts = np.array([np.count_nonzero(masks & np.uint64(1 << k)) for k in range(len(self.languages))])
+        places = self.places(codes)
+        masks = [np.bitwise_and.reduce([table[p] for p in places]) for table in self.tables]
+        counts = np.array([np.count_nonzero(masks[k // 64] & np.uint64(1 << k % 64)) for k in range(len(self.languages))])
         counts = np.maximum((counts - len(codes) * self.errors) / (1 - self.errors), 0)
         best = int(np.argmax(counts))
         if counts[best] < least_known * len(codes):
@@ -88,7 +91,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Fill the filters from documents with doc_id, text and lang; nulls teach nothing.
 
     A language holds an n-gram that is at least half as frequent in it as in any
-    other language. Up to 64 languages fit the masks; the most common come first.
+    other language. The most common languages come first.
     """
     known = labelled.where("lang is not null and text is not null")
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, known.count()))
@@ -109,16 +112,20 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     own = counts.withColumn("rate", rate).withColumn("most", F.max("rate").over(Window.partitionBy("code")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "code"))
     kept = own.where("rate >= 0.5 * most").withColumn("rank", rank).where(F.col("rank") <= MOST_NGRAMS)
-    found = kept.select("lang", "code", "n").toPandas()
-
-    languages = list(found.groupby("lang")["n"].sum().sort_values(ascending=False, kind="stable").index[:64])
-    table = np.zeros(1 << TABLE_BITS, np.uint64)
-    model = LanguageModel(languages, table, np.zeros(len(languages)))
-    for k, lang in enumerate(languages):
-        codes = found.loc[found["lang"] == lang, "code"].to_numpy(np.int64).view(np.uint64)
-        for places in model.places(codes):
-            table[places] |= np.uint64(1 << k)
-        model.errors[k] = np.mean(table & np.uint64(1 << k) != 0) ** len(FACTORS)
+    kept = stage(kept.select("lang", "code", "n"))
+    common = kept.groupBy("lang").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang").collect()
+
+    languages = [r.lang for r in common]
+    tables = np.zeros((-(-len(languages) // 64), 1 << TABLE_BITS), np.uint64)
+    model = LanguageModel(languages, tables, np.zeros(len(languages)))
+    for word, table in enumerate(tables):
+        own = languages[64 * word:64 * word + 64]
+        found = kept.where(F.col("lang").isin(own)).select("lang", "code").toPandas()
+        for k, lang in enumerate(own):
+            codes = found.loc[found["lang"] == lang, "code"].to_numpy(np.int64).view(np.uint64)
+            for places in model.places(codes):
+                table[places] |= np.uint64(1 << k)
+            model.errors[64 * word + k] = np.mean(table & np.uint64(1 << k) != 0) ** len(FACTORS)
     return model
 
 
@@ -128,7 +135,7 @@ def language_of(spark, model: LanguageModel, least_known: float = 0.0) -> Callab
     A text that is null or has no letter is ``und`` with score 0, as is one of whose
     n-grams the best language holds less than ``least_known``.
     """
-    shared = spark.sparkContext.broadcast(model)  # bounded: 8 MB of masks
+    shared = spark.sparkContext.broadcast(model)  # 8 MB of masks for each 64 languages
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:

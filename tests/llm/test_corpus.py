@@ -209,6 +209,15 @@ def test_language_of_held_out_documents(spark, mid_dir):
     assert {tuple(r.f) for r in odd.collect()} == {("und", 0.0)}
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    def text(k: int) -> str:  # made-up languages, each with letters of its own
+        return " ".join("".join(chr(0x4E00 + 8 * k + (j * i) % 7) for i in range(5)) for j in range(1, 7))
+
+    docs = spark.createDataFrame([(k, text(k // 2), f"l{k // 2}") for k in range(140)], "doc_id long, text string, lang string")
+    predict = language.language_of(spark, language.learn_languages(docs))
+    assert docs.where(predict("text")["lang"] != F.col("lang")).count() == 0
+
+
 def test_pipeline_removes_languages_that_no_document_teaches(spark, mid_dir):
     docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet")).where("lang is not null and text is not null")
     docs = docs.withColumn("own", F.col("lang")).withColumn("lang", F.expr("if(lang = 'es' or doc_id % 4 = 2, null, lang)"))
