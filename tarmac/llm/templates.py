@@ -58,18 +58,28 @@ class TemplateCodes(dict):
         return code
 
 
-def window_codes(words: list[str], codes: TemplateCodes) -> tuple[np.ndarray, np.ndarray]:
-    """The code of each window of words, and whether it has enough plain words."""
-    count = len(words) - WINDOW + 1
+class WordCodes(dict):
+    """The 64-bit code of each word itself, whatever its case and the signs around it."""
+
+    def __missing__(self, word: str) -> int:
+        if len(self) > KEPT_WORDS:
+            self.clear()
+        code = self[word] = xxhash.xxh3_64_intdigest(word.strip(EDGES).lower().encode("utf-8", "replace"))
+        return code
+
+
+def window_codes(words: list[str], codes: dict[str, int], size: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """The code of each window of ``size`` words, and whether it has enough plain words."""
+    count = len(words) - size + 1
     if count < 1:
         return np.zeros(0, np.uint64), np.zeros(0, bool)
     each = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     plain = np.concatenate(([0], np.cumsum(each & np.uint64(1), dtype=np.int64)))
     found = np.zeros(count, np.uint64)
-    for k in range(WINDOW):
+    for k in range(size):
         found = found * np.uint64(0x9E3779B97F4A7C15) + each[k:k + count]
         found ^= found >> np.uint64(29)
-    return found, plain[WINDOW:] - plain[:-WINDOW] >= LEAST_PLAIN
+    return found, plain[size:] - plain[:-size] >= LEAST_PLAIN
 
 
 def template_windows(texts: DataFrame, name: str, seen: np.ndarray | None = None) -> DataFrame:
@@ -111,6 +121,47 @@ def code_filter(windows: DataFrame) -> np.ndarray:
     return np.unpackbits(flags.view(np.uint8), bitorder="little").astype(bool)
 
 
+def find_whole_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Documents that hold, word for word, an item without a window of its own; None if there is no such item.
+
+    These items are short or consist mostly of numbers, names and units.
+    """
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, own = TemplateCodes(), WordCodes()
+        for batch in batches:
+            found = []
+            for key, text in zip(batch["item_id"].to_pylist(), batch["text"].to_pylist()):
+                words = (text or "").split()
+                if words and not window_codes(words, codes)[1].any():
+                    code = window_codes(words, own, len(words))[0].view(np.int64)[0]
+                    found.append({"item_id": key, "size": len(words), "code": int(code)})
+            yield pa.RecordBatch.from_pylist(found, schema=pa.schema([
+                ("item_id", pa.int64()), ("size", pa.int64()), ("code", pa.int64())]))
+
+    items = stage(benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
+        whole, "item_id long, size long, code long"))
+    sizes = [r["size"] for r in items.select("size").distinct().collect()]
+    if not sizes:
+        return None
+    seen, shift = code_filter(items), np.uint64(64 - FILTER_BITS)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = WordCodes()
+        for batch in batches:
+            for key, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                words = (text.as_py() or "").split()
+                for size in sizes:
+                    found = np.unique(window_codes(words, own, size)[0])
+                    found = found[seen[found >> shift]]
+                    if len(found):
+                        yield pa.RecordBatch.from_arrays([
+                            pa.array([key] * len(found), pa.int64()), pa.array([size] * len(found), pa.int64()),
+                            pa.array(found.view(np.int64))], ["doc_id", "size", "code"])
+
+    held = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(search, "doc_id long, size long, code long")
+    return held.join(items, ["size", "code"]).select("doc_id", "item_id").distinct()
+
+
 def same_question(windows: list[Row]) -> bool:
     """Whether a passage asks an item's question, from its windows with the words in the placeholders of both.
 
@@ -136,8 +187,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     an item if it has at least ``LEAST_SHARE`` of the item's windows, counting
     only passages that ask the ``same_question``. ``reworded`` tells that some
     numbers, names or units differ.
-    Null and empty texts, and items of fewer than ``WINDOW`` words, match
-    nothing. Rows with the same doc_id count as one document.
+    An item without a window, such as a short one, counts as one window that must
+    be verbatim. Null and empty texts match nothing. Rows with the same doc_id count as one document.
     """
     items = stage(template_windows(benchmark, "item_id"))
     sizes = items.groupBy("item_id").agg(F.countDistinct("at").alias("item_windows"))
@@ -153,5 +204,8 @@ def find_questions(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     held = passages.where(F.udf(same_question, "boolean", useArrow=False)("windows")).groupBy("doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("windows.item_at")))).alias("windows"),
         F.min(F.exists(slots, lambda s: ~s["item"].eqNullSafe(s["doc"]))).alias("reworded"))
-    return held.join(sizes, "item_id").where(F.col("windows") >= LEAST_SHARE * F.col("item_windows")).select(
+    result = held.join(sizes, "item_id").where(F.col("windows") >= LEAST_SHARE * F.col("item_windows")).select(
         "doc_id", "item_id", "windows", "item_windows", "reworded")
+    if (whole := find_whole_items(docs, benchmark)) is None:
+        return result
+    return result.union(whole.select("doc_id", "item_id", F.lit(1), F.lit(1).cast("long"), F.lit(False)))

@@ -200,6 +200,14 @@ def test_questions_with_a_changed_name_or_numbers_that_merge_or_part(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(k, k, True) for k in range(3)}
 
 
+def test_short_questions_are_found_verbatim(spark):
+    items = ["How many legs has a spider?", "Anna Ben Carla 3 Dora Emil 5 Fritz Gina 7 Hans", " "]
+    texts = [f"He asked: {items[0]} Eight.", f"of {items[1]} and", "How many legs has a beetle", items[1].replace("Emil", "Otto")]
+    found = templates.find_questions(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                     spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.reworded) for r in found.collect()} == {(0, 0, False), (1, 1, False)}
+
+
 def test_language_of_held_out_documents(spark, mid_dir):
     docs = spark.read.parquet(os.path.join(mid_dir, "documents.parquet"))
     predict = language.language_of(spark, language.learn_languages(docs.where("doc_id % 4 != 2")))
