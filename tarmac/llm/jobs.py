@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import archives, extraction, language, near_duplicates, packing, quality, rules, sharding
-from tarmac.llm import templates, token_files
+from tarmac.llm import archives, extraction, language, mixing, near_duplicates, packing, quality, rules
+from tarmac.llm import search, sharding, templates, token_files
 from tarmac.llm.tokens import default_tokenizer
 from tarmac.sources.tables import read_input
 
@@ -85,3 +85,14 @@ def text_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_input(spark, data_dir, "documents")
     score = quality.quality_of(spark, quality.learn_quality(docs))
     return docs.select("doc_id", score("text").alias("score")).withColumn("kept", F.col("score") >= 0.5)
+
+
+def search_benchmark_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark question best."""
+    return search.search(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"), best=10)
+
+
+def mix_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents to one and a half times their words, no source more than twice."""
+    found, _ = mixing.mix_sources(read_input(spark, data_dir, "documents"), weights=[3.0, 1.0, 2.0], share=1.5, most=2.0)
+    return found.select("doc_id", "size", "source_size", "target", "taken")
