@@ -147,8 +147,9 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float, most: float
                     pa.array(np.concatenate([np.zeros(0, np.int64), *drawn]))],
                     ["shard", "at", "number", "part", "block"])
 
-    drawn = docs.sparkSession.range(0, shards, 1, min(shards, 10_000)).mapInArrow(
-        draw, "shard long, at long, number long, part double, block long")
+    # Stored, so that Spark knows how large it is before the join.
+    drawn = stage(docs.sparkSession.range(0, shards, 1, min(shards, 10_000)).mapInArrow(
+        draw, "shard long, at long, number long, part double, block long"))
     order = Window.partitionBy("shard").orderBy("at", "first")
     left = F.round(F.col("part") * F.col("length")).cast("long") - F.col("first")
     mix = stage(drawn.join(document_blocks(rows, sources), ["number", "block"])
