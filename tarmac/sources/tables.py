@@ -69,6 +69,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder on any storage that Spark writes to; only for folders made in the same run."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(hadoop, True)
+
+
 def append_table(df: DataFrame, spark: SparkSession, name: str,
                  data_dir: str | None = None) -> DataFrame:
     """Append ``df`` to the named table, creating it when needed."""

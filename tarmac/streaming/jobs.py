@@ -16,16 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import epoch_seconds
 from tarmac.operators import features as fx
 from tarmac.operators import models as ml
 from tarmac.operators.joins import join_small
 from tarmac.plans.modeling import event_model
 from tarmac.session import checkpoint_path, prepare, table_path
 from tarmac.sources.tables import read_input, stream_input
+from tarmac.streaming.hours import HourlyEvents
 from tarmac.streaming.messages import EVENT_COLUMNS, deduplicate, parse_messages
 
 LATENESS = "4 hours"
+LATENESS_SECONDS = 4 * 3600
+#: Predictions follow their take-off once its hour is complete, so they come in an hour later.
+PREDICTION_LATENESS = "6 hours"
 
 
 def run_available(query_builder, name: str) -> None:
@@ -190,32 +193,17 @@ def top_events_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
             .select("msg_id", "event_type", "event_time", "origin", "dest"))
 
 
-# Columns carried by a take-off through the window aggregation.
-TAKEOFF_FIELDS = ["msg_id", "fl_date", "unique_carrier", "origin", "dest", "dep_time", "wheels_off",
-                  "dep_delay", "taxi_out", "dep_airport_lat", "dep_airport_lon", "arr_airport_lat",
+# Columns that a take-off carries until its hour is complete.
+TAKEOFF_FIELDS = ["msg_id", "event_time", "fl_date", "unique_carrier", "origin", "dest", "dep_time", "wheels_off",
+                  "dep_delay", "taxi_out", "arr_delay", "dep_airport_lat", "dep_airport_lon", "arr_airport_lat",
                   "arr_airport_lon"]
 
 
-def takeoff_window_means(takeoffs: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Each take-off with its origin's means over the hour starting in its 5-minute slot.
-
-    Sliding windows of one hour every five minutes are aggregated per origin;
-    each window also collects the take-offs of its first slot, and every
-    take-off is emitted from that window only.  The collected list holds one
-    slot of one airport, so it stays small whatever the airport.
-    """
-    ev = deduplicate(takeoffs, "wheels_off", lateness)
-    slot = F.floor(epoch_seconds("wheels_off") / 300)
-    start_slot = F.floor(F.unix_seconds(F.col("window.start")) / 300)
-    g = ev.groupBy("origin", F.window("wheels_off", "60 minutes", "5 minutes")).agg(
-        F.avg(F.when(F.col("dep_delay") != 0, F.col("dep_delay"))).alias("avg_dep_delay"),
-        F.avg(F.when(F.col("taxi_out") != 0, F.col("taxi_out"))).alias("avg_taxi_out"),
-        F.collect_list(F.when(slot == start_slot, F.struct(*[F.col(c) for c in TAKEOFF_FIELDS])))
-        .alias("_ev"))
-    return g.select(F.col("window.start").alias("window_start"), "avg_dep_delay", "avg_taxi_out",
-                    F.explode("_ev").alias("_e")).select(
-        "window_start", *[F.col(f"_e.{c}").alias(c) for c in TAKEOFF_FIELDS],
-        "avg_dep_delay", "avg_taxi_out")
+def takeoffs(events: DataFrame, kind: str) -> DataFrame:
+    """Messages of one event type about flights that took off, neither cancelled nor diverted."""
+    flown = [~F.coalesce(c, F.lit(False)) for c in ("cancelled", "diverted")]
+    return events.where((F.col("event_type") == kind) & flown[0] & flown[1]
+                        & F.col("wheels_off").isNotNull()).select(*TAKEOFF_FIELDS)
 
 
 SERVING_COLUMNS = ["event_time", "dep_delay", "taxi_out", "distance", "origin", "dest", "dep_hour",
@@ -223,30 +211,69 @@ SERVING_COLUMNS = ["event_time", "dep_delay", "taxi_out", "distance", "origin",
                    "arr_airport_lon", "avg_dep_delay", "avg_taxi_out"]
 
 
+def scored_takeoffs(spark: SparkSession, data_dir: str) -> HourlyEvents:
+    """Score all new take-offs with the saved model, each once its hour of window means is complete."""
+    model = event_model(spark, data_dir)
+
+    def score(closed: DataFrame) -> DataFrame:
+        rows = fx.event_examples(closed, for_training=False, time_col="wheels_off", extra=("msg_id",))
+        scored = ml.predict(model, rows.withColumn("dep_hour", F.col("dep_hour").cast("double")))
+        return scored.withColumn("dep_hour", F.col("dep_hour").cast("bigint")).select(
+            *SERVING_COLUMNS, "prob_ontime", "msg_id")
+
+    hours = HourlyEvents(spark, table_path(spark, "live_predictions", data_dir), LATENESS_SECONDS, score)
+    hours.run(takeoffs(event_stream(spark, data_dir), "wheelsoff"),
+              checkpoint_path(spark, "live_predictions", data_dir), "live_predictions")
+    return hours
+
+
 def score_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score take-offs as they stream in with live window means; append predictions to a table.
 
     The saved model of take-off events is used; only the first start fits it.
     """
-    model = event_model(spark, data_dir)
-    takeoffs = (event_stream(spark, data_dir)
-                .where((F.col("event_type") == "wheelsoff")
-                       & ~F.coalesce(F.col("cancelled"), F.lit(False))
-                       & ~F.coalesce(F.col("diverted"), F.lit(False))
-                       & F.col("wheels_off").isNotNull()))
-    windowed = takeoff_window_means(takeoffs)
-    path = table_path(spark, "streaming_preds", data_dir)
-
-    def score(batch: DataFrame, batch_id: int) -> None:
-        feats = fx.event_examples(batch, for_training=False, time_col="wheels_off",
-                                  extra=("msg_id",))
-        scored = ml.predict(model, feats.withColumn("dep_hour", F.col("dep_hour").cast("double")))
-        out = scored.select(*[F.col(c) for c in SERVING_COLUMNS if c != "dep_hour"],
-                            F.col("dep_hour").cast("bigint").alias("dep_hour"), "prob_ontime",
-                            "msg_id")
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    writer = (windowed.writeStream.outputMode("update").foreachBatch(score)
-              .option("checkpointLocation", checkpoint_path(spark, "streaming_preds", data_dir)))
-    run_available(writer, "streaming_preds")
-    return newest_versions(spark, path, ["msg_id"]).select(*SERVING_COLUMNS, "prob_ontime")
+    return scored_takeoffs(spark, data_dir).read(spark).select(*SERVING_COLUMNS, "prob_ontime")
+
+
+def stream_training_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled example for each flight that arrived, added to a training table as messages
+    stream in. An arrival tells of a take-off up to a day earlier, so hours stay open for a day."""
+    hours = HourlyEvents(
+        spark, table_path(spark, "live_examples", data_dir), 24 * 3600,
+        lambda closed: fx.event_examples(closed, for_training=True, extra=("msg_id", "wheels_off")))
+    hours.run(takeoffs(event_stream(spark, data_dir), "arrived"),
+              checkpoint_path(spark, "live_examples", data_dir), "live_examples")
+    features = [c for c in SERVING_COLUMNS if c != "event_time"]
+    return hours.read(spark).select("msg_id", "wheels_off", "ontime", *features, "data_split")
+
+
+def prediction_outcomes(predictions: DataFrame, arrivals: DataFrame, within: str = "24 hours") -> DataFrame:
+    """Each scored take-off with the arrival of the same flight, up to ``within`` later.
+
+    Works on streams with a watermark on event_time and on arr_time, and on tables. A
+    pair comes out as soon as both sides are there, whichever came first. Spark forgets
+    a take-off once no arrival within the range can follow, and an arrival once its
+    take-off would be too late. A flight is told by carrier, airports and take-off time;
+    a null in any of them matches nothing.
+    """
+    arrived = arrivals.select("unique_carrier", F.col("origin").alias("from"), F.col("dest").alias("to"),
+                              F.unix_micros("wheels_off").alias("off"), "arr_time", "arr_delay")
+    # The time is compared as a number: as a key, its watermark would drop take-offs before they land.
+    same = ((F.col("carrier") == F.col("unique_carrier")) & (F.col("origin") == F.col("from"))
+            & (F.col("dest") == F.col("to")) & (F.unix_micros("event_time") == F.col("off")))
+    in_time = (F.col("arr_time") >= F.col("event_time")) & (F.col("arr_time") <= F.col("event_time") + F.expr(f"interval {within}"))
+    return predictions.select("event_time", "carrier", "origin", "dest", "prob_ontime").join(arrived, same & in_time).select(
+        "event_time", "carrier", "origin", "dest", "arr_time", "arr_delay",
+        fx.ontime_number(null_on_time=True).alias("ontime"), "prob_ontime")
+
+
+def live_prediction_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live predictions beside what happened: scored take-offs joined with later arrival messages."""
+    scored = scored_takeoffs(spark, data_dir).stream(spark).withWatermark("event_time", PREDICTION_LATENESS)
+    arrived = event_stream(spark, data_dir).where("event_type = 'arrived' and arr_time is not null")
+    outcomes = prediction_outcomes(scored, deduplicate(arrived, "arr_time", LATENESS))
+    path = table_path(spark, "prediction_outcomes", data_dir)
+    writer = outcomes.writeStream.outputMode("append").format("parquet").option("path", path).option(
+        "checkpointLocation", checkpoint_path(spark, "prediction_outcomes", data_dir))
+    run_available(writer, "prediction_outcomes")
+    return spark.read.schema(outcomes.schema).parquet(path)

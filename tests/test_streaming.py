@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from tarmac.operators.features import event_examples
 from tarmac.operators.windows import slot_window_means
 from tarmac.sources.tables import read_input
 from tarmac.streaming import jobs
@@ -64,16 +65,13 @@ def test_one_departure_fills_twelve_windows(spark):
     assert all(r["avg_arr_delay"] is None and r["avg_dep_delay"] == 5.0 for r in got)
 
 
-def test_streamed_takeoff_means_equal_batch(spark, small_dir):
-    events = _batch_events(spark, small_dir).where(
-        (F.col("event_type") == "wheelsoff") & ~F.coalesce(F.col("cancelled"), F.lit(False))
-        & ~F.coalesce(F.col("diverted"), F.lit(False)) & F.col("wheels_off").isNotNull())
-    via_windows = jobs.takeoff_window_means(events).select("msg_id", "avg_dep_delay", "avg_taxi_out")
-    via_frames = slot_window_means(events, "origin", "wheels_off",
-                                   {"avg_dep_delay": "dep_delay", "avg_taxi_out": "taxi_out"}
-                                   ).select("msg_id", "avg_dep_delay", "avg_taxi_out")
-    assert via_windows.count() == events.count()
-    assert same_rows(via_windows, via_frames)
+def test_streamed_predictions_use_the_means_of_a_batch_job(spark, small_dir):
+    batch = jobs.takeoffs(_batch_events(spark, small_dir), "wheelsoff")
+    means = slot_window_means(batch, "origin", "wheels_off", {"avg_dep_delay": "dep_delay", "avg_taxi_out": "taxi_out"})
+    want = event_examples(means, for_training=False, extra=("msg_id",)).select("msg_id", "avg_dep_delay", "avg_taxi_out")
+    found = jobs.scored_takeoffs(spark, small_dir).read(spark)
+    assert found.count() == want.count() > 0
+    assert same_rows(found.select(*want.columns), want)
 
 
 def test_closed_windows_ignore_late_rows(spark):
