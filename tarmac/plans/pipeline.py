@@ -3,6 +3,8 @@ files to UTC flights and flight events."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,11 @@ from tarmac.operators import clean, events as ev
 from tarmac.operators.timezones import correct_timezones
 from tarmac.plans.inputs import (airport_zones, airports, busiest_origin, flights,
                                  formatted_airports, raw_flights, utc_flights)
-from tarmac.session import prepare, table_path
+from tarmac.session import checkpoint_path, prepare, table_path
 from tarmac.sources import export, ingest
 from tarmac.sources.landed import RAW_COLUMNS, load_landed_csv
 from tarmac.sources.tables import read_input, replace_table
+from tarmac.streaming import channels
 
 
 def canonical_flights_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,12 +194,23 @@ def delivery_schedule_job(spark: SparkSession, data_dir: str, start=None, end=No
     return ev.delivery_schedule(_events(spark, data_dir), start, end, jitter)
 
 
+def replay_events(spark: SparkSession, data_dir: str, name: str, start=None, end=None,
+                  jitter: str = "none") -> Iterator[str]:
+    """Send each scheduled event once to the channel of its type, in time order.
+
+    Gives the channels' path whenever another part has gone out. ``name`` tells one
+    replay from another: a rerun under the same name sends nothing again.
+    """
+    schedule = delivery_schedule_job(spark, data_dir, start, end, jitter)
+    messages = schedule.select(F.col("event_type").alias("channel"),
+                               F.date_format("event_time", ev.JSON_TIME_FORMAT).alias("event_timestamp"),
+                               F.col("event_data").alias("payload"), "notify_time", "event_time")
+    most = len(ev.EVENT_CLOCKS) * raw_flights(spark, data_dir).count()
+    return channels.replay(messages, most, table_path(spark, name, data_dir), checkpoint_path(spark, name, data_dir), name)
+
+
 def route_events_job(spark: SparkSession, data_dir: str, jitter: str = "none") -> DataFrame:
-    """Each scheduled event written to the channel of its type, with its timestamp attribute."""
-    sched = delivery_schedule_job(spark, data_dir, jitter=jitter)
-    msgs = sched.select(F.col("event_type").alias("channel"),
-                        F.date_format("event_time", ev.JSON_TIME_FORMAT).alias("event_timestamp"),
-                        F.col("event_data").alias("payload"), "notify_time")
-    path = table_path(spark, "channels", data_dir)
-    msgs.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("channel").parquet(path)
-    return spark.read.parquet(path).select("channel", "event_timestamp", "payload", "notify_time")
+    """Each scheduled event sent once to the channel of its type, with its timestamp attribute."""
+    for path in replay_events(spark, data_dir, f"routed_{jitter}", jitter=jitter):
+        pass
+    return spark.read.schema(channels.MESSAGE).parquet(path).select("channel", "event_timestamp", "payload", "notify_time")

@@ -13,6 +13,8 @@ watermark closes it, while the watermark still bounds the state.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,10 @@ from tarmac.operators import features as fx
 from tarmac.operators import models as ml
 from tarmac.operators.joins import join_small
 from tarmac.plans.modeling import event_model
+from tarmac.plans.pipeline import replay_events
 from tarmac.session import checkpoint_path, prepare, table_path
 from tarmac.sources.tables import read_input, stream_input
+from tarmac.streaming import channels
 from tarmac.streaming.hours import HourlyEvents
 from tarmac.streaming.messages import EVENT_COLUMNS, deduplicate, parse_messages
 
@@ -108,9 +112,13 @@ def airport_window_stats(events: DataFrame, size: str = "60 minutes", every: str
     """Per airport and sliding window: mean delays of departures and arrivals, event count,
     and first and last event time, one event per message id.  Works on batch
     and streaming frames alike."""
-    ev = deduplicate(events.where(F.col("event_type").isin("departed", "arrived")),
-                     "event_time", lateness)
-    ev = ev.withColumn("airport", F.when(F.col("event_type") == "departed", F.col("origin"))
+    return window_stats(deduplicate(events.where(F.col("event_type").isin("departed", "arrived")),
+                                    "event_time", lateness), size, every)
+
+
+def window_stats(events: DataFrame, size: str = "60 minutes", every: str = "5 minutes") -> DataFrame:
+    """``airport_window_stats`` of departed and arrived events that each count."""
+    ev = events.withColumn("airport", F.when(F.col("event_type") == "departed", F.col("origin"))
                        .otherwise(F.col("dest")))
     g = ev.groupBy("airport", F.window("event_time", size, every).alias("w")).agg(
         F.avg(F.when(F.col("event_type") == "arrived", F.col("arr_delay"))).alias("avg_arr_delay"),
@@ -165,6 +173,24 @@ def closed_airport_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming_airport_delays_job(spark, data_dir, mode="append")
 
 
+def replay_live_delays_job(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """The airport statistics that the live dashboard would have shown for past flights.
+
+    The flights' events go out in time order, to one channel for each type. The live side
+    takes the departures and the arrivals as two streams and merges them. Each period has
+    channels of its own, so a rerun sends nothing again.
+    """
+    name = "replay_" + "_".join(re.sub(r"\W", "-", str(t)) for t in (start, end))
+    stats = table_path(spark, f"{name}_delays", data_dir)
+    for path in replay_events(spark, data_dir, name, start, end):
+        departed, arrived = (parse_messages(channels.subscribe(spark, path, kind).select(
+            F.lit(None).cast("long").alias("msg_id"), F.col("notify_time").alias("publish_time"),
+            F.col("payload").alias("body"))) for kind in ("departed", "arrived"))
+        write_window_stats(window_stats(channels.union_streams(departed, arrived, lateness=LATENESS)),
+                           stats, checkpoint_path(spark, f"{name}_delays", data_dir), name=f"{name}_delays")
+    return read_window_stats(spark, stats)
+
+
 def latest_airport_delays(stats: DataFrame, airports: DataFrame) -> DataFrame:
     """Per airport: 'lat,lon' location of its current version and its newest window statistics."""
     current = (airports.where(F.col("airport_is_latest") == 1)
