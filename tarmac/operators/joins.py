@@ -30,3 +30,33 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting the lookup when its size allows."""
     return big.join(broadcast_if_small(small, max_rows), on, how)
+
+
+def join_ranges(rows: DataFrame, value: str, ranges: DataFrame, low: str, high: str) -> DataFrame:
+    """Each row with every range that holds its value: ``low <= value < high``.
+
+    A null end is open; a null value is in no range. The span of all ends is cut into
+    cells about as wide as a range on average, so all ranges together cover at most
+    three cells each. Rows meet only the ranges of their own cell, in an equi-join
+    that Spark can broadcast, spread and split like any other. ``rows`` and
+    ``ranges`` must not share column names.
+    """
+    ends = ranges.agg(*[f(g(F.col(low).cast("double"), F.col(high).cast("double"))) for f, g in ((F.min, F.least), (F.max, F.greatest))])
+    first, last = ends.first()
+    if first is None:
+        first = last = 0.0
+
+    def within(c: F.Column) -> F.Column:
+        return F.least(F.greatest(c.cast("double"), F.lit(first)), F.lit(last))
+
+    start, end = (within(F.coalesce(F.col(c).cast("double"), F.lit(edge))) for c, edge in ((low, first), (high, last)))
+    width = ranges.agg(F.avg(F.greatest(end - start, F.lit(0.0)))).first()[0] or 1.0
+
+    def cell(c: F.Column) -> F.Column:
+        return F.floor((c - F.lit(first)) / F.lit(width)).cast("long")
+
+    some = F.col(low).isNull() | F.col(high).isNull() | (F.col(low) < F.col(high))
+    spread = ranges.where(some).withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))
+    inside = (F.col(low).isNull() | (F.col(value) >= F.col(low))) & (F.col(high).isNull() | (F.col(value) < F.col(high)))
+    placed = rows.where(F.col(value).isNotNull()).withColumn("_cell", cell(within(F.col(value))))
+    return placed.join(broadcast_if_small(spread), "_cell").where(inside).drop("_cell")

@@ -15,8 +15,8 @@ from itertools import combinations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier)
-from pyspark.ml.feature import (Imputer, OneHotEncoder, SQLTransformer, StandardScaler,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import (FeatureHasher, Imputer, OneHotEncoder, SQLTransformer,
+                                StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +75,26 @@ def logistic_pipeline(numeric: list[str], categorical: list[str] = (), impute: b
     return Pipeline(stages=stages)
 
 
+def hashed_logistic_pipeline(numeric: list[str], codes: list[list[str]], buckets: int = 1000,
+                             penalty: float = 0.01) -> Pipeline:
+    """Logistic regression on imputed numbers and hashed text, without a learned vocabulary.
+
+    Each entry of ``codes`` is a group of text columns whose joined text falls into one
+    of ``buckets`` by its MD5 hash, so codes that the training rows lack are accepted
+    too. A null in a group gives no bucket.
+    """
+    names = ["_".join(group) + "_bucket" for group in codes]
+    columns = [f"conv(substr(md5(concat_ws('-', {', '.join(group)})), 1, 8), 16, 10) % {buckets}" for group in codes]
+    known = [" and ".join(f"{c} is not null" for c in group) for group in codes]
+    select = ", ".join(f"if({k}, cast(cast({c} as int) as string), null) as {n}" for k, c, n in zip(known, columns, names))
+    stages, inputs = _imputed(list(numeric))
+    hasher = FeatureHasher(inputCols=names, outputCol="hashed", numFeatures=16 * buckets)
+    return Pipeline(stages=[
+        SQLTransformer(statement=f"select *, {select} from __THIS__"), hasher, *stages,
+        VectorAssembler(inputCols=[*inputs, "hashed"], outputCol="features"),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=penalty, maxIter=50)])
+
+
 def boosted_trees_pipeline(numeric: list[str], categorical: list[str] = (), max_depth: int = 6,
                            max_bins: int = 32, max_iter: int = 40, step_size: float = 0.1,
                            subsample: float = 1.0, seed: int = 13,
@@ -243,3 +263,40 @@ def linear_attributions(df: DataFrame, names: list[str], weights: list[float], i
 
     return df.withColumns({"prob_ontime": probability(frozenset(every)), "baseline_prob": probability(frozenset()),
                            **{f"attr_{n}": attribution(i) for i, n in enumerate(names)}})
+
+
+def sampled_attributions(model: PipelineModel, df: DataFrame, baseline: dict, orders: int = 8, seed: int = 13) -> DataFrame:
+    """Shapley attributions of any model's probability, sampled over orders of its inputs.
+
+    Along each order the inputs change one by one from ``baseline`` (name to value) to
+    the row's own, and each gets the change in probability that it brings. Orders come
+    in pairs, one the reverse of the other, and are the same for all rows. So a row is
+    scored once for each distinct mix of own and baseline values, in one pass, and the
+    attributions always sum to the gap between its probability and the baseline's.
+
+    Adds prob_ontime, baseline_prob and attr_<name>. A null in an input counts as the
+    row's own value.
+    """
+    names, draw = list(baseline), random.Random(seed)
+    walks = [w for _ in range((orders + 1) // 2) for w in [draw.sample(names, len(names))] for w in (w, w[::-1])]
+    mixes: dict[frozenset, dict[str, float]] = {frozenset(): {}, frozenset(names): {}}
+    for walk in walks:
+        for k, name in enumerate(walk):
+            for own, sign in ((frozenset(walk[:k]), -1), (frozenset(walk[:k + 1]), 1)):
+                share = mixes.setdefault(own, {})
+                share[name] = share.get(name, 0.0) + sign / len(walks)
+
+    def of_mix(value) -> F.Column:
+        return F.element_at(F.array(*[F.lit(value(own, share)) for own, share in mixes.items()]), F.col("_mix") + 1)
+
+    types = dict(df.dtypes)
+    rows = df.select(F.monotonically_increasing_id().alias("_row"), F.struct(*df.columns).alias("_own"), *df.columns)
+    rows = rows.withColumn("_mix", F.explode(F.sequence(F.lit(0), F.lit(len(mixes) - 1))))
+    rows = rows.withColumns({n: F.when(of_mix(lambda own, _, n=n: n in own), F.col(n)).otherwise(F.lit(baseline[n]).cast(types[n]))
+                             for n in names})
+    scored = predict(model, rows).select("_row", "_own", "_mix", "prob_ontime")
+    found = scored.groupBy("_row").agg(
+        F.first("_own").alias("_own"), F.max(F.when(F.col("_mix") == 1, F.col("prob_ontime"))).alias("prob_ontime"),
+        F.max(F.when(F.col("_mix") == 0, F.col("prob_ontime"))).alias("baseline_prob"),
+        *[F.sum(F.col("prob_ontime") * of_mix(lambda _, share, n=n: share.get(n, 0.0))).alias(f"attr_{n}") for n in names])
+    return found.select("_own.*", "prob_ontime", "baseline_prob", *[f"attr_{n}" for n in names])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import round_half_away
+from tarmac.operators.joins import join_ranges
 
 
 def _values(name: str, values, dtype: str) -> F.Column:
@@ -409,44 +410,26 @@ def bayes_thresholds(table: DataFrame, target: float = 0.7) -> DataFrame:
             .select("band", "dist_lo", "dist_hi", "delay_thresh", "frac_ontime", "score"))
 
 
-def _half_away(x: float) -> int:
-    """Whole number nearest x, halves away from zero."""
-    import math
-    return int(math.floor(abs(x) + 0.5)) * (1 if x >= 0 else -1)
-
-
-def evaluate_bayes(flights: DataFrame, thresholds: list[tuple], limit: float = 15,
+def evaluate_bayes(flights: DataFrame, thresholds: DataFrame, limit: float = 15,
                    open_end: int = 100000) -> DataFrame:
     """Per distance band, shares of right and wrong cancel decisions under the band's threshold.
 
-    ``thresholds`` are ``(band, dist_lo, dist_hi, delay_thresh)`` tuples (one
-    per band, a handful at most), turned into a ``when`` chain instead of a
-    join.  Rows with NULL delays stay in each band's total.
+    ``thresholds`` has band, dist_lo, dist_hi (null for the open band) and delay_thresh.
+    Rows with NULL delays stay in each band's total.
     """
-    band = F.lit(None).cast("bigint")
-    cut = F.lit(None).cast("double")
-    for b, lo, hi, c in sorted(thresholds, key=lambda r: -r[1]):
-        inside = F.col("distance") >= F.lit(lo)
-        if hi is not None:
-            inside = inside & (F.col("distance") < F.lit(hi))
-        band = F.when(inside, F.lit(b).cast("bigint")).otherwise(band)
-        cut = F.when(inside, F.lit(float(c))).otherwise(cut)
-    labels = F.create_map(*[x for b, lo, hi, c in thresholds for x in (
-        F.lit(b).cast("bigint"),
-        F.lit(f"{_half_away(lo)}-{open_end if hi is None else _half_away(hi)} miles"))])
-    df = flights.withColumn("band", band).withColumn("_c", cut).where(F.col("band").isNotNull())
-    dep, arr = F.col("dep_delay"), F.col("arr_delay")
-    keep, on = dep < F.col("_c"), arr < F.lit(limit)
+    bands = thresholds.select("band", "dist_lo", "dist_hi", "delay_thresh")
+    df = join_ranges(flights.select("distance", "dep_delay", "arr_delay"), "distance", bands, "dist_lo", "dist_hi")
+    keep, on = F.col("dep_delay") < F.col("delay_thresh"), F.col("arr_delay") < F.lit(limit)
     n = F.count(F.lit(1))
 
     def share(cond):
         return round_half_away(F.count_if(F.coalesce(cond, F.lit(False))) / n, 2)
 
-    return (df.groupBy("band")
+    low, high = (round_half_away(c).cast("long") for c in ("dist_lo", "dist_hi"))
+    label = F.concat(low.cast("string"), F.lit("-"), F.coalesce(high, F.lit(open_end)).cast("string"), F.lit(" miles"))
+    return (df.groupBy("band", label.alias("bin"))
             .agg(share(keep & on).alias("correct_nocancel"),
                  share(~keep & on).alias("false_positive"),
                  share(keep & ~on).alias("false_negative"),
                  share(~keep & ~on).alias("correct_cancel"),
-                 n.alias("total_flights"))
-            .select("band", labels[F.col("band")].alias("bin"), "correct_nocancel",
-                    "false_positive", "false_negative", "correct_cancel", "total_flights"))
+                 n.alias("total_flights")))

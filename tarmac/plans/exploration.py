@@ -159,7 +159,4 @@ def bayes_thresholds_job(spark: SparkSession, data_dir: str, target: float = 0.7
 
 def evaluate_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of right and wrong cancel decisions per band on held-out days."""
-    lookup = [(int(r["band"]), float(r["dist_lo"]),
-               None if r["dist_hi"] is None else float(r["dist_hi"]), int(r["delay_thresh"]))
-              for r in bayes_thresholds_job(spark, data_dir).collect()]
-    return stats.evaluate_bayes(_bayes_input(spark, data_dir, False), lookup)
+    return stats.evaluate_bayes(_bayes_input(spark, data_dir, False), bayes_thresholds_job(spark, data_dir))

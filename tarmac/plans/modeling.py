@@ -12,6 +12,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.columns import md5_bucket
 from tarmac.operators import features as fx
 from tarmac.operators import models as ml
 from tarmac.operators.clean import normal_operations
@@ -119,6 +120,42 @@ def explain_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*names, "ontime", "prob_ontime", "baseline_prob", *[f"attr_{n}" for n in names])
 
 
+def explain_boosted_trees_job(spark: SparkSession, data_dir: str, orders: int = 8) -> DataFrame:
+    """What moves the boosted trees' on-time probability of each evaluation flight away from
+    that of a typical flight: median numbers between the most common airports."""
+    inputs = BASE_FEATURES + ["origin", "dest"]
+    ex = ml.label_column(basic_examples_job(spark, data_dir, airports=True))
+    ex = _stored(ex, spark, data_dir, "explain_trees")
+    train = ex.where(~F.col("is_eval_day"))
+    model = ml.boosted_trees_pipeline(BASE_FEATURES, ["origin", "dest"]).fit(train)
+    typical = train.agg(*[F.median(c).alias(c) for c in BASE_FEATURES],
+                        *[F.mode(c, True).alias(c) for c in ("origin", "dest")]).first().asDict()
+    rows = ex.where("is_eval_day").select(*inputs, "ontime")
+    return ml.sampled_attributions(model, rows, typical, orders)
+
+
+def score_unseen_airports_job(spark: SparkSession, data_dir: str, percent: int = 20) -> DataFrame:
+    """How a model does at airports it never saw, beside those it knows.
+
+    A hash of the code makes some airports new. The model is fitted without their
+    flights, and takes airports and routes as hashed inputs, which accept any code.
+    """
+    ex = full_examples_frame(spark, data_dir).withColumn("label", F.col("ontime"))
+    new = [F.coalesce(md5_bucket(c, 100) < percent, F.lit(False)) for c in ("origin", "dest")]
+    ex = ex.withColumn("airports", F.when(new[0] | new[1], "new").otherwise("known"))
+    ex = _stored(ex.withColumns({c: F.col(c).cast("double") for c in ("dep_hour", "is_weekday")}), spark, data_dir, "unseen_airports")
+    train = ex.where("data_split = 'TRAIN' and airports = 'known'")
+    pipeline = ml.hashed_logistic_pipeline(DENSE_FEATURES + ["dep_hour", "is_weekday"], [["origin"], ["dest"], ["carrier"], ["origin", "dest"]])
+    model = ml.save_and_load(pipeline.fit(train), _model_path(spark, data_dir, "unseen_airports"))
+    base = train.agg(F.avg("ontime")).first()[0]
+    scored = ml.predict(model, ex.where("data_split = 'TEST'")).select(*ex.drop("label").columns, "prob_ontime")
+    scored = replace_table(scored, spark, "unseen_airports_scored", data_dir)
+    error = lambda guess: F.sqrt(F.avg(F.pow(F.col("ontime") - guess, 2)))
+    return scored.groupBy("airports").agg(
+        F.count("*").alias("num_flights"), F.avg("ontime").alias("frac_ontime"),
+        error(F.col("prob_ontime")).alias("rmse"), error(F.lit(base)).alias("base_rmse"))
+
+
 def event_rows(spark: SparkSession, data_dir: str, purpose: str, split: F.Column | None = None) -> DataFrame:
     """The windowed training set with labels and dates, stored under a per-job name."""
     ex = fx.event_examples(window_stats_frame(spark, data_dir), split=split, extra=("fl_date",))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -90,3 +91,48 @@ def test_wide_and_deep_close_to_logistic_rmse(spark, mid_dir):
     assert wd_rmse <= _rmse(logistic, F.col("label")) + 0.01
     const = test_rows.agg(F.sqrt(F.avg(F.pow(F.col("label") - F.lit(rate), 2)))).first()[0]
     assert wd_rmse < const
+
+
+def _made_up_flights(spark, codes):
+    """Rows whose outcome depends on the delay and on the airport, in made-up codes."""
+    draw = random.Random(3)
+    rows = []
+    for _ in range(1500):
+        origin, delay, taxi = draw.choice(codes), draw.uniform(-10, 40), draw.uniform(5, 40)
+        late = delay + (15 if origin.startswith("B") else 0) + draw.gauss(0, 6) > 18
+        rows.append((origin, delay, None if draw.random() < 0.05 else taxi, 0.0 if late else 1.0))
+    return spark.createDataFrame(rows, "origin string, dep_delay double, taxi_out double, label double")
+
+
+def test_sampled_attributions_of_any_model(spark):
+    rows = _made_up_flights(spark, ["AAA", "BBB", "CCC"]).dropna()
+    trees = ml.boosted_trees_pipeline(["dep_delay", "taxi_out"], ["origin"], max_depth=3, max_iter=5).fit(rows)
+    typical = {"dep_delay": 5.0, "taxi_out": 15.0, "origin": "AAA"}
+    found = ml.sampled_attributions(trees, rows, typical, orders=4).collect()
+    assert len(found) == rows.count()
+    for r in found:
+        assert abs(r.attr_dep_delay + r.attr_taxi_out + r.attr_origin - (r.prob_ontime - r.baseline_prob)) < 1e-9
+    assert all(abs(r.attr_origin) < 1e-9 for r in found if r.origin == "AAA")
+    assert sum(r.attr_origin for r in found if r.origin == "BBB") < -1
+
+    # Six orders of three inputs are all there are: the sample then equals the exact values.
+    numbers = rows.withColumn("size", rows.taxi_out * rows.dep_delay / 100)
+    inputs = ["dep_delay", "taxi_out", "size"]
+    linear = ml.logistic_pipeline(inputs).fit(numbers)
+    base = {"dep_delay": 5.0, "taxi_out": 15.0, "size": 0.5}
+    exact = ml.linear_attributions(numbers, *ml.logistic_weights(linear), base)
+    close = ml.sampled_attributions(linear, numbers, base, orders=200)
+    key = lambda r: (r.dep_delay, r.taxi_out)
+    for a, b in zip(sorted(exact.collect(), key=key), sorted(close.collect(), key=key)):
+        assert all(abs(a[f"attr_{n}"] - b[f"attr_{n}"]) < 0.05 for n in inputs)
+
+
+def test_hashed_model_scores_codes_it_never_saw(spark):
+    rows = _made_up_flights(spark, ["AAA", "BBB", "CCC"]).withColumn("dest", F.lit("ZZZ"))
+    model = ml.hashed_logistic_pipeline(["dep_delay", "taxi_out"], [["origin"], ["dest"], ["origin", "dest"]]).fit(rows)
+    unseen = _made_up_flights(spark, ["ADX", "NEW"]).withColumn("dest", F.when(F.col("origin") == "NEW", "QQQ"))
+    scored = ml.predict(model, unseen)
+    error, constant = scored.agg(F.avg(F.pow(F.col("label") - F.col("prob_ontime"), 2)), F.var_pop("label")).first()
+    assert scored.count() == 1500 and error < 0.6 * constant
+    means = {r[0]: r[1] for r in ml.predict(model, rows).groupBy("origin").agg(F.avg("prob_ontime")).collect()}
+    assert means["BBB"] < means["AAA"] - 0.2
