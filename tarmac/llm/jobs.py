@@ -69,8 +69,9 @@ def document_language_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all near-duplicate documents by runs of four words."""
     groups = near_duplicates.find_groups(read_input(spark, data_dir, "documents").select("doc_id", "text"), length=4)
-    return groups.select("doc_id", F.col("_runs").alias("n_shingles"), F.col("first.doc_id").alias("component_id"),
-                         F.col("doc_id").eqNullSafe(F.col("first.doc_id")).alias("kept"))
+    own, first = F.col("document.doc_id"), F.col("first.doc_id")
+    return groups.select(own.alias("doc_id"), F.col("runs").alias("n_shingles"), first.alias("component_id"),
+                         own.eqNullSafe(first).alias("kept"))
 
 
 def token_files_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.storage import stage
+from tarmac.operators.joins import broadcast_if_small
 
 #: Learning reads about so many documents, dealt by a hash of their ids.
 SAMPLE_DOCUMENTS = 20_000
@@ -93,9 +94,13 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
     A language holds an n-gram that is at least half as frequent in it as in any
     other language. The most common languages come first.
     """
-    known = labelled.where("lang is not null and text is not null")
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, known.count()))
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
+    sizes = stage(known.groupBy("lang").agg(F.count("*").alias("size")))
+    total, languages = sizes.agg(F.sum("size"), F.count("*")).first()
+    # Each language gets its part of the sample, so that rare ones are learned from large tables too.
+    share = F.greatest(F.lit(SAMPLE_DOCUMENTS / (total or 1)), F.lit(SAMPLE_DOCUMENTS / max(1, languages)) / F.col("size"))
+    sample = known.join(broadcast_if_small(sizes), "lang").where(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) < share * (1 << 20))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

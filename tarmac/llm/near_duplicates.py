@@ -14,8 +14,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tarmac.llm.storage import ROW_BITS, stage, stage_rows
+from tarmac.llm.storage import RowFlags, stage, stage_rows, working_tables
 
 #: Two sets with similarity 0.8 share a band in all but one of 14,000 cases.
 BANDS, BAND_HASHES = 24, 5
@@ -26,8 +27,6 @@ PARITY = 16
 #: Pairs whose estimated similarity is so far below the wanted one aren't compared in full.
 MARGIN = 0.16
 BLOCK = 4096
-#: The filter of wanted rows has ``1 << FILTER_BITS`` places; slices of the table start so far apart.
-FILTER_BITS, SLICE_STEP = 23, 1_000_003
 
 _random = np.random.default_rng(20)
 FACTORS = _random.integers(0, 1 << 32, BANDS * BAND_HASHES, np.uint32)[:, None] | np.uint32(1)
@@ -107,14 +106,15 @@ def signatures_agree(a: str, b: str, similarity: float) -> Column:
 
 
 def fingerprint(docs: DataFrame, length: int) -> DataFrame:
-    """Stage ``docs`` with columns _runs (set size), _set, _signature and _bands, and row."""
-    schema = (", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-              + ", _runs long, _set binary, _signature array<long>, _bands array<long>")
+    """Stage ``docs`` as column document, with runs (set size), set, signature, bands and row."""
+    schema = T.StructType([
+        T.StructField("document", docs.schema), T.StructField("runs", T.LongType()), T.StructField("set", T.BinaryType()),
+        *[T.StructField(name, T.ArrayType(T.LongType())) for name in ("signature", "bands")]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sets, signatures, bands = [], [], [], []
-            for text in batch["text"]:
+            for text in batch["document"].field("text"):
                 runs = shingles(text.as_py(), length)
                 least = minima(runs)
                 sizes.append(len(runs))
@@ -122,41 +122,65 @@ def fingerprint(docs: DataFrame, length: int) -> DataFrame:
                 signatures.append(signature(least, runs))
                 bands.append(band_codes(least))
             yield pa.RecordBatch.from_arrays([
-                *batch.columns, pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-                pa.array(signatures, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))],
-                [*batch.schema.names, "_runs", "_set", "_signature", "_bands"])
+                batch["document"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
+                pa.array(signatures, pa.list_(pa.int64())), pa.array(bands, pa.list_(pa.int64()))], schema.names)
 
-    return stage_rows(docs.mapInArrow(run, schema))
+    return stage_rows(docs.select(F.struct(*docs.columns).alias("document")).mapInArrow(run, schema), lasting=True)
 
 
 def find_groups(docs: DataFrame, length: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Add ``first``, the document that stands for each one's group, and ``_runs``.
+    """For each document the one that stands for its group.
 
-    ``docs`` has doc_id and text; other columns stay. Documents are linked if
+    ``docs`` has doc_id and text, and any other columns. Documents are linked if
     their sets of word runs have at least ``similarity`` of their union in common,
-    and a group is what links connect. ``first`` is a struct (unnamed, doc_id, row):
-    the group's smallest doc_id and, for repeated ids, the first of those rows.
-    A text without words is linked with nothing. The result also has ``row``.
+    and a group is what links connect. A null text, or one without words, is linked
+    with nothing. Repeated rows are documents of their own.
+
+    Returns document (a struct of all columns of ``docs``), runs (the size of its set),
+    row, which names the document, and first, a struct (unnamed, doc_id, row): the group's
+    smallest doc_id and, for repeated ids, the first of those rows.
     """
-    marked = fingerprint(docs, length)
-    sets = marked.where("_set is not null").groupBy("_set").agg(F.min("row").alias("node"))
-    members = stage(marked.select("row", "_set").join(sets, "_set", "left").select(
-        "row", F.coalesce("node", "row").alias("node")))
-    links = confirmed_links(marked, members, length, similarity)
-    parts = members.join(links.select(F.col("a").alias("node"), "b"), "node", "left").select(
-        "row", F.coalesce("b", "node").alias("part"))
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")
-    parts = stage(marked.select("row", "doc_id").join(parts, "row").select("row", "part", rank.alias("rank")))
-    firsts = parts.groupBy("part").agg(F.min("rank").alias("first"))
-    found = parts.join(firsts, "part").select("row", "first")
-    return marked.drop("_set", "_signature", "_bands").join(found, "row")
+    marked, firsts = group_rows(docs, length, similarity)
+    return marked.select("row", "document", "runs").join(firsts, "row")
+
+
+def one_of_each_group(docs: DataFrame, length: int = 5, similarity: float = 0.8) -> DataFrame:
+    """The documents that stand for their group in ``find_groups``, as they are in ``docs``.
+
+    Tasks look up which rows stay, so the texts aren't shuffled.
+    """
+    marked, firsts = group_rows(docs, length, similarity)
+    stays = RowFlags(firsts.where("row = first.row").select("row"))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(stays(batch["row"].to_numpy())))
+
+    rows = marked.select("row", "document")
+    return rows.mapInArrow(keep, rows.schema).select("document.*")
+
+
+def group_rows(docs: DataFrame, length: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """The staged documents with their fingerprints, and for each row the first document of its group."""
+    with working_tables(docs.sparkSession):
+        marked = fingerprint(docs, length)
+        sets = marked.where("set is not null").groupBy("set").agg(F.min("row").alias("node"))
+        members = stage(marked.select("row", "set").join(sets, "set", "left").select(
+            "row", F.coalesce("node", "row").alias("node")))
+        links = confirmed_links(marked, members, length, similarity)
+        parts = members.join(links.select(F.col("a").alias("node"), "b"), "node", "left").select(
+            "row", F.coalesce("b", "node").alias("part"))
+        rank = F.struct(F.isnull("document.doc_id").alias("unnamed"), F.col("document.doc_id"), "row")
+        parts = stage(marked.select("row", rank.alias("rank")).join(parts, "row"))
+        firsts = parts.groupBy("part").agg(F.min("rank").alias("first"))
+        return marked, stage(parts.join(firsts, "part").select("row", "first"), lasting=True)
 
 
 def confirmed_links(marked: DataFrame, members: DataFrame, length: int, similarity: float) -> DataFrame:
     """Each node in a group of several (a) and the smallest node of its group (b)."""
     nodes = members.where("row = node").select("row")
-    banded = marked.where("_set is not null").select("row", "_bands").join(nodes, "row", "left_semi")
-    places = banded.select("row", F.explode("_bands").alias("band"))
+    banded = marked.where("set is not null").select("row", "bands").join(nodes, "row", "left_semi")
+    places = banded.select("row", F.explode("bands").alias("band"))
     sizes = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = stage(places.join(sizes, "band"))
 
@@ -166,7 +190,7 @@ def confirmed_links(marked: DataFrame, members: DataFrame, length: int, similari
     ends = shared.join(weights, "row").groupBy("band").agg(
         F.max(F.struct("weight", "row"))["row"].alias("centre"), F.min("row").alias("low"))
     shared = stage(shared.select("row", "band").join(ends, "band"))
-    signatures = marked.select("row", "_signature")
+    signatures = marked.select("row", "signature")
     pairs = shared.select(F.col("row").alias("a"), F.explode(F.array("centre", "low")).alias("b")).where("a != b")
     near = similar_pairs(pairs.distinct().join(signatures.toDF("a", "of_a"), "a").join(
         signatures.toDF("b", "of_b"), "b"), marked, length, similarity)
@@ -181,7 +205,7 @@ def confirmed_links(marked: DataFrame, members: DataFrame, length: int, similari
             F.coalesce("centre_part", "centre").alias("centre_part")))
     mixed_bands = placed.where("part != centre_part").select("band").distinct()
     within = placed.join(mixed_bands, "band").join(signatures, "row").select(
-        "band", F.col("row").alias("a"), F.col("_signature").alias("of_a"), "part", "centre_part")
+        "band", F.col("row").alias("a"), F.col("signature").alias("of_a"), "part", "centre_part")
     apart = within.where("part != centre_part").select(
         "band", F.col("a").alias("b"), F.col("of_a").alias("of_b"), F.col("part").alias("other_part"))
     rest = within.join(apart, "band").where("part != other_part")
@@ -212,34 +236,16 @@ def similar_pairs(pairs: DataFrame, marked: DataFrame, length: int, similarity:
 
 
 def run_sets(rows: DataFrame, marked: DataFrame, length: int) -> DataFrame:
-    """The sorted runs of the given rows as bytes, and of few others that pass the filter."""
-    wanted = row_filter(rows)
+    """The sorted runs of the given rows as bytes."""
+    wanted = RowFlags(rows.toDF("row"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(wanted[rows_place(batch["row"].to_numpy())]))
+            batch = batch.filter(pa.array(wanted(batch["row"].to_numpy())))
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(
                 [shingles(t.as_py(), length).tobytes() for t in batch["text"]], pa.binary())], ["row", "runs"])
 
-    return marked.select("row", "text").mapInArrow(build, "row long, runs binary")
-
-
-def rows_place(rows: np.ndarray) -> np.ndarray:
-    """Where the filter of wanted rows keeps the flag of each row."""
-    return ((rows >> ROW_BITS) * SLICE_STEP + (rows & (1 << ROW_BITS) - 1)) % (1 << FILTER_BITS)
-
-
-def row_filter(rows: DataFrame) -> np.ndarray:
-    """Flags of the rows that occur, as a filter of fixed size that may also pass others."""
-    column = F.col(rows.columns[0])
-    place = (F.shiftright(column, ROW_BITS) * SLICE_STEP
-             + column.bitwiseAND(F.lit((1 << ROW_BITS) - 1))) % (1 << FILTER_BITS)
-    words = rows.select(place.alias("place")).groupBy(F.shiftright("place", 5).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits"))
-    flags = np.zeros((1 << FILTER_BITS) // 32, "<u4")
-    for word, bits in words.collect():
-        flags[word] = bits
-    return np.unpackbits(flags.view(np.uint8), bitorder="little").astype(bool)
+    return marked.select("row", F.col("document.text").alias("text")).mapInArrow(build, "row long, runs binary")
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.storage import stage
+from tarmac.llm.storage import kept_in_worker, stage
 
 #: The driver fits the scorer to about so many documents of the whole table, and at most as many of rare votes.
 SAMPLE_DOCUMENTS = 4_000
@@ -66,10 +65,9 @@ class ShapeCodes(dict):
         return code
 
 
-@lru_cache(maxsize=1)
 def shape_codes() -> ShapeCodes:
     """One table for all tasks of a Python worker."""
-    return ShapeCodes()
+    return kept_in_worker("shapes", ShapeCodes)
 
 
 def traits(text: str | None, codes: ShapeCodes) -> tuple[int, np.ndarray]:

@@ -6,7 +6,8 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+
+from tarmac.llm.storage import kept_in_worker
 
 SPACE = r"\t-\r \x85\xa0  -     　"
 LETTER = r"A-Za-zÀ-ÖØ-öø-ſ"
@@ -39,7 +40,8 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Texts are split at these tokens before they are split into words.
+        self.special = {t.content: array("I", [k]).tobytes() for k, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.merge = self.tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
@@ -63,17 +65,24 @@ class TextEncoder:
 
     A byte-level tokenizer splits a text into words before it merges bytes, so
     the ids of a text are the ids of its words in order. Words repeat far more
-    often than texts: their ids are kept in a table of bounded size. Strings of
-    special tokens in a text are ordinary text.
+    often than texts: their ids are kept in a table of bounded size. The string of a
+    special token in a text becomes that token.
     """
 
     def __init__(self, path: str):
         self.words = WordIds(path)
+        self.special = re.compile(f"({'|'.join(map(re.escape, self.words.special)) or '(?!)'})")
 
     def encode(self, text: str | None) -> bytes:
         """The ids as little-endian unsigned 32-bit integers; none for a null text."""
-        found = self.words.__getitem__
-        return b"".join(b"".join(map(found, PIECE.findall(s))) for s in sections(text or ""))
+        text, found, ids = text or "", self.words.__getitem__, []
+        parts = self.special.split(text) if any(s in text for s in self.words.special) else [text]
+        for part in filter(None, parts):
+            if part in self.words.special:
+                ids.append(self.words.special[part])
+            else:
+                ids.extend(b"".join(map(found, PIECE.findall(s))) for s in sections(part))
+        return b"".join(ids)
 
 
 def sections(text: str) -> Iterator[str]:
@@ -88,7 +97,6 @@ def sections(text: str) -> Iterator[str]:
     yield text[start:]
 
 
-@lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """One encoder for all tasks of a Python worker."""
-    return TextEncoder(path)
+    return kept_in_worker(path, lambda: TextEncoder(path))

@@ -28,7 +28,7 @@ def sentence(seed: int, count: int) -> str:
 
 LONG = sentence(1, 5000)
 TEXTS = [None, "", " \n\t", "one", LONG, LONG, sentence(2, 90), sentence(2, 90) + " extra", sentence(3, 60),
-         "  two  spaces\n\n’s café 漢字 <|endoftext|> it's 'll", "x" * 3000, *[sentence(k, 40 + k) for k in range(20, 50)]]
+         "  two  spaces\n\n’s café 漢字 <|endoftext|> it's<|endoftext|><|endoftext|>'ll", "x" * 3000, *[sentence(k, 40 + k) for k in range(20, 50)]]
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,6 @@ def ids():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in TEXTS]
 
 
@@ -105,7 +104,7 @@ def test_ablation_counts_what_a_rule_removes_alone(docs):
 
 
 def test_near_duplicates_match_brute_force(docs):
-    found = {r.doc_id: r["first"]["doc_id"] for r in near_duplicates.find_groups(docs, 4).collect()}
+    found = {r.document.doc_id: r["first"]["doc_id"] for r in near_duplicates.find_groups(docs, 4).collect()}
     sets = {k: set(near_duplicates.shingles(t, 4).tolist()) for k, t in enumerate(TEXTS)}
     for k, own in sets.items():
         near = [j for j, s in sets.items() if own and 100 * len(own & s) >= 80 * len(own | s)]
@@ -124,7 +123,7 @@ def test_copies_with_ever_more_changes_match_brute_force(spark):
     for _ in texts:
         first = [min(first[j] for j, s in enumerate(sets) if 100 * len(own & s) >= 80 * len(own | s)) for own in sets]
     found = near_duplicates.find_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4)
-    assert {r.doc_id: r["first"]["doc_id"] for r in found.collect()} == dict(enumerate(first))
+    assert {r.document.doc_id: r["first"]["doc_id"] for r in found.collect()} == dict(enumerate(first))
     assert len(set(first)) > 5
 
 
