@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import jobs, language, near_duplicates, quality, templates
-from tarmac.llm.storage import stage
+from tarmac.llm.storage import stage, working_tables
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.sources.tables import read_input
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove documents of low quality."""
+    """Remove documents of low quality. Texts without words may stay; the next stage removes them."""
     score = quality.quality_of(spark, quality.learn_quality(docs))
     return docs.where(score("text") >= 0.5)
 
@@ -27,16 +28,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    groups = near_duplicates.find_groups(docs)
-    return groups.where(F.col("row") == F.col("first.row")).select(docs.columns)
+    """Keep one document of each group of near duplicates, and every text without words."""
+    return near_duplicates.one_of_each_group(docs)
 
 
 def remove_benchmark_questions(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove documents that hold benchmark questions."""
-    found = stage(templates.find_questions(docs, read_input(spark, data_dir, "benchmark"))
+    """Remove documents that hold benchmark questions.
+
+    Documents go by a code of id and text, so another text with the same id, or
+    without one, stays.
+    """
+    code = F.xxhash64("doc_id", "text")
+    texts = docs.select(code.alias("doc_id"), "text")
+    found = stage(templates.find_questions(texts, read_input(spark, data_dir, "benchmark"))
                   .select(F.col("doc_id").alias("found")).distinct())
-    return docs.join(found, docs.doc_id.eqNullSafe(found.found), "left_anti")
+    return docs.join(broadcast_if_small(found), code == found.found, "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,8 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``data_dir``."""
+    """Apply all stages to the documents in ``data_dir``.
+
+    What a stage has stored for its own work goes once its result is stored.
+    """
     docs = read_input(spark, data_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, data_dir))
+        with working_tables(spark):
+            docs = stage(apply(spark, docs, data_dir), lasting=True)
     return docs
