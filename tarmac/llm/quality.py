@@ -140,7 +140,7 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
             found = [traits(t.as_py(), shape_codes()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([
                 pa.array([v for v, _ in found], pa.int64()),
-                pa.array([list(f) for _, f in found], pa.list_(pa.float64()))], ["votes", "features"])
+                pa.array([f.astype(np.float32).tobytes() for _, f in found], pa.binary())], ["votes", "features"])
 
     texts = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text")
     voted = stage(texts.mapInArrow(vote, "key long, votes long"))
@@ -156,19 +156,23 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
         [(int(v), int(s * PARTS)) for v, s in zip(sets, share)], "votes long, parts long")
     drawn = voted.join(F.broadcast(shares), "votes").where(F.pmod("key", F.lit(PARTS)) < F.col("parts"))
     sample = texts.join(F.broadcast(drawn.select("key").distinct()), "key", "left_semi").dropDuplicates(["key"])
-    sample = sample.select("text").mapInArrow(describe, "votes long, features array<double>").toPandas()
-    return fit_scorer(np.array(sample["features"].tolist(), float).reshape(-1, FEATURES),
-                      good[np.searchsorted(sets, sample["votes"])])
+    sample = sample.select("text").mapInArrow(describe, "votes long, features binary").toArrow()
+    features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32).reshape(-1, FEATURES)
+    return fit_scorer(features, good[np.searchsorted(sets, sample["votes"].to_numpy())])
 
 
 def fit_scorer(features: np.ndarray, good: np.ndarray) -> np.ndarray:
     """Logistic regression on likelihoods instead of labels, by Newton steps."""
-    rows = np.hstack([features, np.ones((len(features), 1))])
     weights, keep = np.zeros(FEATURES + 1), np.full(FEATURES + 1, 0.01)
     for _ in range(STEPS):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -50, 50)))
-        slope = rows.T @ (chance - good) + keep * weights
-        weights -= np.linalg.solve((rows.T * (chance * (1 - chance) + 1e-6)) @ rows + np.diag(keep), slope)
+        slope, bend = keep * weights, np.diag(keep)
+        for start in range(0, len(features), 500):  # few rows at a time need double precision
+            part = features[start:start + 500].astype(float)
+            part = np.hstack([part, np.ones((len(part), 1))])
+            chance = 1 / (1 + np.exp(-np.clip(part @ weights, -50, 50)))
+            slope += part.T @ (chance - good[start:start + 500])
+            bend += (part.T * (chance * (1 - chance) + 1e-6)) @ part
+        weights -= np.linalg.solve(bend, slope)
     return weights
 
 
