@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import logistic, round_half_away
+from tarmac.operators.stats import with_empty_group
 
 # Coefficients of the fixed stand-in score used to exercise evaluation
 # without a fitted model: margin = 5.5 - 0.25 dep_delay - 0.15 taxi_out.
@@ -193,7 +194,7 @@ def confusion_sweep(scored: DataFrame, thresholds=SWEEP_DEFAULT) -> DataFrame:
     intervals = scored.groupBy(exceeded.alias("exceeded")).agg(
         F.count_if(F.col("y") > 0.5).alias("n1"), F.count_if(F.col("y") <= 0.5).alias("n0"))
     above = F.col("exceeded") > F.col("at")
-    s = (intervals.select("*", F.posexplode(cuts).alias("at", "thresh")).groupBy("thresh")
+    s = (with_empty_group(intervals, "n1", "n0").select("*", F.posexplode(cuts).alias("at", "thresh")).groupBy("thresh")
          .agg(F.sum(F.when(above, F.col("n1")).otherwise(0)).alias("a"),
               F.sum(F.when(~above, F.col("n1")).otherwise(0)).alias("b"),
               F.sum(F.when(above, F.col("n0")).otherwise(0)).alias("c"),

@@ -24,6 +24,15 @@ def _ratio(num, den, places: int | None = None) -> F.Column:
     return round_half_away(r, places) if places is not None else r
 
 
+def with_empty_group(counts: DataFrame, *zero: str) -> DataFrame:
+    """Add a row that counts nothing, so that a sweep over an empty table has all its rows too.
+
+    The columns in ``zero`` are 0 there, all others null.
+    """
+    nothing = counts.sparkSession.range(1).select(*[F.lit(0).cast("bigint").alias(c) for c in zero])
+    return counts.unionByName(nothing, allowMissingColumns=True)
+
+
 # Default departure-delay thresholds of the contingency sweep (minutes).
 SWEEP_THRESHOLDS = (5, 10, 11, 12, 13, 15, 20)
 
@@ -42,7 +51,7 @@ def contingency_sweep(flights: DataFrame, thresholds=SWEEP_THRESHOLDS,
     early = F.col("dep_delay") < t
     on = F.col("_ontime")
     n = F.col("_n")
-    return (base.select("*", _values("thresh", thresholds, "bigint"))
+    return (with_empty_group(base, "_n").select("*", _values("thresh", thresholds, "bigint"))
             .groupBy("thresh")
             .agg(F.sum(F.when(early & on, n).otherwise(0)).cast("bigint").alias("true_positives"),
                  F.sum(F.when(early & ~on, n).otherwise(0)).cast("bigint").alias("false_positives"),
@@ -179,6 +188,8 @@ def describe_columns(df: DataFrame, columns=("dep_delay", "taxi_out", "taxi_in",
     """
     stack = ", ".join(f"'{c}', cast(`{c}` as double)" for c in columns)
     long = df.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, v)")
+    # A null for each column keeps its row when the table is empty.
+    long = long.unionByName(df.sparkSession.range(1).select(_values("column_name", columns, "string")), allowMissingColumns=True)
     q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return (long.groupBy("column_name")
             .agg(F.count("v").alias("count"), F.avg("v").alias("mean"),
@@ -214,7 +225,7 @@ def support_trimmed_fit(flights: DataFrame, supports=SUPPORT_CUTS) -> DataFrame:
               F.avg("arr_delay").alias("arrival_delay")))
     t = F.col("thresh")
     keep = F.col("dep_delay").isNotNull() & (F.col("numflights") > t)
-    out = (g.select("*", _values("thresh", supports, "bigint"))
+    out = (with_empty_group(g, "_all", "numflights").select("*", _values("thresh", supports, "bigint"))
            .groupBy("thresh")
            .agg(F.sum("_all").alias("_total"),
                 F.sum(F.when(keep, F.col("numflights")).otherwise(0)).alias("_kept"),
