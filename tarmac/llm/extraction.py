@@ -21,6 +21,11 @@ DROPPED = frozenset("""nav footer aside form script style noscript template head
 MARKS = frozenset("""ad ads advert adverts advertisement sponsored promo banner cookie cookies consent notice
     newsletter subscribe sidebar menu navbar navigation breadcrumb breadcrumbs header footer comment comments
     share social related popup modal""".split())
+#: What makes a class name speak of the page or of the article's own head: has-sidebar, article-header.
+STATES = frozenset("has with no without is show hide".split())
+OWN_HEADS = frozenset("article entry post story".split())
+#: Elements that hold text of their own: only a whole class name marks them, as a share-price is no share button.
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th span em strong blockquote figcaption".split())
 #: Elements that begin a new line of text.
 BLOCKS = frozenset("""p div article main section h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th blockquote
     pre hr figure figcaption address header footer nav aside form body""".split())
@@ -41,7 +46,9 @@ class LineParser(HTMLParser):
         self.skipped, self.depth = "", 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.skipped and (tag in ARTICLE or self.skipped == "p" and tag in BLOCKS):
+        # An aside may hold teasers, which are articles too.
+        if self.skipped and (tag == "main" or tag == "article" and self.skipped not in ("aside", "article")
+                             or self.skipped == "p" and tag in BLOCKS):
             self.skipped = ""  # the skipped element was never closed
         if self.skipped:
             self.depth += tag == self.skipped
@@ -50,7 +57,7 @@ class LineParser(HTMLParser):
             self.end_line()
         inside = any(name in ARTICLE for name, _ in self.open)
         if tag not in VOID and tag not in ("html", "body") and (
-                tag in DROPPED or tag == "header" and not inside or tag not in ARTICLE and marked(attrs)):
+                tag in DROPPED or tag == "header" and not inside or tag != "main" and marked(tag, attrs)):
             self.skipped, self.depth = tag, 1
         elif tag in ARTICLE or tag in CONTAINERS and not inside:
             self.count += 1
@@ -84,11 +91,15 @@ class LineParser(HTMLParser):
         self.text = []
 
 
-def marked(attrs: list) -> bool:
+def marked(tag: str, attrs: list) -> bool:
     """Whether a class, id or role says that the element isn't article text."""
-    for name, value in attrs:
-        if name in ("class", "id", "role") and value:
-            if not MARKS.isdisjoint(value.lower().replace("-", " ").replace("_", " ").split()):
+    for key, value in attrs:
+        for name in (value or "").lower().split() if key in ("class", "id", "role") else ():
+            words = name.replace("-", " ").replace("_", " ").split()
+            found = MARKS.intersection(words)
+            if found == {"header"} and not OWN_HEADS.isdisjoint(words):
+                continue
+            if found and words[0] not in STATES and (tag not in TEXTS or name in MARKS):
                 return True
     return False
 

@@ -165,6 +165,16 @@ def test_main_text_without_template(spark):
     assert found == {9: ""} | {k: f"Title {k}\n\nBody & text {k} of some length goes on" for k in range(5)}
 
 
+def test_class_names_that_only_sound_like_page_furniture():
+    text = lambda html: extraction.page_lines(html)[0]
+    assert text('<div class="layout has-sidebar"><p>Body</p><div class="sidebar">x</div></div>') == ["Body"]
+    assert text('<div class="article-header"><h1>Title</h1></div><div class="site-header">x</div><p>Body</p>') == ["Title", "Body"]
+    assert text('<article><p class="share-price">12 euros</p><p class="ad">x</p><div class="share-buttons">x</div></article>') == ["12 euros"]
+    assert text('<article>Body</article><article class="comment">x</article><section id="comments"><p>x</p></section>') == ["Body"]
+    assert text('<aside><article>x</article><article>x</article></aside><article>Body</article>') == ["Body"]
+    assert text('<div class="menu"><p>never closed<article>Body</article>') == ["Body"]
+
+
 def test_main_text_loses_shared_lines_inside_the_article_and_copies_keep_theirs(spark):
     own = {k: f"Story {min(k, 6)} {sentence(min(k, 6), 30)}" for k in range(12)}  # pages 6 to 11 are copies
     rows = [(k, f"http://a.org/{k:02}", f"<article><p>Read our new terms</p><p>{own[k]}</p><p>Call us</p></article>")
