@@ -9,7 +9,7 @@ from html.parser import HTMLParser
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.storage import ROW_BITS, stage, stage_rows
@@ -31,6 +31,8 @@ BLOCKS = frozenset("""p div article main section h1 h2 h3 h4 h5 h6 ul ol li dl d
     pre hr figure figcaption address header footer nav aside form body""".split())
 ARTICLE = frozenset(("article", "main"))
 CONTAINERS = frozenset(("div", "section", "td", "ul", "ol", "body"))
+#: On how many pages a line inside the article must stand to be part of a template.
+LEAST_PAGES = 3
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -149,9 +151,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     that are left are aligned with those of the nearest pages before and after in
     URL order within the host that are no copies, and shared lines go as part of
     the site's template. In the element that holds most of a page's text, a line
-    must be shared with both, as two articles may have a sentence in common.
-    Pages with the same longest line are copies, and so are those that share more
-    than half of their text.
+    must be shared with both and be one of the host's ``common_lines``, as articles
+    may have a sentence in common. Pages with the same longest line are copies, and
+    so are those that share more than half of their text.
 
     ``pages`` has page_id, url and html. A null or empty html gives an empty text,
     and a page with no host, or alone on it, has no neighbours. Repeated rows are
@@ -180,11 +182,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch[c].to_pylist() for c in ("page", "lines", "outside", "sizes", "previous", "next"))
+            columns = (batch[c].to_pylist() for c in ("page", "lines", "outside", "sizes", "common", "previous", "next"))
             found = []
-            for page, lines, outside, sizes, *others in zip(*columns):
+            for page, lines, outside, sizes, common, *others in zip(*columns):
                 shared = [shared_lines(lines, other) for other in others if other is not None]
-                everywhere = set.intersection(*shared) if shared else set()
+                common = set(common or ())
+                everywhere = {k for k in set.intersection(*shared) if lines[k] in common} if shared else set()
                 if any(2 * sum(sizes[k] for k in places) > sum(sizes) for places in shared):
                     everywhere = set()
                 if drop := sorted(everywhere | set().union(*shared).intersection(outside)):
@@ -192,8 +195,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(found, schema=pa.schema([
                 ("page", pa.int64()), ("template", pa.list_(pa.int64()))]))
 
-    template = stage(neighbours(ordered).select(
-        "page", "lines", "outside", "sizes", "previous", "next").mapInArrow(
+    template = stage(neighbours(ordered).join(common_lines(ordered), "host", "left").select(
+        "page", "lines", "outside", "sizes", "common", "previous", "next").mapInArrow(
             compare, "page long, template array<long>"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,6 +214,27 @@ def extract_text(pages: DataFrame) -> DataFrame:
             write, "page_id long, url string, text string")
 
 
+def longest_line() -> Column:
+    """The longest of ``lines`` by ``sizes``, which copies of a page share; null without lines."""
+    return F.when(F.size("lines") > 0, F.element_at(
+        "lines", F.array_position("sizes", F.array_max("sizes")).cast("int")))
+
+
+def common_lines(pages: DataFrame) -> DataFrame:
+    """For each host, ``common``: the lines on more than half of its pages, and on at least ``LEAST_PAGES``.
+
+    Copies count as one page. A host has at most twice as many such lines as its
+    pages have on average, so the lists stay short.
+    """
+    every = F.lit(-1).cast("long")  # stands on every page; hashes of lines aren't negative
+    lines = pages.withColumn("longest", longest_line()).dropDuplicates(["host", "longest"]).select(
+        "host", F.explode(F.array_distinct(F.concat(F.array(every), "lines"))).alias("line"))
+    counts = stage(lines.groupBy("host", "line").count().where(F.col("count") >= LEAST_PAGES))
+    sizes = counts.where("line = -1").select("host", F.col("count").alias("pages"))
+    return stage(counts.where("line >= 0").join(sizes, "host").where("2 * count > pages").groupBy("host").agg(
+        F.collect_list("line").alias("common")))
+
+
 def neighbours(ordered: DataFrame) -> DataFrame:
     """Add the lines of the nearest pages before and after of the same host that have another longest line.
 
@@ -218,10 +242,9 @@ def neighbours(ordered: DataFrame) -> DataFrame:
     own. Where a slice begins or ends with copies, the page beyond them is found
     among the first and last pages of all slices.
     """
-    longest = F.element_at("lines", F.array_position("sizes", F.array_max("sizes")).cast("int"))
     ordered = ordered.withColumns({
         "slice": F.shiftright("row", ROW_BITS),
-        "own": F.struct("host", F.when(F.size("lines") > 0, longest).alias("longest"), "lines")})
+        "own": F.struct("host", longest_line().alias("longest"), "lines")})
     found = beyond_copies(ordered, "row", "slice")
     first, last = (f(F.struct("own", "previous", "next"), "row") for f in (F.min_by, F.max_by))
     ends = found.groupBy("slice").agg(first.alias("first"), last.alias("last"))

@@ -188,6 +188,15 @@ def test_main_text_loses_shared_lines_inside_the_article_and_copies_keep_theirs(
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_sentences_that_some_articles_share_stay(spark):
+    own = {k: [sentence(k, 20)] + ["As everyone knows"] * (k in (2, 3, 4)) + [sentence(k + 50, 9)] for k in range(9)}
+    own |= {k: [sentence(k, 20), "As everyone knows"] for k in (20, 21)}  # a host with two pages only
+    rows = [(k, f"http://{'ab'[k >= 20]}.org/{k}", "<article>" + "".join(
+        f"<p>{line}</p>" for line in lines + ["Read our terms"] * (k < 20)) + "</article>") for k, lines in own.items()]
+    found = extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {k: "\n\n".join(lines) for k, lines in own.items()}
+
+
 def test_questions_with_other_numbers_and_names(spark):
     item = "If Anna has 12 apples and gives 5 of them to Ben how many apples does Anna have then"
     other = item.replace("12", "30").replace("Anna", "Maria")
