@@ -253,3 +253,59 @@ def score_by_carrier(scored: DataFrame, at: float = 20) -> DataFrame:
     at_v = F.col("dep_delay") == F.lit(float(at))
     w = Window.partitionBy("dep_delay").orderBy(F.asc("prob_ontime"), F.asc("carrier"))
     return g.withColumn("rank_at", F.when(at_v, F.row_number().over(w)).cast("bigint"))
+
+
+def compare_decisions(flights: DataFrame, cancels: dict[str, F.Column], limit: float = 15) -> DataFrame:
+    """One row per method: how its decisions to cancel or keep turned out, all in one pass.
+
+    ``cancels`` maps a method's name to its condition, which must not be null. A flight
+    is late when arr_delay is at least ``limit``. A rate over no flights is null.
+    """
+    late = F.col("arr_delay") >= F.lit(limit)
+    counts = F.array(*[F.struct(
+        F.lit(name).alias("method"), F.count(F.lit(1)).alias("num_flights"),
+        F.count_if(~cancel & ~late).alias("correct_nocancel"), F.count_if(~cancel & late).alias("wrong_nocancel"),
+        F.count_if(cancel & ~late).alias("wrong_cancel"), F.count_if(cancel & late).alias("correct_cancel"))
+        for name, cancel in cancels.items()])
+    return flights.agg(counts.alias("methods")).select(F.inline("methods")).withColumns({
+        f"{kind}_rate": _share(F.col(f"correct_{kind}"), F.col(f"correct_{kind}") + F.col(f"wrong_{kind}"))
+        for kind in ("nocancel", "cancel")})
+
+
+def input_drift(train: DataFrame, live: DataFrame, numbers: list[str], texts: list[str]) -> DataFrame:
+    """How far each input of live requests has moved from the training rows: one row per input.
+
+    ``gap`` lies between 0 (same distribution) and 1 (nothing in common), over known
+    values, and is null if a side has none. For numbers it is the largest difference
+    between the shares of values up to any limit; for texts, half the sum of the
+    differences in share. ``num_unseen`` counts live texts that no training row has.
+    Rows are first counted per value, so only an input's distinct values are put in order.
+    """
+    def values(rows: DataFrame, train_count: int, live_count: int) -> DataFrame:
+        return rows.select(F.inline(F.array(*[F.struct(
+            F.lit(c).alias("feature"), (F.col(c) if c in numbers else F.lit(None)).cast("double").alias("number"),
+            (F.col(c) if c in texts else F.lit(None)).cast("string").alias("text"))
+            for c in numbers + texts]))).withColumns({"train": F.lit(train_count), "live": F.lit(live_count)})
+
+    # A row of nulls that counts for neither side keeps inputs without any rows in the result.
+    empty = train.sparkSession.range(1).select(*[F.lit(None).alias(c) for c in numbers + texts])
+    counts = values(train, 1, 0).unionByName(values(live, 0, 1)).unionByName(values(empty, 0, 0)).groupBy(
+        "feature", "number", "text").agg(F.sum("train").alias("train"), F.sum("live").alias("live"))
+    known = F.col("number").isNotNull() | F.col("text").isNotNull()
+    is_text = F.col("feature").isin(texts)
+    whole = Window.partitionBy("feature")
+    sides = {}
+    for side in ("train", "live"):
+        found = F.when(known, F.col(side)).otherwise(0)
+        total = F.sum(found).over(whole)
+        sides[f"{side}_known"] = found
+        sides[f"{side}_share"] = _share(found, total)
+        sides[f"{side}_until"] = _share(F.sum(found).over(whole.orderBy("number")), total)
+    unseen = F.when(is_text & (F.col("train") == 0), F.col("live_known")).when(is_text, 0)
+    return counts.withColumns(sides).groupBy("feature").agg(
+        F.sum("train_known").alias("num_train"), F.sum("live_known").alias("num_requests"),
+        F.sum(F.col("train") - F.col("train_known")).alias("null_train"),
+        F.sum(F.col("live") - F.col("live_known")).alias("null_requests"),
+        F.when(F.first(is_text), F.sum(F.abs(F.col("train_share") - F.col("live_share"))) / 2).otherwise(
+            F.max(F.abs(F.col("train_until") - F.col("live_until")))).alias("gap"),
+        F.sum(unseen).alias("num_unseen"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.columns import round_half_away
-from tarmac.operators.joins import join_ranges
+from tarmac.operators.joins import broadcast_if_small, join_ranges
 
 
 def _values(name: str, values, dtype: str) -> F.Column:
@@ -421,6 +421,17 @@ def bayes_thresholds(table: DataFrame, target: float = 0.7) -> DataFrame:
             .select("band", "dist_lo", "dist_hi", "delay_thresh", "frac_ontime", "score"))
 
 
+def band_threshold(flights: DataFrame, bands: DataFrame) -> DataFrame:
+    """Add ``delay_thresh``: that of the band that holds the flight's distance, null outside all bands.
+
+    ``bands`` has dist_lo, dist_hi (null: no upper end) and delay_thresh, and don't overlap.
+    Each distinct distance is looked up once.
+    """
+    distances = flights.select("distance").distinct()
+    found = join_ranges(distances, "distance", bands.select("dist_lo", "dist_hi", "delay_thresh"), "dist_lo", "dist_hi")
+    return flights.join(broadcast_if_small(found.select("distance", "delay_thresh")), "distance", "left")
+
+
 def evaluate_bayes(flights: DataFrame, thresholds: DataFrame, limit: float = 15,
                    open_end: int = 100000) -> DataFrame:
     """Per distance band, shares of right and wrong cancel decisions under the band's threshold.

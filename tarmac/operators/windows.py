@@ -97,6 +97,29 @@ def slot_window_means(df: DataFrame, key: str, ts: str, values: dict[str, str],
     return range_window_means(slotted, keys, "_slot", exprs, lo, hi, bucket_slots).drop("_slot")
 
 
+def count_under_way(df: DataFrame, key: str, start: str, end: str, out: str) -> DataFrame:
+    """Add how many other rows of the same ``key`` are under way when a row starts.
+
+    A row is under way from its time ``start`` (included) to ``end`` (excluded), however
+    long that is. Rows without a key or one of the times are left out. The number
+    changes only where rows start or end. These changes are summed per time and per day,
+    so a running sum orders one airport's day at most, and starts from the days before it.
+    """
+    df = df.dropna(subset=[key, start, end])
+    own = (F.col(end) > F.col(start)).cast("bigint")
+    changes = df.select(key, F.inline(F.array(
+        F.struct(F.col(start).alias("_at"), own.alias("_change")),
+        F.struct(F.col(end).alias("_at"), (-own).alias("_change")))))
+    changes = changes.groupBy(key, "_at").agg(F.sum("_change").alias("_change")).withColumn("_day", F.to_date("_at"))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = changes.groupBy(key, "_day").agg(F.sum("_change").alias("_sum")).select(
+        key, "_day", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    until = F.sum("_change").over(Window.partitionBy(key, "_day").orderBy("_at"))
+    running = changes.withColumn("_until", until).join(days, [key, "_day"]).select(
+        key, F.col("_at").alias(start), (F.col("_before") + F.col("_until")).alias("_running"))
+    return df.join(running, [key, start]).withColumn(out, F.col("_running") - own).drop("_running")
+
+
 def attach_group_mean(df: DataFrame, key: str, col: str, out: str, store: Callable[[DataFrame], DataFrame],
                       fit_on: DataFrame | None = None) -> DataFrame:
     """Join the mean of ``col`` per ``key`` (over ``fit_on``, default ``df``) onto each row.

@@ -16,9 +16,11 @@ from tarmac.functions.columns import md5_bucket
 from tarmac.operators import features as fx
 from tarmac.operators import models as ml
 from tarmac.operators.clean import normal_operations
-from tarmac.operators.evaluate import decision_metrics
+from tarmac.operators.evaluate import compare_decisions, decision_metrics, input_drift
 from tarmac.operators.splits import holdout_flag, join_train_days, time_split
-from tarmac.plans.inputs import utc_flights
+from tarmac.operators.stats import band_threshold
+from tarmac.plans.exploration import bayes_thresholds_job
+from tarmac.plans.inputs import flights, utc_flights
 from tarmac.plans.training import (basic_examples_job, full_examples_frame, window_examples_job,
                                    window_stats_frame)
 from tarmac.session import table_path
@@ -75,6 +77,19 @@ def train_logistic_job(spark: SparkSession, data_dir: str, airports: bool = Fals
         "dep_delay", "taxi_out", "distance", "origin", "dest", "ontime", "prob_ontime")
 
 
+def compare_decision_methods_job(spark: SparkSession, data_dir: str, bands: DataFrame | None = None) -> DataFrame:
+    """Which way to decide on cancelling serves best on held-out flights: a fixed delay, a limit per
+    distance band, or the logistic model's probability?"""
+    held = normal_operations(join_train_days(flights(spark, data_dir), train=False)).dropna(
+        subset=[*BASE_FEATURES, "arr_delay"]).select(*BASE_FEATURES, "arr_delay")
+    model, _, _ = fit_logistic(spark, data_dir, purpose="decisions")
+    judged = ml.predict(model, band_threshold(held, bayes_thresholds_job(spark, data_dir) if bands is None else bands))
+    return compare_decisions(judged, {
+        "rule": F.col("dep_delay") >= 16,
+        "bands": F.coalesce(F.col("dep_delay") >= F.col("delay_thresh"), F.lit(False)),
+        "model": ~F.col("keep_meeting")})
+
+
 def model_weights_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's weight per feature and its intercept (log-odds of on time)."""
     model, _, _ = fit_logistic(spark, data_dir, False, "weights")
@@ -290,6 +305,14 @@ def score_requests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.predict(model, req).select("request_id", "prob_ontime", "keep_meeting")
 
 
+def request_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Are prediction requests still like the training data? One row per model input, written as a table."""
+    requests = read_input(spark, data_dir, "prediction_requests").withColumn("origin", F.upper(F.trim("origin")))
+    train = full_examples_frame(spark, data_dir).where("data_split = 'TRAIN'")
+    drift = input_drift(train, requests, [*DENSE_FEATURES, "dep_hour", "is_weekday"], ["origin", "dest", "carrier"])
+    return replace_table(drift, spark, "request_drift", data_dir)
+
+
 # Preprocessing stored inside the model: UTC calendar features, hour bucket and crosses.
 CALENDAR_TRANSFORM = """
 SELECT *,

@@ -10,7 +10,7 @@ from tarmac.operators import features as fx
 from tarmac.operators.clean import normal_operations
 from tarmac.operators.splits import (holdout_days, join_train_days, split_by_day, split_by_time,
                                      time_split, train_days)
-from tarmac.operators.windows import attach_group_mean, rolling_mean, slot_window_means
+from tarmac.operators.windows import attach_group_mean, count_under_way, rolling_mean, slot_window_means
 from tarmac.plans.inputs import busiest_origin, flights, utc_flights
 from tarmac.session import table_path
 from tarmac.sources.export import shuffle_rows, write_splits
@@ -162,6 +162,15 @@ def taxi_out_by_origin_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("origin", "dep_time", "taxi_out", "avg_taxi_out")
 
 
+def taxi_queue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runway congestion: how many other aircraft taxied out at the origin when each flight left its gate."""
+    columns = ["unique_carrier", "origin", "dest", "dep_time", "wheels_off", "taxi_out"]
+    departures = utc_flights(spark, data_dir).select(*columns).dropna(subset=["dep_time", "wheels_off"])
+    # Stored, since the count reads the departures twice and the time correction is costly.
+    departures = replace_table(departures, spark, "taxi_times", data_dir)
+    return count_under_way(departures, "origin", "dep_time", "wheels_off", "num_taxiing").select(*columns, "num_taxiing")
+
+
 def window_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with the previous-hour departure delay and mean taxi-out of the origin."""
     rolled = rolling_delay_by_origin_frame(spark, data_dir)

@@ -25,7 +25,7 @@ from tarmac.plans.modeling import event_model
 from tarmac.plans.pipeline import replay_events
 from tarmac.session import checkpoint_path, prepare, table_path
 from tarmac.sources.tables import read_input, stream_input
-from tarmac.streaming import channels
+from tarmac.streaming import board, channels
 from tarmac.streaming.hours import HourlyEvents
 from tarmac.streaming.messages import EVENT_COLUMNS, deduplicate, parse_messages
 
@@ -83,6 +83,16 @@ def _archive_writer(path: str):
     return write
 
 
+def flight_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live flight board: new archived events, streamed into a table with one row per flight."""
+    archive_event_stream_job(spark, data_dir)
+    archive, path = archive_path(spark, data_dir), table_path(spark, "flight_board", data_dir)
+    events = spark.readStream.schema(read_archive(spark, archive).schema).parquet(archive)
+    run_available(events.writeStream.foreachBatch(board.board_writer(path)).option(
+        "checkpointLocation", checkpoint_path(spark, "flight_board", data_dir)), "flight_board")
+    return board.read_board(spark, path)
+
+
 def event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed events streamed from the message source (copies not yet removed).
 
