@@ -96,19 +96,21 @@ def hashed_logistic_pipeline(numeric: list[str], codes: list[list[str]], buckets
 
 
 def boosted_trees_pipeline(numeric: list[str], categorical: list[str] = (), max_depth: int = 6,
-                           max_bins: int = 32, max_iter: int = 40, step_size: float = 0.1,
+                           max_bins: int = 512, max_iter: int = 40, step_size: float = 0.1,
                            subsample: float = 1.0, seed: int = 13,
                            validation_col: str | None = None) -> Pipeline:
-    """Gradient-boosted trees; text features one-hot encoded, missing numbers imputed.
+    """Gradient-boosted trees; text features numbered by frequency, missing numbers imputed.
 
-    One indicator per airport lets a tree split off a single airport when it
-    matters; ordering hundreds of categories by their label rate at every
-    node instead overfits small categories.
+    Each text column is one number, so a stored row and a pass over it stay small
+    however many airports there are. With up to ``max_bins`` airports, two splits set
+    any single one apart. The numbers are made without the labels: ordering hundreds of
+    categories by their label rate instead overfits small ones.
     """
-    stages, cat_out = _categorical_stages(list(categorical), one_hot=True)
-    num_stages, num_out = _imputed(list(numeric))
+    stages, codes = _categorical_stages(list(categorical), one_hot=False)
+    # The imputer also gives the codes as plain numbers; trees would order marked categories by label rate.
+    num_stages, inputs = _imputed([*numeric, *codes])
     stages += num_stages
-    stages.append(VectorAssembler(inputCols=num_out + cat_out, outputCol="features"))
+    stages.append(VectorAssembler(inputCols=inputs, outputCol="features"))
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth,
                         maxBins=max_bins, maxIter=max_iter, stepSize=step_size,
                         subsamplingRate=subsample, seed=seed)

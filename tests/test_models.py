@@ -127,6 +127,17 @@ def test_sampled_attributions_of_any_model(spark):
         assert all(abs(a[f"attr_{n}"] - b[f"attr_{n}"]) < 0.05 for n in inputs)
 
 
+def test_trees_take_one_number_for_each_input_and_tell_airports_apart(spark):
+    rows = _made_up_flights(spark, ["BBB", *[f"A{k:02d}" for k in range(60)]])
+    # A twentieth of the flights leave from the one airport that makes them late.
+    rows = rows.withColumn("origin", F.when(F.rand(3) < 0.05, "BBB").when(F.col("origin") == "BBB", "A00").otherwise(F.col("origin")))
+    rows = rows.withColumn("label", F.when(F.col("origin") == "BBB", 0.0).otherwise(1.0)).localCheckpoint()
+    model = ml.boosted_trees_pipeline(["dep_delay", "taxi_out"], ["origin"], max_depth=3, max_iter=5).fit(rows)
+    scored = ml.predict(model, rows)
+    assert scored.first()["features"].size == 3
+    assert scored.where((F.col("prob_ontime") > 0.5) != (F.col("label") == 1)).count() == 0
+
+
 def test_hashed_model_scores_codes_it_never_saw(spark):
     rows = _made_up_flights(spark, ["AAA", "BBB", "CCC"]).withColumn("dest", F.lit("ZZZ"))
     model = ml.hashed_logistic_pipeline(["dep_delay", "taxi_out"], [["origin"], ["dest"], ["origin", "dest"]]).fit(rows)
