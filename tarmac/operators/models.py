@@ -297,8 +297,9 @@ def sampled_attributions(model: PipelineModel, df: DataFrame, baseline: dict, or
     rows = rows.withColumns({n: F.when(of_mix(lambda own, _, n=n: n in own), F.col(n)).otherwise(F.lit(baseline[n]).cast(types[n]))
                              for n in names})
     scored = predict(model, rows).select("_row", "_own", "_mix", "prob_ontime")
-    found = scored.groupBy("_row").agg(
-        F.first("_own").alias("_own"), F.max(F.when(F.col("_mix") == 1, F.col("prob_ontime"))).alias("prob_ontime"),
+    # The row's own values are part of the key: sums alone are added up in a hash table, without sorting all mixes.
+    found = scored.groupBy("_row", "_own").agg(
+        F.max(F.when(F.col("_mix") == 1, F.col("prob_ontime"))).alias("prob_ontime"),
         F.max(F.when(F.col("_mix") == 0, F.col("prob_ontime"))).alias("baseline_prob"),
         *[F.sum(F.col("prob_ontime") * of_mix(lambda _, share, n=n: share.get(n, 0.0))).alias(f"attr_{n}") for n in names])
     return found.select("_own.*", "prob_ontime", "baseline_prob", *[f"attr_{n}" for n in names])
