@@ -7,22 +7,22 @@ opens only the files of the channels that it subscribes to.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.columns import epoch_seconds
 from tarmac.sources.tables import path_exists
 
 MESSAGE = "channel string, event_timestamp string, payload string, notify_time timestamp"
-#: Replayed events that go out in one micro-batch.
-SLICE_ROWS = 50_000_000
+#: Replayed events that go out in one micro-batch. Readers hold the state of about one such part.
+SLICE_ROWS = 5_000_000
 
 
 def send(messages: DataFrame, path: str, checkpoint: str, name: str) -> None:
     """Write all new messages of a stream to the channel that each one names."""
-    query = (messages.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    query = (messages.writeStream.format("parquet").option("compression", "zstd")
+             .option("path", path).option("checkpointLocation", checkpoint)
              .partitionBy("channel").trigger(availableNow=True).queryName(name).start())
     query.awaitTermination()
 
@@ -45,23 +45,21 @@ def union_streams(*streams: DataFrame, time_col: str = "event_time", lateness: s
     return merged
 
 
-def replay(messages: DataFrame, most: int, folder: str, checkpoint: str, name: str) -> Iterator[str]:
-    """Send stored messages (with event_time) in time order; gives the channels' path after each part.
+def replay(events: Callable[[int | None, int | None], DataFrame], message: Callable[[DataFrame], DataFrame],
+           cuts: list[int], folder: str, checkpoint: str, name: str) -> Iterator[str]:
+    """Send stored events in time order, cut into parts; gives the channels' path after each part.
 
-    There are at most ``most`` messages. Every part is one micro-batch for the sender, and for readers that run between the
-    parts. A part that an earlier run has stored isn't stored again, so no message is
-    sent twice.
+    ``events`` gives those from one epoch second (None: the first) to before another
+    (None: the last), and ``message`` makes messages of them. Every part is one
+    micro-batch for the sender, and for readers that run between the parts. A part that
+    an earlier run has stored isn't stored again, so no message is sent twice. Payloads
+    are built as they are sent, so only their fields are stored.
     """
-    spark, path = messages.sparkSession, f"{folder}/channels"
-    seconds = epoch_seconds("event_time")
-    parts = most // SLICE_ROWS + 1
-    cuts = [] if parts == 1 else messages.agg(F.percentile_approx(seconds, [k / parts for k in range(1, parts)])).first()[0]
-    edges = [None, *sorted(set(cuts)), None]
+    path, edges = f"{folder}/channels", [None, *sorted(set(cuts)), None]
     for k, (low, high) in enumerate(zip(edges, edges[1:])):
-        part = messages if low is None else messages.where(seconds >= low)
-        part = part if high is None else part.where(seconds < high)
-        stored = f"{folder}/parts/{k:06d}"
+        part, stored = events(low, high), f"{folder}/parts/{k:06d}"
+        spark = part.sparkSession
         if not path_exists(spark, f"{stored}/_SUCCESS"):
-            part.sort("event_time").drop("event_time").write.mode("overwrite").parquet(stored)
-        send(spark.readStream.schema(MESSAGE).parquet(f"{folder}/parts/*"), path, checkpoint, name)
+            part.sortWithinPartitions("event_time").write.mode("overwrite").option("compression", "zstd").parquet(stored)
+        send(message(spark.readStream.schema(part.schema).parquet(f"{folder}/parts/*")), path, checkpoint, name)
         yield path

@@ -47,6 +47,13 @@ def test_replayed_statistics_equal_a_batch_job(spark, small_dir, monkeypatch):
     assert rounded(found) == rounded(want)
 
 
+def test_stored_parts_hold_fields_and_channels_hold_payloads(spark, small_dir):
+    for path in replay_events(spark, small_dir, "fields_test"):
+        part = spark.read.parquet(f"{path}/../parts/000000")
+    assert "event_data" not in part.columns and "payload" not in part.columns
+    assert spark.read.parquet(path).where("payload is null").count() == 0
+
+
 def test_a_stream_may_lag_behind_the_other(spark, tmp_path):
     # Made-up flights: departures run four hours ahead of arrivals, one file an hour.
     start = dt.datetime(2018, 5, 1)
