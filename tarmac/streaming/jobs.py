@@ -139,6 +139,31 @@ def window_stats(events: DataFrame, size: str = "60 minutes", every: str = "5 mi
                     "avg_arr_delay", "avg_dep_delay", "num_flights", "start_time", "end_time")
 
 
+def slot_totals(events: DataFrame, every: str = "5 minutes") -> DataFrame:
+    """Sums per airport and time slot, from which ``sliding_stats`` makes the windows.
+
+    An event is in one slot but in many sliding windows, so a stream keeps and writes
+    far fewer rows this way.
+    """
+    departed = F.col("event_type") == "departed"
+    delays = {"arr": F.when(~departed, F.col("arr_delay")), "dep": F.when(departed, F.col("dep_delay"))}
+    totals = events.groupBy(F.when(departed, F.col("origin")).otherwise(F.col("dest")).alias("airport"),
+                            F.window("event_time", every).alias("_w")).agg(
+        *[f(c).alias(f"{k}_{n}") for k, c in delays.items() for n, f in (("sum", F.sum), ("count", F.count))],
+        F.count(F.lit(1)).alias("num_flights"), F.min("event_time").alias("start_time"), F.max("event_time").alias("end_time"))
+    return totals.withColumn("slot", F.col("_w.start")).drop("_w")
+
+
+def sliding_stats(slots: DataFrame, size: str = "60 minutes", every: str = "5 minutes") -> DataFrame:
+    """The rows of ``window_stats``, from the totals of its events' slots; ``size`` is a multiple of ``every``."""
+    starts = F.expr(f"sequence(slot - interval {size} + interval {every}, slot, interval {every})")
+    mean = lambda k: F.try_divide(F.sum(f"{k}_sum"), F.sum(f"{k}_count")).alias(f"avg_{k}_delay")
+    return slots.withColumn("window_start", F.explode(starts)).groupBy("airport", "window_start").agg(
+        mean("arr"), mean("dep"), F.sum("num_flights").alias("num_flights"), F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time")).withColumn(
+        "window_end", F.col("window_start") + F.expr(f"interval {size}")).select(*STATS_COLUMNS)
+
+
 STATS_COLUMNS = ["airport", "window_start", "window_end", "avg_arr_delay", "avg_dep_delay",
                  "num_flights", "start_time", "end_time"]
 
@@ -191,14 +216,14 @@ def replay_live_delays_job(spark: SparkSession, data_dir: str, start=None, end=N
     channels of its own, so a rerun sends nothing again.
     """
     name = "replay_" + "_".join(re.sub(r"\W", "-", str(t)) for t in (start, end))
-    stats = table_path(spark, f"{name}_delays", data_dir)
+    slots = table_path(spark, f"{name}_slots", data_dir)
     for path in replay_events(spark, data_dir, name, start, end):
         departed, arrived = (parse_messages(channels.subscribe(spark, path, kind).select(
             F.lit(None).cast("long").alias("msg_id"), F.col("notify_time").alias("publish_time"),
             F.col("payload").alias("body"))) for kind in ("departed", "arrived"))
-        write_window_stats(window_stats(channels.union_streams(departed, arrived, lateness=LATENESS)),
-                           stats, checkpoint_path(spark, f"{name}_delays", data_dir), name=f"{name}_delays")
-    return read_window_stats(spark, stats)
+        write_window_stats(slot_totals(channels.union_streams(departed, arrived, lateness=LATENESS)),
+                           slots, checkpoint_path(spark, f"{name}_slots", data_dir), name=f"{name}_slots")
+    return sliding_stats(newest_versions(spark, slots, ["airport", "slot"]))
 
 
 def latest_airport_delays(stats: DataFrame, airports: DataFrame) -> DataFrame:

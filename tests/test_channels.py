@@ -47,6 +47,18 @@ def test_replayed_statistics_equal_a_batch_job(spark, small_dir, monkeypatch):
     assert rounded(found) == rounded(want)
 
 
+def test_a_replay_keeps_one_row_for_each_airport_and_slot(spark):
+    # Made-up events: one departure without a delay, two arrivals in one slot, one in the next.
+    at = lambda minute: dt.datetime(2018, 5, 1, 10, minute)
+    events = spark.createDataFrame(
+        [("departed", "AAA", "BBB", at(1), None, None), ("arrived", "BBB", "AAA", at(2), 3.0, 10.0),
+         ("arrived", "CCC", "AAA", at(4), 3.0, 20.0), ("arrived", "CCC", "AAA", at(5), 3.0, 60.0)],
+        "event_type string, origin string, dest string, event_time timestamp, dep_delay double, arr_delay double")
+    slots = jobs.slot_totals(events)
+    assert slots.count() == 2
+    assert counted(jobs.sliding_stats(slots)) == counted(jobs.window_stats(events))
+
+
 def test_stored_parts_hold_fields_and_channels_hold_payloads(spark, small_dir):
     for path in replay_events(spark, small_dir, "fields_test"):
         part = spark.read.parquet(f"{path}/../parts/000000")
