@@ -17,10 +17,13 @@ from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        MultilayerPerceptronClassifier)
 from pyspark.ml.feature import (FeatureHasher, Imputer, OneHotEncoder, SQLTransformer,
                                 StandardScaler, StringIndexer, VectorAssembler)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.operators.network import shares, start_weights, train_pass
+
 EPS = 1e-15
 
 
@@ -186,17 +189,42 @@ def draw_trials(trials: int = 5, seed: int = 13) -> list[dict]:
 # Most optimiser iterations of the linear part on sparse cells.
 WIDE_ROUNDS = 100
 
-# Iteration budgets tried for the network; the one with the lowest validation
-# log loss is kept (early stopping on the validation split).
-NETWORK_BUDGETS = (10, 25, 50, 100)
+# Most passes of the network over the training rows. It stops before when two passes in a
+# row lower the validation log loss by less than this share.
+NETWORK_PASSES, LEAST_GAIN = 100, 1e-3
+
+
+def _fit_network(train: DataFrame, validate: DataFrame, layers: list[int], passes: int, seed: int):
+    """The network on ``d_features`` after the pass with the lowest validation log loss."""
+    network = MultilayerPerceptronClassifier(
+        featuresCol="d_features", labelCol="label", layers=layers, maxIter=0, seed=seed,
+        probabilityCol="d_prob", rawPredictionCol="d_raw", predictionCol="d_pred")
+    # Without iterations, fitting to any row makes a model of the weights given.
+    any_row = train.sparkSession.range(1).select(
+        array_to_vector(F.array(*[F.lit(0.0)] * layers[0])).alias("d_features"), F.lit(0.0).alias("label"))
+    weights, rows = start_weights(layers, seed), shares(train, "d_features", "label", layers[0])
+    checked = validate.select("d_features", "label").persist()
+    best, idle = None, 0
+    for k in range(passes):
+        weights = train_pass(rows, weights, layers, 0.004 / (1 + k / 2), seed + k)
+        net = network.setInitialWeights(DenseVector(weights)).fit(any_row)
+        loss = log_loss(on_time_probability(net.transform(checked), "d_prob"))
+        idle = 0 if best is None or loss < best[0] * (1 - LEAST_GAIN) else idle + 1
+        if best is None or loss < best[0]:
+            best = (loss, net)
+        if idle == 2:
+            break
+    rows.unpersist()
+    checked.unpersist()
+    return best[1]
 
 
 def wide_and_deep(train: DataFrame, validate: DataFrame, wide: list[str], deep: list[str],
-                  hidden=(64, 32), budgets=NETWORK_BUDGETS, seed: int = 13) -> PipelineModel:
+                  hidden=(64, 32), passes: int = NETWORK_PASSES, seed: int = 13) -> PipelineModel:
     """A linear model on sparse categorical cells stacked with a network on dense inputs.
 
     Both parts are fitted on ``train``.  The network's training length is
-    chosen on ``validate`` (early stopping over cumulative iteration budgets), and a logistic combiner of the
+    chosen on ``validate`` (early stopping), and a logistic combiner of the
     two parts' raw outputs (log-odds) is fitted on ``validate`` too.  The
     result is one ``PipelineModel`` holding every stage, so scoring needs raw
     columns only.
@@ -213,22 +241,8 @@ def wide_and_deep(train: DataFrame, validate: DataFrame, wide: list[str], deep:
                                        maxIter=WIDE_ROUNDS, probabilityCol="w_prob",
                                        rawPredictionCol="w_raw", predictionCol="w_pred"))
     wide_model = Pipeline(stages=w_stages).fit(prepared)
-    # Early stopping: train in stages up to each budget, continuing from the
-    # previous stage's weights, and keep the stage with the lowest validation loss.
-    best, weights, done = None, None, 0
-    for budget in budgets:
-        net = MultilayerPerceptronClassifier(
-            featuresCol="d_features", labelCol="label", layers=[len(deep), *hidden, 2],
-            maxIter=budget - done, seed=seed, probabilityCol="d_prob", rawPredictionCol="d_raw",
-            predictionCol="d_pred")
-        if weights is not None:
-            net = net.setInitialWeights(weights)
-        net = net.fit(prepared)
-        weights, done = net.weights, budget
-        loss = log_loss(on_time_probability(net.transform(checked), "d_prob"))
-        if best is None or loss < best[0]:
-            best = (loss, net)
-    base = PipelineModel(stages=dense_model.stages + wide_model.stages + [best[1]])
+    net = _fit_network(prepared, checked, [len(deep), *hidden, 2], passes, seed)
+    base = PipelineModel(stages=dense_model.stages + wide_model.stages + [net])
     # Raw outputs of both parts are their (paired) log-odds; the combiner weighs them.
     combiner = Pipeline(stages=[
         VectorAssembler(inputCols=["w_raw", "d_raw"], outputCol="c_features"),

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tarmac.operators import models as ml
+from tarmac.operators import network
 from tarmac.plans import modeling
 
 
@@ -147,3 +149,16 @@ def test_hashed_model_scores_codes_it_never_saw(spark):
     assert scored.count() == 1500 and error < 0.6 * constant
     means = {r[0]: r[1] for r in ml.predict(model, rows).groupBy("origin").agg(F.avg("prob_ontime")).collect()}
     assert means["BBB"] < means["AAA"] - 0.2
+
+
+def test_network_gradient_is_that_of_the_log_loss():
+    layers, draw = [3, 4, 2], np.random.default_rng(1)
+    x, y, weights = draw.normal(size=(20, 3)), draw.integers(0, 2, 20), network.start_weights([3, 4, 2], 5)
+
+    def loss(w):
+        hidden = 1 / (1 + np.exp(-(x @ w[:12].reshape(3, 4) + w[12:16])))
+        out = np.exp(hidden @ w[16:24].reshape(4, 2) + w[24:])
+        return -np.log(out[np.arange(20), y] / out.sum(axis=1)).mean()
+
+    slope = [(loss(weights + d) - loss(weights - d)) / 2e-5 for d in 1e-5 * np.eye(len(weights))]
+    assert np.allclose(network.gradient(weights, layers, x, y), slope, atol=1e-7)
