@@ -237,12 +237,14 @@ def wide_and_deep(train: DataFrame, validate: DataFrame, wide: list[str], deep:
     prepared, checked = dense_model.transform(train), dense_model.transform(validate)
     w_stages, w_out = _categorical_stages(wide, prefix="w_")
     w_stages.append(VectorAssembler(inputCols=w_out, outputCol="w_features"))
-    w_stages.append(LogisticRegression(featuresCol="w_features", labelCol="label", regParam=1e-4,
-                                       maxIter=WIDE_ROUNDS, probabilityCol="w_prob",
-                                       rawPredictionCol="w_raw", predictionCol="w_pred"))
-    wide_model = Pipeline(stages=w_stages).fit(prepared)
+    encoder = Pipeline(stages=w_stages).fit(train)
+    # Rows with the same cells and label weigh as one: there are few cells, however many rows.
+    cells = encoder.transform(train.groupBy(*wide, "label").agg(F.count("*").cast("double").alias("w_rows")))
+    linear = LogisticRegression(featuresCol="w_features", labelCol="label", regParam=1e-4, weightCol="w_rows",
+                                maxIter=WIDE_ROUNDS, probabilityCol="w_prob",
+                                rawPredictionCol="w_raw", predictionCol="w_pred").fit(cells)
     net = _fit_network(prepared, checked, [len(deep), *hidden, 2], passes, seed)
-    base = PipelineModel(stages=dense_model.stages + wide_model.stages + [net])
+    base = PipelineModel(stages=dense_model.stages + encoder.stages + [linear, net])
     # Raw outputs of both parts are their (paired) log-odds; the combiner weighs them.
     combiner = Pipeline(stages=[
         VectorAssembler(inputCols=["w_raw", "d_raw"], outputCol="c_features"),

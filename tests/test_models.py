@@ -162,3 +162,19 @@ def test_network_gradient_is_that_of_the_log_loss():
 
     slope = [(loss(weights + d) - loss(weights - d)) / 2e-5 for d in 1e-5 * np.eye(len(weights))]
     assert np.allclose(network.gradient(weights, layers, x, y), slope, atol=1e-7)
+
+
+def test_wide_and_deep_learns_in_few_passes_and_from_distinct_cells(spark):
+    rows = _made_up_flights(spark, ["AAA", "BBB", "CCC"]).localCheckpoint()
+    held = rows.where(F.pmod(F.xxhash64("dep_delay"), F.lit(4)) == 0)
+    train = rows.subtract(held)
+    model = ml.wide_and_deep(train, held, ["origin"], ["dep_delay", "taxi_out"], passes=5)
+    # The linear part's intercept and weights give each airport its share of flights on time.
+    linear = next(s for s in model.stages if s.hasParam("weightCol") and s.isSet("weightCol"))
+    assert linear.getWeightCol() == "w_rows"
+    by_airport = model.transform(train).groupBy("origin").agg(F.avg("label"), F.avg(ml.vector_to_array("w_prob")[1]))
+    assert all(abs(share - guess) < 0.01 for _, share, guess in by_airport.collect())
+    assert ml.log_loss(ml.predict(model, held)) < 0.4
+    deep = ml.on_time_probability(model.transform(held), "d_prob")
+    rate = held.agg(F.avg("label")).first()[0]
+    assert ml.log_loss(deep) < 0.8 * -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
