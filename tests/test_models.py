@@ -178,3 +178,14 @@ def test_wide_and_deep_learns_in_few_passes_and_from_distinct_cells(spark):
     deep = ml.on_time_probability(model.transform(held), "d_prob")
     rate = held.agg(F.avg("label")).first()[0]
     assert ml.log_loss(deep) < 0.8 * -(rate * math.log(rate) + (1 - rate) * math.log(1 - rate))
+
+
+def test_tuning_makes_the_inputs_of_its_trials_once(spark, small_dir, monkeypatch):
+    fitted, fit = [], ml.StringIndexer._fit
+    monkeypatch.setattr(ml.StringIndexer, "_fit", lambda self, rows: fitted.append(1) or fit(self, rows))
+    monkeypatch.setattr(modeling, "FULL_ROUNDS", 3)
+    trials = modeling.tune_boosted_trees_job(spark, small_dir, trials=3).collect()
+    assert [t.trial for t in trials] == [1, 2, 3]
+    assert [t.eval_loss for t in trials if t.is_best] == [min(t.eval_loss for t in trials)]
+    # Once for the search, once for the best setting on all rows.
+    assert len(fitted) == 2
